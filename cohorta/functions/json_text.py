@@ -9,9 +9,9 @@ _STRICT = (
 )
 
 
-def text_fields(names: Iterable[str]) -> str:
-    """The struct type that reads each named field as text, so that one odd value cannot spoil its neighbours."""
-    return f"STRUCT<{', '.join(f'{sql.column(name)}: STRING' for name in names)}>"
+def fields(names: Iterable[str], kind: str) -> str:
+    """The struct type with the named fields, all of one type. Any JSON value can be read as a ``STRING``."""
+    return f"STRUCT<{', '.join(f'{sql.column(name)}: {kind}' for name in names)}>"
 
 
 def parse(text: str, struct_type: str) -> str:

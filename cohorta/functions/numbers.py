@@ -4,6 +4,8 @@
 # The quantifiers are possessive to keep the match linear on long cells.
 _DECIMAL = r"r'^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z'"
 _INTEGER = r"r'^ *+[+-]?+[0-9]++ *+\z'"
+# The usual decimal number. It cannot overflow, so it needs no second look.
+_ORDINARY = r"r'^[0-9]{1,100}+\.?+[0-9]{0,100}+\z'"
 _BIGINT_DIGITS = 19
 
 
@@ -20,9 +22,7 @@ def finite(number: str) -> str:
 def decimal_number(text: str) -> str:
     """The double for a finite ASCII decimal number with optional sign, exponent and outer spaces; else null."""
     number = f"try_cast({text} AS DOUBLE)"
-    # Only an exponent or hundreds of digits can overflow, so ordinary cells are converted just once.
-    may_overflow = f"contains({text}, 'e') OR contains({text}, 'E') OR octet_length({text}) > 300"
-    return f"CASE WHEN {text} RLIKE {_DECIMAL} THEN IF({may_overflow}, {finite(number)}, {number}) END"
+    return f"CASE WHEN {text} RLIKE {_ORDINARY} THEN {number} WHEN {text} RLIKE {_DECIMAL} THEN {finite(number)} END"
 
 
 def plain_integer(text: str, kind: str) -> str:

@@ -1,7 +1,7 @@
 """Names and constants as Spark SQL text."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,10 +32,16 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {column(name)}") for name, expression in expressions.items()]
 
 
-def once(expression: str) -> str:
-    """The expression, computed once per row. A select list can hold one of these.
+def replacing(names: Iterable[str], expressions: Mapping[str, str]) -> list[str]:
+    """A select list of the named columns, of which some are given by expressions."""
+    return [f"{expressions[name]} AS {column(name)}" if name in expressions else column(name) for name in names]
+
+
+def once(**expressions: str) -> str:
+    """One column per keyword, computed once per row. A select list can hold one of these.
 
     Spark moves a filter below a projection by copying the projected expression into it, which for a parser means
-    parsing again for every mention. It doesn't move filters below a generator, even one that yields a single value.
+    parsing again for every mention. It doesn't move filters below a generator, even one that yields a single row.
     """
-    return f"explode(array({expression}))"
+    fields = ", ".join(f"{string(name)}, {expression}" for name, expression in expressions.items())
+    return f"inline(array(named_struct({fields})))"

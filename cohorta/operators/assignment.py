@@ -17,20 +17,19 @@ BROADCAST_MODELS = 5_000
 def _nearest(rows: DataFrame, point: Sequence[str], centroids: Iterable[Iterable[str]]) -> DataFrame:
     """Append ``cluster`` and ``squared_distance``, given a row's scaled coordinates and those of each centroid.
 
-    Three details keep the generated methods below the size at which the JVM stops compiling them, which would make
-    this step some twenty times slower. Null coordinates become NaN, which spares a null check per term. Each distance
-    is stated twice, so that Spark gives it a method of its own. And the result passes through ``inline``, so that
-    later filters are not rewritten into copies of the whole arithmetic.
+    Two details keep the generated methods below the size at which the JVM stops compiling them, which would make this
+    step many times slower. Null coordinates become NaN, which spares a null check per term. And each distance is stated
+    twice, so that Spark gives it a method of its own.
     """
-    coordinates = [f"_z{position}" for position in range(len(point))]
+    coordinates = {f"_z{position}": f"coalesce({value}, double('NaN'))" for position, value in enumerate(point)}
     distances = ", ".join(vectors.squared_distance(coordinates, centroid) for centroid in centroids)
-    found = "named_struct('cluster', int(array_position(_distances, _least) - 1), 'squared_distance', _least)"
+    least = "nanvl(_least, NULL)"
     return (
-        rows.selectExpr("*", *(f"coalesce({value}, double('NaN')) AS {name}" for name, value in zip(coordinates, point)))
+        rows.selectExpr("*", *sql.replacing(coordinates, coordinates))
         .selectExpr("*", f"array({distances}) AS _distances", f"least({distances}, double('NaN')) AS _least")
         .selectExpr(
             f"* EXCEPT ({', '.join(coordinates)}, _distances, _least)",
-            f"inline(array(IF(isnan(_least), NULL, {found})))",
+            sql.once(cluster=f"int(array_position(_distances, {least}) - 1)", squared_distance=least),
         )
     )
 

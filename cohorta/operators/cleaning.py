@@ -17,14 +17,14 @@ def _is_float(field: StructField) -> bool:
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinite numbers into null, the one form of a missing value."""
-    names = [(sql.column(field.name), _is_float(field)) for field in rows.schema]
-    return rows.selectExpr(*(f"{numbers.finite(name)} AS {name}" if is_float else name for name, is_float in names))
+    floats = {field.name: numbers.finite(sql.column(field.name)) for field in rows.schema if _is_float(field)}
+    return rows.selectExpr(*sql.replacing(rows.columns, floats))
 
 
 def decimals_to_doubles(rows: DataFrame) -> DataFrame:
     """Replace every decimal column by its nearest doubles."""
-    names = [(sql.column(field.name), isinstance(field.dataType, DecimalType)) for field in rows.schema]
-    return rows.selectExpr(*(f"double({name}) AS {name}" if is_decimal else name for name, is_decimal in names))
+    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    return rows.selectExpr(*sql.replacing(rows.columns, {name: f"double({sql.column(name)})" for name in decimals}))
 
 
 def is_complete(fields: Iterable[StructField]) -> str:
@@ -41,28 +41,34 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
     return rows.where(is_complete(rows.schema))
 
 
-def code_of(label: str, codes: Mapping[str, int]) -> str:
-    """The code of a label, or null if it matches no known label exactly."""
+def _code_of(label: str, codes: Mapping[str, int]) -> str:
     return f"CASE {label} {' '.join(f'WHEN {sql.string(known)} THEN {code}' for known, code in codes.items())} END"
 
 
-def label_of(code: str, codes: Mapping[str, int]) -> str:
-    """The label that a code stands for."""
+def _label_of(code: str, codes: Mapping[str, int]) -> str:
     return f"CASE {code} {' '.join(f'WHEN {known} THEN {sql.string(label)}' for label, known in codes.items())} END"
 
 
 def encode_ordinal(rows: DataFrame, codes: Codes = CATEGORY_CODES) -> DataFrame:
     """Append a code column for each label column. The codes are fixed, so they mean the same in every run."""
-    return rows.selectExpr(
-        "*", *(f"{code_of(sql.column(name), known)} AS {sql.column(code_column(name))}" for name, known in codes.items())
-    )
+    coded = (f"{_code_of(sql.column(name), known)} AS {sql.column(code_column(name))}" for name, known in codes.items())
+    return rows.selectExpr("*", *coded)
+
+
+def decode_ordinal(rows: DataFrame, columns: Iterable[str], codes: Codes = CATEGORY_CODES) -> DataFrame:
+    """Select ``columns``, taking the label columns among them from their codes.
+
+    Rows with known labels can so cross a shuffle as numbers alone, which lets Spark aggregate them without sorting.
+    """
+    labels = {name: _label_of(sql.column(code_column(name)), known) for name, known in codes.items()}
+    return rows.selectExpr(*sql.replacing(columns, labels))
 
 
 def unknown_labels(rows: DataFrame, codes: Codes = CATEGORY_CODES) -> DataFrame:
     """Count the rows and customers of every label without a code. Null is a label of its own."""
     labels = sql.array(
         f"named_struct('column_name', {sql.string(name)}, 'label', {sql.column(name)},"
-        f" 'code', {code_of(sql.column(name), known)})"
+        f" 'code', {_code_of(sql.column(name), known)})"
         for name, known in codes.items()
     )
     return (

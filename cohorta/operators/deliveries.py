@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 
 from cohorta.functions import sql
 from cohorta.operators import responses as endpoint
-from cohorta.operators.cleaning import encode_ordinal, label_of
+from cohorta.operators.cleaning import decode_ordinal, encode_ordinal
 from cohorta.operators.delivered_files import profile_lines, usage_lines
 from cohorta.operators.quality import first_failure, key_failures
 from cohorta.operators.ranking import latest_per_key
 from cohorta.runtime import union_all
-from cohorta.schema import CATEGORY_CODES, FEATURES, INTEGRATED, KEY, code_column
+from cohorta.schema import FEATURES, INTEGRATED, KEY
 
 SOURCES = ("usage", "profile", "commercial")
 
@@ -87,12 +87,8 @@ def delivered_customers(matched: DataFrame, outcomes: DataFrame) -> DataFrame:
     ``outcomes`` should be a stored table. Spark then knows its size, and either broadcasts it or, if it is too large,
     splits the partition of an outsized delivery.
     """
-    labels = {name: f"{label_of(code_column(name), codes)} AS {name}" for name, codes in CATEGORY_CODES.items()}
-    return (
-        matched.where("complete")
-        .join(outcomes.where("outcome != 'ok'"), "delivery_id", "left_anti")
-        .selectExpr("delivery_id", *(labels.get(name, name) for name in INTEGRATED.names), "exported_at")
-    )
+    kept = matched.where("complete").join(outcomes.where("outcome != 'ok'"), "delivery_id", "left_anti")
+    return decode_ordinal(kept, ["delivery_id", *INTEGRATED.names, "exported_at"])
 
 
 def latest_delivered(delivered: DataFrame) -> DataFrame:

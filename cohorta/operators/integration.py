@@ -11,6 +11,7 @@ from cohorta import schema
 from cohorta.functions import sql
 from cohorta.operators.cleaning import (
     decimals_to_doubles,
+    decode_ordinal,
     drop_incomplete,
     encode_ordinal,
     is_complete,
@@ -18,7 +19,7 @@ from cohorta.operators.cleaning import (
 )
 from cohorta.operators.quality import Source, row_counts
 from cohorta.runtime import union_all
-from cohorta.schema import KEY
+from cohorta.schema import CATEGORY_CODES, KEY
 
 
 class CustomerSources(NamedTuple):
@@ -63,7 +64,8 @@ def _join_pair(left: DataFrame, right: DataFrame) -> DataFrame:
     if clashes:
         left = left.withColumnsRenamed({name: f"{name}_x" for name in clashes})
         right = right.withColumnsRenamed({name: f"{name}_y" for name in clashes})
-    return left.join(right, KEY)
+    # Both sides grow with the customers and are already partitioned alike, so neither is worth broadcasting.
+    return left.join(right.hint("merge"), KEY)
 
 
 def _join_all(tables: Sequence[DataFrame]) -> DataFrame:
@@ -80,7 +82,8 @@ def join_one_to_one(tables: Sequence[DataFrame]) -> DataFrame:
 
 def integrate(sources: CustomerSources) -> DataFrame:
     """The customers who have exactly one row in each source, no missing value and known labels."""
-    return drop_incomplete(_join_all(sources.encoded()))
+    joined = _join_all(sources.encoded())
+    return decode_ordinal(drop_incomplete(joined.drop(*CATEGORY_CODES)), joined.columns)
 
 
 def etl_report(sources: CustomerSources, integrated: DataFrame) -> DataFrame:

@@ -13,30 +13,49 @@ from cohorta.operators.assignment import assign, assign_by_model
 from cohorta.schema import FEATURES
 
 
+def _with_values(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Append ``_values``: the body's features as an array, with null for each bad one.
+
+    Most bodies hold plain numbers, which the parser converts directly. Only the others are read as text and converted
+    field by field. Bodies with strings go that way at once, since the parser would throw an exception for each.
+    """
+    has_strings = """contains(body, ':"') OR contains(body, ': "')"""
+    as_numbers = json_text.parse("body", json_text.fields(features, "DOUBLE"))
+    # Read as text, the strings "true" and "false" would pass for booleans. A trailing space tells them apart.
+    marked = """replace(replace(body, 'true"', 'true "'), 'false"', 'false "')"""
+    as_texts = json_text.parse(marked, json_text.fields(features, "STRING"))
+
+    names = [sql.column(feature) for feature in features]
+    value = f"coalesce({numbers.decimal_number('text')}, CASE text WHEN 'true' THEN 1D WHEN 'false' THEN 0D END)"
+    from_texts = f"transform({sql.array(f'_texts.{name}' for name in names)}, text -> {value})"
+    from_numbers = sql.array(numbers.finite(f"_numbers.{name}") for name in names)
+    return (
+        requests.selectExpr("*", f"IF({has_strings}, NULL, {as_numbers}) AS _parsed")
+        .selectExpr("* EXCEPT (_parsed)", f"{json_text.valid_object('_parsed')} AS _numbers")
+        .selectExpr("*", f"IF(_numbers IS NULL, {as_texts}, NULL) AS _parsed")
+        .selectExpr("* EXCEPT (_parsed)", f"{json_text.valid_object('_parsed')} AS _texts")
+        .selectExpr("* EXCEPT (_numbers, _texts)", f"IF(_numbers IS NULL, {from_texts}, {from_numbers}) AS _values")
+    )
+
+
 def check_requests(requests: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Append a double per feature, null if it is bad, and ``accepted``, ``bad_count`` and ``bad_fields``.
 
     A feature is good if the body is a valid JSON object whose field of that name is a finite number, quoted or not,
     or a boolean. There are no range checks. Only refused requests keep their body. ``requests`` may be a stream.
     """
-    # Read as text, the strings "true" and "false" would pass for booleans. A trailing space tells them apart.
-    body = """replace(replace(body, 'true"', 'true "'), 'false"', 'false "')"""
-    names = [sql.column(feature) for feature in features]
-    value = f"CASE text WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE {numbers.decimal_number('text')} END"
-    values = f"transform({sql.array(f'_fields.{name}' for name in names)}, text -> {value})"
-    bad = f"filter({sql.array(map(sql.string, features))}, (feature, at) -> _values[at] IS NULL)"
-    accepted = " AND ".join(f"_values[{at}] IS NOT NULL" for at in range(len(features)))
+    bad = {feature: f"get(_values, {at}) IS NULL" for at, feature in enumerate(features)}
+    bad_count = " + ".join(f"int({is_bad})" for is_bad in bad.values())
+    bad_names = ", ".join(f"IF({is_bad}, {sql.string(feature)}, NULL)" for feature, is_bad in bad.items())
     return (
-        requests.selectExpr("*", f"{json_text.parse(body, json_text.text_fields(features))} AS _parsed")
-        .selectExpr("* EXCEPT (_parsed)", f"{json_text.valid_object('_parsed')} AS _fields")
-        .selectExpr("* EXCEPT (_fields)", f"{sql.once(values)} AS _values")
-        .selectExpr("*", f"{accepted} AS accepted", f"{bad} AS _bad")
+        _with_values(requests, features)
+        .selectExpr("* EXCEPT (_values)", sql.once(_values="_values", bad_count=bad_count))
         .selectExpr(
-            "* EXCEPT (body, _values, _bad)",
-            "size(_bad) AS bad_count",
-            "array_join(_bad, ',') AS bad_fields",
-            "IF(accepted, NULL, body) AS body",
-            *(f"_values[{at}] AS {name}" for at, name in enumerate(names)),
+            "* EXCEPT (body, _values)",
+            "bad_count = 0 AS accepted",
+            f"concat_ws(',', {bad_names}) AS bad_fields",
+            "IF(bad_count = 0, NULL, body) AS body",
+            *(f"get(_values, {at}) AS {sql.column(feature)}" for at, feature in enumerate(features)),
         )
     )
 
@@ -67,4 +86,4 @@ def score_with_model_in_force(requests: DataFrame, models: Sequence[SegmentModel
         for model in sorted(models, key=lambda model: (model.saved_at, model.model_id))
     )
     in_force = f"try_element_at(filter({timeline}, model -> model.since <= requested_at), -1).model_id"
-    return assign_by_model(requests.selectExpr("*", f"{sql.once(in_force)} AS model_id"), models).drop("squared_distance")
+    return assign_by_model(requests.selectExpr("*", sql.once(model_id=in_force)), models).drop("squared_distance")

@@ -37,12 +37,12 @@ def with_records(responses: DataFrame) -> DataFrame:
         "* EXCEPT (body)",
         f"{json_text.parse('body', envelope)} AS _parsed",
         f"""CASE WHEN contains(body, '"{{') THEN {padded} END AS _padded""",
-    ).selectExpr("* EXCEPT (_parsed, _padded)", f"{sql.once(records)} AS records")
+    ).selectExpr("* EXCEPT (_parsed, _padded)", sql.once(records=records))
 
 
 def record_rows(parsed: DataFrame) -> DataFrame:
     """Turn ``records`` into typed rows with ``record_no``. A response without any keeps a row with ``is_row`` false."""
-    fields = f"from_json(_record, {sql.string(json_text.text_fields(COMMERCIAL.names))})"
+    fields = f"from_json(_record, {sql.string(json_text.fields(COMMERCIAL.names, 'STRING'))})"
     return (
         parsed.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (_at, _record)")
         .selectExpr("* EXCEPT (_record)", f"{fields} AS _fields")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from cohorta.errors import NotEnoughDataError
 from cohorta.functions import sql, vectors
@@ -49,25 +49,36 @@ def measure_moments_by(
     A scale is the population standard deviation, or 1 for a constant feature. Constants are recognised by their
     extremes, which summation noise cannot blur. The rows must have no missing values.
     """
-    partners = [sql.column(feature) for feature in features] if correlations else []
+    # Seen as a ring, every pair of features is at most half a turn apart, so each feature needs only that many partners.
+    count = len(features)
+    steps = range(1, count // 2 + 1) if correlations else ()
     measures = sql.named(
         customers="count(*)",
         mean="IF(min(value) = max(value), min(value), avg(value))",
         deviation="IF(min(value) = max(value), 0D, stddev_pop(value))",
-        covariances=sql.array(f"covar_pop(value, {partner})" for partner in partners),
+        covariances=sql.array(f"covar_pop(value, get(vector, (position + {step}) % {count}))" for step in steps),
     )
-    values = feature_values(rows, [f"{population} AS population", *partners], features)
-    statistics = values.groupBy("population", "position").agg(*measures).collect()
+    statistics = (
+        rows.selectExpr(f"{population} AS population", f"{vectors.vector(features)} AS vector")
+        .selectExpr("*", "posexplode_outer(vector) AS (position, value)")
+        .groupBy("population", "position")
+        .agg(*measures)
+    )
+    grouped = groupby(sorted(statistics.collect()), key=lambda row: row.population)
+    return {number: _moments_from(list(found), features, correlations) for number, found in grouped}
+
 
-    moments = {}
-    for number, group in groupby(sorted(statistics), key=lambda row: row.population):
-        found = list(group)
-        deviations = np.array([row.deviation for row in found])
-        scaler = Scaler(np.array([row.mean for row in found]), np.where(deviations > 0, deviations, 1), tuple(features))
-        weights = (deviations > 0) / scaler.scales
-        matrix = np.array([row.covariances for row in found]) * np.outer(weights, weights) if correlations else None
-        moments[number] = Moments(found[0].customers, scaler, matrix)
-    return moments
+def _moments_from(statistics: Sequence[Row], features: Sequence[str], correlations: bool) -> Moments:
+    deviations = np.array([row.deviation for row in statistics])
+    scaler = Scaler(np.array([row.mean for row in statistics]), np.where(deviations > 0, deviations, 1), tuple(features))
+    if not correlations:
+        return Moments(statistics[0].customers, scaler, None)
+    covariances = np.diag(deviations**2)
+    for row in statistics:
+        partners = (row.position + 1 + np.arange(len(row.covariances))) % len(features)
+        covariances[row.position, partners] = covariances[partners, row.position] = row.covariances
+    weights = (deviations > 0) / scaler.scales
+    return Moments(statistics[0].customers, scaler, covariances * np.outer(weights, weights))
 
 
 def measure_moments(rows: DataFrame, features: Sequence[str] = FEATURES, correlations: bool = False) -> Moments:
@@ -78,16 +89,11 @@ def measure_moments(rows: DataFrame, features: Sequence[str] = FEATURES, correla
     return moments[0]
 
 
-def _replace(rows: DataFrame, names: Sequence[str], expressions: Sequence[str]) -> DataFrame:
-    replaced = dict(zip(names, expressions, strict=True))
-    return rows.selectExpr(*(f"{replaced.get(name, sql.column(name))} AS {sql.column(name)}" for name in rows.columns))
-
-
 def standardize(rows: DataFrame, scaler: Scaler) -> DataFrame:
     """Replace each feature by ``(value - mean) / scale``."""
-    return _replace(rows, scaler.features, vectors.scaled(scaler))
+    return rows.selectExpr(*sql.replacing(rows.columns, dict(zip(scaler.features, vectors.scaled(scaler)))))
 
 
 def unstandardize(rows: DataFrame, scaler: Scaler) -> DataFrame:
     """Undo ``standardize``."""
-    return _replace(rows, scaler.features, vectors.unscaled(scaler))
+    return rows.selectExpr(*sql.replacing(rows.columns, dict(zip(scaler.features, vectors.unscaled(scaler)))))

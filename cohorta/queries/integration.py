@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cohorta.operators import cleaning, integration, quality
 from cohorta.plans.integration import run_integration
 from cohorta.runtime import new_folder, small_table
-from cohorta.sources.csv_files import read_csv
 from cohorta.sources.tables import Tables
 
 
@@ -14,8 +13,7 @@ def integrate_sources(
 ) -> DataFrame:
     """Check and join the sources, write the clean table with its report and quarantine, and return it as written."""
     sources = Tables(spark, data_dir).sources_as_stored()
-    written = run_integration(sources, output_dir or new_folder(spark, "integration"), strict)
-    return read_csv(spark, written.csv_path, written.customers.schema)
+    return run_integration(sources, output_dir or new_folder(spark, "integration"), strict)
 
 
 def validate_source(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
