@@ -1,7 +1,7 @@
 """Models on storage: a Parquet table with one row per model, each saved into a folder of its own."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.errors import AnalysisException
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohorta.errors import ModelNotFoundError
-from cohorta.model import Scaler, SegmentModel
+from cohorta.model import Scaler, SegmentModel, utc_now
 from cohorta.operators.models import models_table
 from cohorta.schema import FEATURES, SAVED_MODELS
 
@@ -31,6 +31,16 @@ class ModelStore:
         writer = models_table(self.spark, models).coalesce(1).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy="model_id")
 
+    def put_into_service(self, model: SegmentModel) -> SegmentModel:
+        """Save a model as the newest one, in service from now on, and return it with the id that it got."""
+        try:
+            last_id = self.table().selectExpr("coalesce(max(model_id), 0)").first()[0]
+        except ModelNotFoundError:
+            last_id = 0
+        numbered = replace(model, model_id=last_id + 1, saved_at=utc_now())
+        self.save(numbered)
+        return numbered
+
     def table(self) -> DataFrame:
         """All stored models as a table."""
         try:
