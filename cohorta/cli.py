@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from cohorta.session import build_session
 from cohorta.sources.jdbc import DatabaseTable
 from cohorta.sources.live import read_live_sources
 from cohorta.sources.model_store import ModelStore
+from cohorta.sources.streams import read_stream
 from cohorta.streaming.requests import RequestScoring
 
 
@@ -65,8 +67,9 @@ def _score(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     model = ModelStore(spark, arguments.models).newest()
     if arguments.stream or arguments.every:
-        stream = spark.readStream.schema(schema.SCORING_REQUESTS).parquet(arguments.requests)
-        RequestScoring(spark, arguments.output, model).start(stream, arguments.every).awaitTermination()
+        stream = read_stream(spark, arguments.requests, schema.SCORING_REQUESTS)
+        job = RequestScoring(spark, arguments.output, model, arguments.forget_after)
+        job.start(stream, arguments.every).awaitTermination()
     else:
         log = spark.read.schema(schema.SCORING_REQUESTS).parquet(arguments.requests)
         run_scoring(spread(log), model, arguments.output)
@@ -104,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--output", required=True, help="the folder for scored and refused requests")
     score.add_argument("--stream", action="store_true", help="score only what has arrived since the last such call")
     score.add_argument("--every", metavar="INTERVAL", help="stream without end, with a batch every '1 minute' or so")
+    score.add_argument("--forget-after", metavar="INTERVAL", help="how long a stream remembers requests to drop copies")
     score.set_defaults(action=_score)
     return parser
 
@@ -111,4 +115,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("cohorta").setLevel(logging.INFO)
     arguments.action(arguments)

@@ -9,15 +9,17 @@ from cohorta.model import SegmentModel
 from cohorta.operators.assignment import assign, assign_under_each
 from cohorta.operators.scaling import feature_name
 from cohorta.runtime import small_table, union_all
-from cohorta.schema import FEATURES, KEY, SAVED_MODELS
+from cohorta.schema import FEATURES, KEY, STORED_MODELS
+
+
+def _model_row(model: SegmentModel) -> tuple:
+    vectors = (model.scaler.means, model.scaler.scales, model.centroids, model.axes)
+    return model.model_id, model.saved_at, *(vector.tolist() for vector in vectors), model.scaler.features
 
 
 def models_table(spark: SparkSession, models: Iterable[SegmentModel]) -> DataFrame:
     """One row per model, in the form in which models are stored."""
-    rows = (
-        (m.model_id, m.saved_at, m.scaler.means, m.scaler.scales, m.centroids.tolist(), m.axes.tolist()) for m in models
-    )
-    return small_table(spark, rows, SAVED_MODELS)
+    return small_table(spark, map(_model_row, models), STORED_MODELS)
 
 
 def centroid_table(models: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

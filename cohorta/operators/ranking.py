@@ -19,7 +19,8 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str])
     """Each key's row with the greatest ``recency`` columns, null being oldest. Tasks send on one row per key."""
     others = [name for name in rows.columns if name not in (*key, *recency)]
     latest = rows.groupBy(*key).agg(F.expr(f"max(struct({_listed([*recency, *others])})) AS _latest"))
-    return latest.selectExpr(*(sql.column(name) if name in key else f"_latest.{sql.column(name)}" for name in rows.columns))
+    unpacked = {name: f"_latest.{sql.column(name)}" for name in (*recency, *others)}
+    return latest.selectExpr(*sql.replacing(rows.columns, unpacked))
 
 
 def leading_rows(rows: DataFrame, group: str, order: str, count: int, place: str) -> DataFrame:
@@ -59,5 +60,6 @@ def consecutive_pairs(rows: DataFrame, group: str, order: Sequence[str]) -> Data
         .selectExpr("_range", "inline(_ends)")
     )
     in_order = f"OVER (PARTITION BY {group} ORDER BY {_listed(order)})"
-    across = ends.selectExpr("*", f"IF(lag(_range) {in_order} != _range, lag({whole_row}) {in_order}, NULL) AS previous")
+    from_other_range = f"IF(lag(_range) {in_order} != _range, lag({whole_row}) {in_order}, NULL)"
+    across = ends.selectExpr("*", f"{from_other_range} AS previous")
     return within.unionByName(across).where("previous IS NOT NULL").drop("_range")

@@ -49,7 +49,7 @@ def measure_moments_by(
     A scale is the population standard deviation, or 1 for a constant feature. Constants are recognised by their
     extremes, which summation noise cannot blur. The rows must have no missing values.
     """
-    # Seen as a ring, every pair of features is at most half a turn apart, so each feature needs only that many partners.
+    # On a ring, any two features are at most half a turn apart, so each needs only that many partners.
     count = len(features)
     steps = range(1, count // 2 + 1) if correlations else ()
     measures = sql.named(
@@ -69,8 +69,8 @@ def measure_moments_by(
 
 
 def _moments_from(statistics: Sequence[Row], features: Sequence[str], correlations: bool) -> Moments:
-    deviations = np.array([row.deviation for row in statistics])
-    scaler = Scaler(np.array([row.mean for row in statistics]), np.where(deviations > 0, deviations, 1), tuple(features))
+    means, deviations = np.array([(row.mean, row.deviation) for row in statistics]).T
+    scaler = Scaler(means, np.where(deviations > 0, deviations, 1), tuple(features))
     if not correlations:
         return Moments(statistics[0].customers, scaler, None)
     covariances = np.diag(deviations**2)

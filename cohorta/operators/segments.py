@@ -1,7 +1,7 @@
 """Reports that describe segments. Their input is customers with a ``cluster``, and where noted ``pc1`` and ``pc2``.
 
 There are only a few clusters and one may hold most customers, so no report sends a cluster's rows to one task. Each
-aggregates or cuts them first; the windows here run over the few rows that are left.
+aggregates or cuts them first; the windows and lists here hold the few rows that are left.
 """
 
 from collections.abc import Mapping, Sequence
@@ -27,8 +27,14 @@ def segment_profile(labelled: DataFrame, means: Mapping[str, str] = PROFILE_MEAN
 
 def segment_sizes(labelled: DataFrame) -> DataFrame:
     """Per cluster, in ascending order: its ``customers`` and their ``share`` of all."""
-    sizes = labelled.groupBy("cluster").agg(*sql.named(customers="count(*)"))
-    return sizes.selectExpr("*", "customers / sum(customers) OVER () AS share").orderBy("cluster")
+    return (
+        labelled.groupBy("cluster")
+        .agg(*sql.named(customers="count(*)"))
+        .agg(*sql.named(everyone="sum(customers)", sizes="collect_list(struct(cluster, customers))"))
+        .selectExpr("inline(sizes)", "everyone")
+        .selectExpr("cluster", "customers", "customers / everyone AS share")
+        .orderBy("cluster")
+    )
 
 
 def segment_points(labelled: DataFrame, cluster: int) -> DataFrame:

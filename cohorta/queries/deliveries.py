@@ -10,14 +10,14 @@ from cohorta.plans.deliveries import (
     run_delivery_integration,
     valid_delivered_rows,
 )
-from cohorta.runtime import new_folder, run_together, stage
+from cohorta.runtime import new_folder, output_path, run_together, stage
 from cohorta.schema import USAGE
 from cohorta.sources.tables import Tables
 from cohorta.streaming.usage_files import LatestUsage
 
 
 def _raw_deliveries(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    return tables.texts("source_files"), tables.read("api_responses")
+    return tables.texts("source_files"), tables.texts("api_responses", "delivery_id")
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def check_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_rest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take each delivery's records from its first success in 30 attempts, and write the ``connection_failures``."""
     log = Tables(spark, data_dir).read("api_responses")
-    report = f"{output_dir or new_folder(spark, 'fetches')}/connection_failures"
+    report = output_path(spark, output_dir, "connection_failures")
     responses.connection_failures(log).write.parquet(report, mode="overwrite")
     return responses.fetched_records(log)
 

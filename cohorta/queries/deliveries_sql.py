@@ -93,7 +93,8 @@ _FIRST_SUCCESSES = """(
 SELECT delivery_id, attempt_no, response_id FROM api_responses WHERE http_status = 200 AND attempt_no <= 30
 QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY attempt_no, response_id) = 1)"""
 
-FETCHED_RECORDS_SQL = f"SELECT * EXCLUDE (response_id) FROM {_FIRST_SUCCESSES} JOIN ({ALL_RECORDS_SQL}) USING (response_id)"
+FETCHED_RECORDS_SQL = f"""
+SELECT * EXCLUDE (response_id) FROM {_FIRST_SUCCESSES} JOIN ({ALL_RECORDS_SQL}) USING (response_id)"""
 
 _DELIVERY_STEPS = f"""
 WITH usage_rows AS (SELECT * FROM ({USAGE_LINES_SQL}) JOIN source_files USING (file_id)),
@@ -104,7 +105,8 @@ usage_verdicts AS (
     WHERE source_name = 'usage'),
 profile_verdicts AS (
     SELECT delivery_id, CASE WHEN len(data_lines) = 0 THEN 'empty'
-                             WHEN file_id IN (SELECT file_id FROM profile_rows) THEN 'ok' ELSE 'load_failed' END AS verdict
+                             WHEN file_id IN (SELECT file_id FROM profile_rows) THEN 'ok'
+                             ELSE 'load_failed' END AS verdict
     FROM {_FILES} WHERE source_name = 'profile'),
 commercial_verdicts AS (
     SELECT delivery_id, CASE WHEN response_id NOT IN (SELECT response_id FROM {_PAYLOADS}) THEN 'bad_payload'

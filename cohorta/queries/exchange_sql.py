@@ -13,5 +13,6 @@ SELECT * EXCLUDE (feature_no) FROM (
     SELECT model_id, piece, item::INT AS item, {EACH_FEATURE} FROM (
         SELECT model_id, 'mean' AS piece, 0 AS item, means AS features FROM saved_models
         UNION ALL SELECT model_id, 'scale', 0, scales FROM saved_models
-        UNION ALL SELECT model_id, 'centroid', generate_subscripts(centroids, 1) - 1, unnest(centroids) FROM saved_models
+        UNION ALL SELECT model_id, 'centroid', generate_subscripts(centroids, 1) - 1, unnest(centroids)
+                  FROM saved_models
         UNION ALL SELECT model_id, 'axis', generate_subscripts(axes, 1), unnest(axes) FROM saved_models))"""

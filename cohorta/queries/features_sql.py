@@ -16,8 +16,9 @@ SELECT feature, feature_no, count(*) AS customers, avg(amount) AS mean,
        CASE WHEN min(amount) = max(amount) THEN 1 ELSE stddev_pop(amount) END AS scale
 FROM (SELECT {EACH_FEATURE} FROM ({FEATURE_VECTORS_SQL})) GROUP BY ALL"""
 
+_SCALED = (f"({name} - means[{no}]) / scales[{no}] AS {name}" for no, name in enumerate(FEATURES, 1))
 STANDARDIZED_SQL = f"""
-SELECT id_cliente, {", ".join(f"({name} - means[{no}]) / scales[{no}] AS {name}" for no, name in enumerate(FEATURES, 1))}
+SELECT id_cliente, {", ".join(_SCALED)}
 FROM ({CUSTOMERS_SQL}), (
     SELECT list(mean ORDER BY feature_no) AS means, list(scale ORDER BY feature_no) AS scales FROM ({SCALER_SQL}))"""
 

@@ -16,7 +16,8 @@ FROM (SELECT *, list_transform(centroids, lambda centroid: list_distance(point,
 _ORIGINAL_UNITS = (f"centroid[{no}] * scales[{no}] + means[{no}] AS {name}" for no, name in enumerate(FEATURES, 1))
 CENTROIDS_SQL = f"""
 SELECT model_id, {", ".join(_ORIGINAL_UNITS)}, cluster
-FROM (SELECT *, unnest(centroids) AS centroid, generate_subscripts(centroids, 1)::INT - 1 AS cluster FROM saved_models)"""
+FROM (SELECT *, unnest(centroids) AS centroid, generate_subscripts(centroids, 1)::INT - 1 AS cluster
+      FROM saved_models)"""
 
 CLUSTER_USAGE_SQL = f"""
 SELECT model_id, cluster, count(*) AS customers, sum(distance * distance) AS inertia

@@ -13,7 +13,8 @@ SELECT *, list_filter({list(FEATURES)}, lambda feature, no: features[no] IS NULL
 FROM (SELECT * EXCLUDE (texts, kinds), list_transform(texts, lambda text, no:
           CASE WHEN kinds[no] = 'BOOLEAN' THEN (text = 'true')::DOUBLE ELSE {number("text")} END) AS features
       FROM (SELECT * EXCLUDE (body), json_extract_string(body, {_PATHS}) AS texts, json_type(body, {_PATHS}) AS kinds
-            FROM (SELECT DISTINCT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM scoring_requests)))"""
+            FROM (SELECT DISTINCT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body)
+                  FROM scoring_requests)))"""
 
 _ACCEPTED = f"SELECT * FROM ({_CHECKED}) WHERE len(bad) = 0"
 _SCORED = f"({assigned(_ACCEPTED)})"

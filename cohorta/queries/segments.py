@@ -6,7 +6,7 @@ from cohorta.functions import numbers
 from cohorta.operators import segments
 from cohorta.operators.assignment import assign, label
 from cohorta.operators.models import centroid_table, models_table
-from cohorta.runtime import new_folder, small_table, write_table
+from cohorta.runtime import output_path, small_table, write_table
 from cohorta.schema import KEY, PROFILE_MEANS, SEGMENT_PROFILE
 from cohorta.sources.csv_files import write_summary_csv
 from cohorta.sources.tables import Tables
@@ -28,14 +28,14 @@ def assign_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return the full customer table with each customer's segment and two display coordinates."""
-    return write_table(_labelled(spark, data_dir), output_dir or new_folder(spark, "labelled"))
+    """Replace and return ``labelled``: the full customer table with each one's segment and display coordinates."""
+    return write_table(_labelled(spark, data_dir), output_path(spark, output_dir, "labelled"))
 
 
 def segment_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Describe each segment by its size and seven means, and write that as CSV in segment order."""
+    """Describe each segment by its size and seven means, and write that to ``profile`` as CSV in segment order."""
     profile = small_table(spark, segments.segment_profile(_assigned(spark, data_dir)).collect(), SEGMENT_PROFILE)
-    write_summary_csv(profile, output_dir or new_folder(spark, "profile"))
+    write_summary_csv(profile, output_path(spark, output_dir, "profile"))
     return profile
 
 

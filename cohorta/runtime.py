@@ -37,6 +37,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/cohorta-{purpose}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job puts the output called ``name``. Replacing it never touches anything else in ``output_dir``."""
+    return f"{output_dir or new_folder(spark, 'output')}/{name}"
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return a scan of what was written."""
     rows.write.parquet(path, mode="overwrite")
@@ -64,14 +69,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def spread(scan: DataFrame, *by: str, like: DataFrame | None = None) -> DataFrame:
     """Deal a scan out to all cores if it has fewer partitions than that, ahead of work that is costly per row.
 
-    A large table has enough partitions and is returned as it is, so this shuffles only small ones. A stream has no
-    partitions yet, and is judged by the table that it is ``like``.
+    A large table has enough partitions and is returned as it is, so this shuffles only small ones. Rows that agree in
+    the columns ``by`` stay together. A stream has no partitions yet, and goes by the table that it is ``like``.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if (scan if like is None else like).rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *by) if (scan if like is None else like).rdd.getNumPartitions() < cores else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:

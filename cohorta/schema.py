@@ -111,6 +111,7 @@ SAVED_MODELS = _table(
     centroids=ArrayType(_VECTOR),
     axes=ArrayType(_VECTOR),
 )
+STORED_MODELS = StructType([*SAVED_MODELS, *_table(features=ArrayType(_TEXT))])
 RUN_CURVES = _table(run_id=_BIGINT, valores_k=ArrayType(_INT), inercias=_VECTOR)
 
 # The two outputs of scoring.

@@ -1,6 +1,6 @@
 """Models on storage: a Parquet table with one row per model, each saved into a folder of its own."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohorta.errors import ModelNotFoundError
 from cohorta.model import Scaler, SegmentModel, utc_now
 from cohorta.operators.models import models_table
-from cohorta.schema import FEATURES, SAVED_MODELS
+from cohorta.schema import FEATURES, STORED_MODELS
 
 
 @dataclass(frozen=True)
@@ -19,12 +19,11 @@ class ModelStore:
     """The models under ``path``.
 
     A model is a single row in a single file, which appears only when its write commits, so a reader never sees part
-    of one. Doubles are stored in binary and come back identical.
+    of one. Doubles are stored in binary and come back identical. A model that names no features has the standard ones.
     """
 
     spark: SparkSession
     path: str
-    features: Sequence[str] = FEATURES
 
     def save(self, *models: SegmentModel) -> None:
         """Write each model to the folder ``model_id=<id>``. Models with other ids stay as they are."""
@@ -44,7 +43,7 @@ class ModelStore:
     def table(self) -> DataFrame:
         """All stored models as a table."""
         try:
-            return self.spark.read.schema(SAVED_MODELS).parquet(self.path)
+            return self.spark.read.schema(STORED_MODELS).parquet(self.path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -78,9 +77,10 @@ class ModelStore:
         return models
 
     def _model(self, row: Row) -> SegmentModel:
+        features = tuple(row.features or FEATURES)
         vectors = [row.means, row.scales, *(row.centroids or [None]), *(row.axes or [None])]
-        whole = all(vector is not None and len(vector) == len(self.features) for vector in vectors)
+        whole = all(vector is not None and len(vector) == len(features) for vector in vectors)
         if not (whole and np.isfinite(np.array(vectors, dtype=float)).all() and min(row.scales) > 0):
             raise ModelNotFoundError(f"model {row.model_id} in {self.path} is incomplete")
-        scaler = Scaler(np.array(row.means), np.array(row.scales), tuple(self.features))
+        scaler = Scaler(np.array(row.means), np.array(row.scales), features)
         return SegmentModel(scaler, np.array(row.centroids), np.array(row.axes), row.model_id, row.saved_at)

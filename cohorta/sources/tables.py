@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cohorta import schema
-from cohorta.folders import Folder
 from cohorta.operators.integration import CustomerSources, integrate
 from cohorta.runtime import spread, stage
 from cohorta.sources.model_store import ModelStore
+from cohorta.sources.streams import read_stream
 
 SCHEMAS = {
     "customer_usage": schema.USAGE,
@@ -38,19 +38,13 @@ class Tables:
         """A table with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def texts(self, name: str) -> DataFrame:
+    def texts(self, name: str, *by: str) -> DataFrame:
         """A table of raw CSV or JSON text. Text compresses so well that a small file is work enough for all cores."""
-        return spread(self.read(name))
+        return spread(self.read(name), *by)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
         """A table as a stream, which picks up the files that are added to its folder."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        path = self.path(name)
-        # A stream cannot start on a single file, but it can on a pattern that matches only that file.
-        rows = reader.parquet(f"{path[:-1]}[{path[-1]}]" if Folder(self.spark, path).is_file() else path)
-        return spread(rows, like=self.read(name))
+        return read_stream(self.spark, self.path(name), SCHEMAS[name], batch_bytes)
 
     def sources(self) -> CustomerSources:
         """The three customer sources with their declared schemas."""

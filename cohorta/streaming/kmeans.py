@@ -13,7 +13,8 @@ from cohorta.operators.assignment import assign
 from cohorta.operators.requests import accepted_requests
 from cohorta.runtime import cached, small_table
 from cohorta.sources.versions import Versions
-from cohorta.streaming.job import StreamJob, first_arrivals
+from cohorta.streaming.copies import first_arrivals
+from cohorta.streaming.job import StreamJob
 
 _STATE = """
     model_id BIGINT, batch_no BIGINT, as_of TIMESTAMP_NTZ,
@@ -26,12 +27,13 @@ class FollowSettings:
 
     A request's weight halves with every ``half_life`` of its age. Each saved centroid starts with the weight of
     ``prior_weight`` fresh requests. A scaled value counts as at most ``max_pull`` standard deviations, so a caller
-    that sends wrong units cannot drag a centroid far from the customers.
+    that sends wrong units cannot drag a centroid far from the customers. For ``forget_after`` see ``first_arrivals``.
     """
 
     half_life: timedelta = timedelta(days=14)
     prior_weight: float = 100.0
     max_pull: float = 6.0
+    forget_after: str | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,7 +64,7 @@ class FollowingCentroids(StreamJob):
         features = self._saved.scaler.features
         # A caller's clock that runs ahead must not age everything else.
         columns = ("request_id", "least(requested_at, logged_at) AS sent_at", *map(sql.column, features))
-        return first_arrivals(accepted_requests(stream, features).selectExpr(*columns))
+        return first_arrivals(accepted_requests(stream, features).selectExpr(*columns), self._settings.forget_after)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):

@@ -1,4 +1,7 @@
-"""Jobs on the stream of scoring requests. Arrival order, batch boundaries and restarts don't change their results."""
+"""Jobs on the stream of scoring requests. Arrival order, batch boundaries and restarts don't change their results.
+
+``forget_after`` bounds a job's state, as described at ``first_arrivals``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,21 +12,23 @@ from cohorta.operators.requests import accepted_requests, check_requests, score
 from cohorta.runtime import cached
 from cohorta.schema import KEY, REFUSED, SCORED
 from cohorta.sources.stored_tables import KeyedTable
-from cohorta.streaming.job import BatchLog, StreamJob, first_arrivals
+from cohorta.streaming.copies import first_arrivals
+from cohorta.streaming.job import BatchLog, StreamJob
 
 
 class RequestScoring(StreamJob):
     """Append each valid request to ``scored`` with its cluster, and each other one to ``refused``, exactly once."""
 
-    def __init__(self, spark: SparkSession, folder: str, model: SegmentModel) -> None:
+    def __init__(self, spark: SparkSession, folder: str, model: SegmentModel, forget_after: str | None = None) -> None:
         super().__init__(spark, folder)
-        self._model = model
+        self._model, self._forget_after = model, forget_after
         self._scored = BatchLog(spark, f"{folder}/scored", SCORED)
         self._refused = BatchLog(spark, f"{folder}/refused", REFUSED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         scored = score(check_requests(stream, self._model.scaler.features), self._model)
-        return first_arrivals(scored.select("accepted", *dict.fromkeys([*SCORED.names, *REFUSED.names])))
+        needed = scored.select("accepted", *dict.fromkeys([*SCORED.names, *REFUSED.names]))
+        return first_arrivals(needed, self._forget_after)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
@@ -55,15 +60,16 @@ class SegmentCounts(_MergingJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, model: SegmentModel) -> None:
+    def __init__(self, spark: SparkSession, folder: str, model: SegmentModel, forget_after: str | None = None) -> None:
         super().__init__(spark, folder)
-        self._model = model
+        self._model, self._forget_after = model, forget_after
         columns = "hour_start TIMESTAMP_NTZ, cluster INT, requests BIGINT"
         self.table = KeyedTable(spark, f"{folder}/counts", columns, ["hour_start", "cluster"], ["requests"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         scored = score(accepted_requests(stream, self._model.scaler.features), self._model)
-        return hourly_segment_counts(first_arrivals(scored.select("request_id", "requested_at", "cluster")))
+        needed = scored.select("request_id", "requested_at", "cluster")
+        return hourly_segment_counts(first_arrivals(needed, self._forget_after))
 
 
 class RejectCounts(_MergingJob):
@@ -71,14 +77,15 @@ class RejectCounts(_MergingJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None) -> None:
         super().__init__(spark, folder)
+        self._forget_after = forget_after
         columns = "request_day DATE, channel STRING, requests BIGINT, refused BIGINT, unreadable BIGINT"
         self.table = KeyedTable(spark, f"{folder}/counts", columns, ["request_day", "channel"], ["requests"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         checked = check_requests(stream).select("request_id", "requested_at", "channel", "bad_count")
-        return daily_reject_counts(first_arrivals(checked))
+        return daily_reject_counts(first_arrivals(checked, self._forget_after))
 
 
 class CustomerSegments(_MergingJob):

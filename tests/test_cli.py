@@ -23,7 +23,8 @@ def test_training_from_csv_database_and_endpoint_then_scoring(spark, tmp_path, c
     profiles = database_table(rows.frame(spark, "customer_profiles", map(rows.profile, keys)))
     main(
         [
-            *("train", "--strict", f"--usage-csv={tmp_path}/usage.csv", f"--commercial-url=file://{tmp_path}/commercial.json"),
+            *("train", "--strict"),
+            *(f"--usage-csv={tmp_path}/usage.csv", f"--commercial-url=file://{tmp_path}/commercial.json"),
             *(f"--profiles-url={profiles.url}", f"--profiles-table={profiles.table}"),
             *(f"--output={tmp_path}/runs", f"--models={tmp_path}/models"),
         ]

@@ -118,7 +118,8 @@ def test_a_field_is_missing_only_if_no_record_has_it(spark):
 
 
 def test_the_first_success_within_30_attempts_decides(spark, tmp_path):
-    attempts = [(1, 1, 500), (1, 2, None), (1, 3, 200), (1, 4, 200), (2, 30, 200), (3, 30, 503), (3, 31, 200), (4, 2, 200)]
+    attempts = [(1, 1, 500), (1, 2, None), (1, 3, 200), (1, 4, 200)]
+    attempts += [(2, 30, 200), (3, 30, 503), (3, 31, 200), (4, 2, 200)]
     log = [response(no, envelope([commercial(attempt[1])]), *attempt) for no, attempt in enumerate(attempts)]
     folder = rows.write_tables(tmp_path, api_responses=[*log, response(99, "<html>", delivery_id=4)])
 

@@ -3,11 +3,13 @@
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.ml import Pipeline
 
 from cohorta.errors import NotEnoughDataError
 from cohorta.functions.kernels import Descent
 from cohorta.model import Scaler, SegmentModel
 from cohorta.operators import blocks
+from cohorta.operators.estimator import Segmenter
 from cohorta.operators.kmeans import KMeansSettings, refine
 from cohorta.operators.segmentation import (
     TrainingSettings,
@@ -22,7 +24,7 @@ from cohorta.schema import FEATURES
 from cohorta.sources.model_store import ModelStore
 from cohorta.sources.tables import Tables
 from tests.support import plain
-from tests.support.rows import planted, points_frame
+from tests.support.rows import model_row, planted, points_frame, sources, spend_model, write_tables
 
 
 def fit(spark, points, k, partitions=3, converge=True, **search):
@@ -75,7 +77,8 @@ def test_samples_find_a_few_extreme_customers(spark):
 
 
 def test_no_cluster_is_empty_among_masses_of_copies(spark):
-    assert sorted(fit(spark, [(0, 0)] * 5000 + [(9, 9)] * 5000 + [(9, 9.1)], 3, seeding_points=50).sizes) == [1, 5000, 5000]
+    points = [(0, 0)] * 5000 + [(9, 9)] * 5000 + [(9, 9.1)]
+    assert sorted(fit(spark, points, 3, seeding_points=50).sizes) == [1, 5000, 5000]
 
 
 def test_fewer_different_points_than_clusters_leave_the_last_ones_empty(spark):
@@ -125,6 +128,34 @@ def test_planted_groups_are_recovered_in_each_population_on_its_own(spark):
     assert alone[2].inertias == pytest.approx(fitted[2].inertias, rel=1e-9)
 
 
+def test_segmentation_as_a_spark_ml_stage(spark):
+    points, groups = planted([60, 40, 20], dimensions=3)
+    table, features = points_frame(spark, [*points, (np.nan, 0, 0)], planted=[*groups, -1])
+    labelled = Pipeline(stages=[Segmenter(TrainingSettings(features))]).fit(table).transform(table)
+    found = sorted(labelled.groupBy("planted", "cluster").count().collect())
+    assert [row["count"] for row in found] == [1, 60, 40, 20]
+    assert found[0].cluster is None and {row.cluster for row in found[1:]} == {0, 1, 2}
+
+
+def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
+    points = np.random.default_rng(0).gamma(2, size=(1000, 3))
+    undisturbed, total = fit(spark, points, 3, starts=2, seeding_points=100), blocks.PointBlocks.total
+
+    def lose_blocks_then_total(packed, *arguments):
+        spark.catalog.clearCache()
+        return total(packed, *arguments)
+
+    monkeypatch.setattr(blocks.PointBlocks, "total", lose_blocks_then_total)
+    assert_allclose(fit(spark, points, 3, starts=2, seeding_points=100).centroids, undisturbed.centroids, atol=1e-12)
+
+
+def test_a_refit_without_customers_leaves_the_centroids(spark, tmp_path):
+    folder = write_tables(tmp_path, **sources([]), saved_models=[model_row(spend_model(0, 10))])
+    centers, clusters = centers_of(training.kmeans_warm_start(spark, folder))
+    assert centers.tolist() == spend_model(0, 10).centroids.tolist()
+    assert [row[-2:] for row in clusters] == [(0, 1), (0, 1)]
+
+
 def test_a_refit_stops_at_the_iteration_limit(spark):
     points = np.random.default_rng(0).uniform(size=(300, 2))
     table, features = points_frame(spark, points)
@@ -135,7 +166,8 @@ def test_a_refit_stops_at_the_iteration_limit(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "options", "slack"), [(training.kmeans_fit, {}, 0.01), (training.kmeans_fit_approx, {"sample_points": 500}, 0.03)]
+    ("query", "options", "slack"),
+    [(training.kmeans_fit, {}, 0.01), (training.kmeans_fit_approx, {"sample_points": 500}, 0.03)],
 )
 def test_three_segments_of_the_customers(spark, data_dir, query, options, slack):
     points = plain.standardized(plain.customers(data_dir)[1])

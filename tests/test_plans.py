@@ -53,7 +53,8 @@ def test_sources_are_reduced_by_key_before_the_shuffle_and_never_broadcast(spark
 
 
 def test_key_checks_read_only_the_key(spark, data_dir):
-    assert re.findall("ReadSchema: (.*)", plan_of(integration.validate_source(spark, data_dir))) == ["struct<id_cliente:bigint>"] * 3
+    plan = plan_of(integration.validate_source(spark, data_dir))
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<id_cliente:bigint>"] * 3
 
 
 @pytest.mark.parametrize("query", [segments.segment_sample, segments.segment_outliers, deliveries.scan_rest])

@@ -134,7 +134,9 @@ def test_the_weekly_number_of_customers_is_within_five_percent(spark, data_dir):
 
 def test_anonymous_requests_count_as_requests_but_not_as_customers(spark):
     scored = spark.range(300_000).selectExpr(
-        f"IF(id < 10, NULL, id DIV 2) AS {KEY}", "int(id >= 10) AS cluster", "TIMESTAMP_NTZ '2025-03-09' AS requested_at"
+        f"IF(id < 10, NULL, id DIV 2) AS {KEY}",
+        "int(id >= 10) AS cluster",
+        "TIMESTAMP_NTZ '2025-03-09' AS requested_at",
     )
     counts = [row[2:] for row in rows_of(monitoring.weekly_reach(scored))]
     assert counts == [(10, 0), (299_990, pytest.approx(149_995, rel=0.03))]

@@ -24,8 +24,8 @@ HASTY = TrainingSettings(ks=[2], fallback_k=2, kmeans=KMeansSettings(starts=1))
 def test_a_training_run_stores_results_that_agree_with_one_another(spark, data_dir, tmp_path):
     labelled = training.train_segmentation(spark, data_dir, str(tmp_path))
     run, points = Run.latest(spark, str(tmp_path)), plain.customers(data_dir)[1]
-    scaled, table, metrics = plain.standardized(points), labelled.toPandas().sort_values(KEY), run.read("metrics").first()
-    labels = table.cluster.to_numpy()
+    table, metrics = labelled.toPandas().sort_values(KEY), run.read("metrics").first()
+    scaled, labels = plain.standardized(points), table.cluster.to_numpy()
 
     assert_matches_sql(labelled.select(*INTEGRATED.names), integration_sql.CUSTOMERS_SQL, data_dir)
     assert_matches_sql(run.read("etl_report"), integration_sql.ETL_REPORT_SQL, data_dir)
@@ -102,9 +102,10 @@ def test_each_plan_gets_its_own_saved_segmentation(spark, data_dir, tmp_path):
 
 @pytest.mark.parametrize("customers", [7, 20])
 def test_a_plan_with_fewer_than_eight_customers_is_not_segmented(spark, tmp_path, customers):
+    plans = ["Basico"] * 7 + ["Premium"] * 13
     tables = rows.sources(range(customers)) | {
         "customer_usage": [rows.usage(key, gasto_mensual=key**2) for key in range(customers)],
-        "customer_commercial": [rows.commercial(key, plan_streaming="Basico" if key < 7 else "Premium") for key in range(20)],
+        "customer_commercial": [rows.commercial(key, plan_streaming=plan) for key, plan in enumerate(plans)],
     }
     found = rows_of(training.segments_per_plan(spark, rows.write_tables(tmp_path, **tables)))
     assert [(k is None, cluster is None) for *_, k, cluster in found] == [(key < 7,) * 2 for key in range(customers)]
