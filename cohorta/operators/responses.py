@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from cohorta.functions import json_text, sql
 from cohorta.operators.delivered_files import lenient_value
 from cohorta.operators.ranking import leading_rows
+from cohorta.operators.unnesting import numbered_elements
 from cohorta.schema import COMMERCIAL, RECORDS_FIELD
 
 MAX_ATTEMPTS = 30
@@ -43,15 +44,11 @@ def with_records(responses: DataFrame) -> DataFrame:
 def record_rows(parsed: DataFrame) -> DataFrame:
     """Turn ``records`` into typed rows with ``record_no``. A response without any keeps a row with ``is_row`` false."""
     fields = f"from_json(_record, {sql.string(json_text.fields(COMMERCIAL.names, 'STRING'))})"
+    values = (f"{lenient_value(f'_fields.{field.name}', field.dataType)} AS {field.name}" for field in COMMERCIAL)
     return (
-        parsed.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (_at, _record)")
+        numbered_elements(parsed, "records", "_record")
         .selectExpr("* EXCEPT (_record)", f"{fields} AS _fields")
-        .selectExpr(
-            "* EXCEPT (_at, _fields)",
-            "_at IS NOT NULL AS is_row",
-            "_at + 1 AS record_no",
-            *(f"{lenient_value(f'_fields.{field.name}', field.dataType)} AS {field.name}" for field in COMMERCIAL),
-        )
+        .selectExpr("* EXCEPT (_fields)", *values)
     )
 
 

@@ -17,7 +17,7 @@ from cohorta.streaming.usage_files import LatestUsage
 
 
 def _raw_deliveries(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    return tables.texts("source_files"), tables.texts("api_responses", "delivery_id")
+    return tables.read("source_files"), tables.texts("api_responses", "delivery_id")
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``cohorta.sources.csv_files.CsvExport`` reads a folder of CSV files by the same rules.
     """
-    lines = delivered_files.usage_lines(Tables(spark, data_dir).texts("source_files"))
+    lines = delivered_files.usage_lines(Tables(spark, data_dir).read("source_files"))
     return lines.where("is_row").selectExpr("file_id", "record_no", *USAGE.names)
 
 
@@ -36,7 +36,7 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Give each delivered file the first source check that it fails, or 'ok'. If ``strict``, a failure raises."""
-    verdicts = delivered_files.file_verdicts(Tables(spark, data_dir).texts("source_files"))
+    verdicts = delivered_files.file_verdicts(Tables(spark, data_dir).read("source_files"))
     if strict:
         verdicts = stage(verdicts, "verdicts")
         delivered_files.require_ok(verdicts)
@@ -45,7 +45,7 @@ def validate_files(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 def load_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the profile files by position into a typed table and return it. One bad value or key refuses a file."""
-    files = Tables(spark, data_dir).texts("source_files")
+    files = Tables(spark, data_dir).read("source_files")
     return load_profile_files(files, output_dir or new_folder(spark, "profiles")).read()
 
 

@@ -16,6 +16,14 @@ from pyspark.sql.types import StructType
 
 from cohorta.folders import Folder
 
+# A scan of fewer bytes per core than this has fewer partitions than there are cores.
+FEW_BYTES = 4 * 2**20
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session is a local one rather than on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster sees, as named by ``spark.checkpoint.dir``.
@@ -26,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not runs_on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cohorta-"))
     return context.getCheckpointDir()
@@ -69,14 +77,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame, *by: str, like: DataFrame | None = None) -> DataFrame:
-    """Deal a scan out to all cores if it has fewer partitions than that, ahead of work that is costly per row.
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the tables that a DataFrame reads. An input of unknown size, such as a stream, counts as huge."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(at).stats().sizeInBytes())) for at in range(scans.size()))
+
+
+def spread(rows: DataFrame, *by: str, like: DataFrame | None = None, up_to: int = FEW_BYTES) -> DataFrame:
+    """Deal rows out to all cores ahead of costly work, if their tables hold no more than ``up_to`` bytes per core.
 
-    A large table has enough partitions and is returned as it is, so this shuffles only small ones. Rows that agree in
-    the columns ``by`` stay together. A stream has no partitions yet, and goes by the table that it is ``like``.
+    A large table keeps all cores busy as it is, and is never shuffled for this. Rows that agree in the columns ``by``
+    stay together. A stream has no size, and goes by the table that it is ``like``.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if (scan if like is None else like).rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if scanned_bytes(rows if like is None else like) <= up_to * cores else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:

@@ -9,16 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cohorta.folders import Folder
-from cohorta.runtime import small_table, write_table
+from cohorta.runtime import runs_on_one_machine, small_table, write_table
 
-# State is kept on the executors' disks rather than their heaps, and a batch uploads only what it changed.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Keep state on the executors' disks rather than their heaps, and upload only what a batch changed."""
+    settings = {
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    if runs_on_one_machine(spark):
+        # Every shuffle partition opens a store of its own, and Spark's default of 200 is meant for a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 @contextmanager
@@ -62,7 +68,7 @@ class StreamJob(ABC):
         """Take a batch every ``interval``, such as '1 minute'. Without one, stop after all that has arrived."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _defaults(stream.sparkSession, _STATE_DEFAULTS):
+        with _defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
             return timed.start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -34,6 +34,16 @@ def test_usage_cells_are_found_by_header_name(spark):
     ]
 
 
+def test_one_outsized_text_is_shared_among_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    keys = range(1000 * cores + 1)
+    lines = delivered_files.usage_lines(files_of(spark, "usage", [csv_of([usage(key) for key in keys])]))
+    records = responses.flatten_records(responses_of(spark, [envelope([commercial(key) for key in keys])]))
+    for found in (lines, records):
+        assert rows_of(found.select("record_no", KEY)) == [(key + 1, key) for key in keys]
+        assert found.selectExpr("spark_partition_id()").distinct().count() == cores
+
+
 def test_each_file_gets_its_first_failed_check(spark):
     cases = [
         (csv_of([usage(1), usage(2)]), 2, "ok"),

@@ -14,9 +14,10 @@ LARGEST_COMPILED_METHOD = 8000
 
 
 @pytest.fixture(autouse=True)
-def as_on_large_tables(spark_settings):
-    """Scans have many partitions, and Spark broadcasts nothing of its own accord."""
-    spark_settings({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+def as_on_large_tables(spark_settings, monkeypatch):
+    """Every table counts as 100 TB, and Spark broadcasts nothing of its own accord."""
+    monkeypatch.setattr("cohorta.runtime.scanned_bytes", lambda rows: 100 * 2**40)
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.mark.parametrize(
