@@ -61,7 +61,7 @@ def _source_failure(source: str) -> str:
 
 def delivery_outcomes(matched: DataFrame) -> DataFrame:
     """Per delivery: ``failed_source``, ``outcome``, the ``customers`` it yields and the rows of each source."""
-    judged = matched.groupBy("delivery_id").agg(
+    checked = matched.groupBy("delivery_id").agg(
         *sql.named(
             **{source: _source_failure(source) for source in SOURCES},
             **{f"{source}_rows": f"coalesce(sum({source}_rows), 0)" for source in SOURCES},
@@ -72,7 +72,7 @@ def delivery_outcomes(matched: DataFrame) -> DataFrame:
     too_few = first_failure(empty_join="joined = 0", empty_after_cleaning="complete = 0")
     outcome = f"coalesce({', '.join(SOURCES)}, {too_few}, 'ok')"
     failed_source = first_failure(**{source: f"{source} IS NOT NULL" for source in SOURCES})
-    return judged.selectExpr(
+    return checked.selectExpr(
         "delivery_id",
         f"{failed_source} AS failed_source",
         f"{outcome} AS outcome",

@@ -1,12 +1,13 @@
-"""Reports on the request log. Their input is checked or scored requests, each request once."""
+"""Reports on the request log. Their input is checked or scored requests, without copies unless noted."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from cohorta.functions import periods, sql
 from cohorta.model import Scaler
 from cohorta.operators.ranking import consecutive_pairs
+from cohorta.operators.requests import without_copies
 from cohorta.operators.scaling import feature_name, feature_values, standardize
 from cohorta.schema import FEATURES, KEY
 
@@ -51,27 +52,33 @@ def weekly_drift(accepted: DataFrame, scaler: Scaler) -> DataFrame:
     )
 
 
-def range_audit(accepted: DataFrame, customers: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Per channel and feature: how many requests lie below or above every customer, which betrays wrong units."""
-    extremes = feature_values(customers, features=features).groupBy("position")
-    limits = sorted(extremes.agg(*sql.named(lowest="min(value)", highest="max(value)")).collect())
-    lowest, highest = (
-        f"{sql.array(sql.double(row[side]) for row in limits)}[position]" if limits else "double(NULL)"
-        for side in ("lowest", "highest")
-    )
-    counts = sql.named(
-        requests="count(*)", too_low=f"count_if(value < {lowest})", too_high=f"count_if(value > {highest})"
-    )
+def _bits(conditions: Iterable[str]) -> str:
+    """An integer with one bit per condition, which is set where that holds."""
+    return " + ".join(f"IF({condition}, {2**at}L, 0L)" for at, condition in enumerate(conditions))
+
+
+def range_audit(accepted: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per channel and feature: how many requests lie below or above every customer, which betrays wrong units.
+
+    ``accepted`` may still hold copies. They are dropped once each request has shrunk to two bits per feature.
+    """
+    extremes = feature_values(customers).groupBy("position").agg(*sql.named(lowest="min(value)", highest="max(value)"))
+    limits = [(sql.double(low), sql.double(high)) for _, low, high in sorted(extremes.collect())]
+    lowest, highest = zip(*limits or [("double(NULL)", "double(NULL)")] * len(FEATURES))
+    below = _bits(f"{feature} < {limit}" for feature, limit in zip(FEATURES, lowest))
+    above = _bits(f"{feature} > {limit}" for feature, limit in zip(FEATURES, highest))
+    counts = sql.named(requests="count(*)", too_low="sum(getbit(below, at))", too_high="sum(getbit(above, at))")
     return (
-        feature_values(accepted, ["channel"], features)
-        .groupBy("channel", "position")
+        without_copies(accepted.selectExpr("request_id", "channel", f"{below} AS below", f"{above} AS above"))
+        .selectExpr("*", f"explode(sequence(0, {len(FEATURES) - 1})) AS at")
+        .groupBy("channel", "at")
         .agg(*counts)
         .selectExpr(
             "channel",
-            f"{feature_name(features=features)} AS feature",
-            f"{lowest} AS lowest",
-            f"{highest} AS highest",
-            "* EXCEPT (channel, position)",
+            f"{feature_name('at')} AS feature",
+            f"{sql.array(lowest)}[at] AS lowest",
+            f"{sql.array(highest)}[at] AS highest",
+            "* EXCEPT (channel, at)",
         )
     )
 

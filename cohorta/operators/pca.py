@@ -37,7 +37,9 @@ def principal_axes(moments: Moments, count: int = 2) -> PrincipalAxes:
     """The leading unit eigenvectors, each signed so that its largest loading (the first, on a tie) is positive."""
     if moments.customers < 2:
         raise NotEnoughDataError("principal axes need at least 2 customers")
-    eigenvalues, eigenvectors = np.linalg.eigh(moments.correlations)
+    # Constant features get a negative eigenvalue, so that they stay out of the axes even among very few customers.
+    constant = np.diag(moments.correlations) == 0
+    eigenvalues, eigenvectors = np.linalg.eigh(moments.correlations - np.diag(constant))
     variances, loadings = np.maximum(eigenvalues[::-1], 0.0), eigenvectors.T[::-1][:count]
     sizes = np.abs(loadings)
     deciding = np.argmax(sizes >= sizes.max(axis=1, keepdims=True) - _TIE, axis=1)

@@ -1,5 +1,6 @@
 """Whether segments are real, or an accident of the customers and the seed at hand."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -37,9 +38,22 @@ def segment_stability(
     if not retrained:
         raise NotEnoughDataError(f"no resample has the {k} customers that retraining needs")
 
+    summary = sql.named(
+        trials="int(count(*))", together="avg(together)", worst_together="min(together)", jaccard="avg(jaccard)"
+    )
+    return (
+        _agreement(customers, model, [fitted.model for fitted in retrained.values()])
+        .groupBy("original", "customers")
+        .agg(*summary)
+        .selectExpr("original AS cluster", "* EXCEPT (original)", f"jaccard >= {STABLE_JACCARD} AS stable")
+    )
+
+
+def _agreement(customers: DataFrame, model: SegmentModel, others: Sequence[SegmentModel]) -> DataFrame:
+    """``together`` and ``jaccard`` for each of the other models and each ``original`` cluster of the model."""
     labelled = assign(customers, model).selectExpr("* EXCEPT (cluster, squared_distance)", "cluster AS original")
     overlaps = (
-        assign_under_each(labelled, [fitted.model for fitted in retrained.values()])
+        assign_under_each(labelled, others)
         .groupBy("model_id", "original", "cluster")
         .agg(*sql.named(shared="count(*)"))
         .selectExpr(
@@ -48,17 +62,9 @@ def segment_stability(
             "sum(shared) OVER (PARTITION BY model_id, cluster) AS new_customers",
         )
     )
-    per_trial = overlaps.groupBy("model_id", "original", "customers").agg(
+    return overlaps.groupBy("model_id", "original", "customers").agg(
         *sql.named(
             together="try_divide(sum(shared * (shared - 1D)), customers * (customers - 1D))",
             jaccard="max(shared / (customers + new_customers - shared))",
         )
     )
-    summary = sql.named(
-        trials="int(count(*))", together="avg(together)", worst_together="min(together)", jaccard="avg(jaccard)"
-    )
-    return (
-        per_trial.groupBy("original", "customers")
-        .agg(*summary)
-        .selectExpr("original AS cluster", "* EXCEPT (original)", f"jaccard >= {STABLE_JACCARD} AS stable")
-    )

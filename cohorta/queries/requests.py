@@ -66,7 +66,7 @@ def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find callers that send wrong units, by counting request values outside the range of the customers."""
     tables = Tables(spark, data_dir)
-    return monitoring.range_audit(without_copies(accepted_requests(tables.texts(_REQUESTS))), tables.customers())
+    return monitoring.range_audit(accepted_requests(tables.texts(_REQUESTS)), tables.customers())
 
 
 def score_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

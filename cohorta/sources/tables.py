@@ -1,12 +1,13 @@
 """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohorta import schema
 from cohorta.operators.integration import CustomerSources, integrate
-from cohorta.runtime import spread, stage
+from cohorta.runtime import run_together, spread, stage
 from cohorta.sources.model_store import ModelStore
 from cohorta.sources.streams import read_stream
 
@@ -52,7 +53,8 @@ class Tables:
 
     def sources_as_stored(self) -> CustomerSources:
         """The three customer sources with the columns that the files really have, for jobs that check them."""
-        return CustomerSources.of(*(self.spark.read.parquet(self.path(name)) for name in CUSTOMER_TABLES))
+        readings = (partial(self.spark.read.parquet, self.path(name)) for name in CUSTOMER_TABLES)
+        return CustomerSources.of(*run_together(self.spark, *readings))
 
     def customers(self) -> DataFrame:
         """The integrated customers, computed from the sources whenever they are used."""

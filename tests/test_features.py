@@ -44,6 +44,11 @@ def test_a_constant_feature_loads_nothing_and_the_first_of_tied_loadings_is_posi
     assert axes.total_share <= 1
 
 
+def test_two_customers_get_a_second_axis_without_the_constant_features(spark):
+    axes = pca.principal_axes(moments_of(spark, [(5, 0, 5, 0, 5), (5, 1, 5, 2, 5)]))
+    assert_allclose(axes.loadings, np.array([[0, 1, 0, 1, 0], [0, 1, 0, -1, 0]]) / np.sqrt(2), atol=1e-12)
+
+
 def test_without_any_variance_the_shares_are_unknown(spark):
     axes = pca.principal_axes(moments_of(spark, [(0.1, 0.2, 0.3)] * 7))
     assert (axes.variance_shares, axes.total_share) == ((None, None), None)
