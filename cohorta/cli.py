@@ -33,8 +33,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:26}{inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(f"{name:26}{inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items()))
 
 
 def _run(arguments: argparse.Namespace) -> None:

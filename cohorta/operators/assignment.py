@@ -43,8 +43,9 @@ def assign(rows: DataFrame, model: SegmentModel) -> DataFrame:
 
 
 def label(rows: DataFrame, model: SegmentModel) -> DataFrame:
-    """Append ``cluster`` and the display coordinates ``pc1`` and ``pc2``."""
-    return project(assign(rows, model).drop("squared_distance"), model.scaler, model.axes)
+    """Append ``cluster`` and the display coordinates ``pc1`` and ``pc2``, in place of any earlier ones."""
+    assigned = assign(rows.drop("cluster", "pc1", "pc2"), model)
+    return project(assigned.drop("squared_distance"), model.scaler, model.axes)
 
 
 def assign_by_model(rows: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:

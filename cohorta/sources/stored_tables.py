@@ -1,4 +1,8 @@
-"""Parquet tables that are updated piece by piece. An update writes only what is new, and may be repeated safely."""
+"""Parquet tables that are updated piece by piece. An update writes only what is new, and may be repeated safely.
+
+Reading resolves the updates. Once ``compact_after`` of them have piled up, the whole table is rewritten as a snapshot.
+Folders numbered below the newest snapshot are no longer read, and may be expired.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -11,12 +15,20 @@ from cohorta.runtime import small_table, write_table
 from cohorta.sources.versions import Version, Versions
 
 
+def _since_snapshot(versions: Versions) -> list[Version]:
+    """The newest snapshot and all complete versions after it."""
+    current = []
+    for version in versions.complete():
+        current.append(version)
+        if version.kind == "snapshot":
+            break
+    return current
+
+
 class KeyedTable:
     """A table with one row per ``key``: of all rows ever merged in, the one with the greatest ``recency``.
 
-    The order of merges doesn't matter, nor does merging the same rows twice. A merge stores its own rows beside the
-    earlier ones, and reading resolves them. Only after ``compact_after`` merges is the whole table rewritten as a
-    snapshot; folders numbered below the newest snapshot are then no longer read and may be expired.
+    The order of merges doesn't matter, nor does merging the same rows twice.
     """
 
     def __init__(
@@ -40,26 +52,18 @@ class KeyedTable:
         """Insert new keys, and update known ones where ``rows`` are more recent. Columns that they lack are null."""
         with self._versions.write("changes") as changes:
             latest_per_key(rows.to(self._schema), self._key, self._recency).write.parquet(changes.path)
-        if len(self._current()) > self._compact_after:
+        if len(_since_snapshot(self._versions)) > self._compact_after:
             with self._versions.write("snapshot") as snapshot:
                 self.read().write.parquet(snapshot.path)
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
-        paths = [version.path for version in self._current()]
+        paths = [version.path for version in _since_snapshot(self._versions)]
         if not paths:
             return small_table(self._spark, [], self._schema)
         rows = self._spark.read.schema(self._schema).parquet(*paths)
         return rows if len(paths) == 1 else latest_per_key(rows, self._key, self._recency)
 
-    def _current(self) -> list[Version]:
-        current = []
-        for version in self._versions.complete():
-            current.append(version)
-            if version.kind == "snapshot":
-                break
-        return current
-
 
 class LoadedTable:
     """A table that is loaded in units, such as files or deliveries, with a ledger that has one row per ``unit``.
@@ -67,15 +71,15 @@ class LoadedTable:
     Loading a unit again replaces its ledger row and all of its rows. Other units stay as they are.
     """
 
-    def __init__(self, spark: SparkSession, path: str, unit: str) -> None:
-        self._spark, self._path, self._versions, self._unit = spark, path, Versions(spark, path), unit
+    def __init__(self, spark: SparkSession, path: str, unit: str, compact_after: int = 32) -> None:
+        self._spark, self._path, self._versions = spark, path, Versions(spark, path)
+        self._unit, self._compact_after = unit, compact_after
 
     def load(self, ledger: DataFrame, accepted_rows: Callable[[DataFrame], DataFrame]) -> None:
         """Store the ledger, and the rows that ``accepted_rows`` picks by the stored ledger. Both appear at once."""
-        with self._versions.write("load") as load:
-            load_no = f"{load.number} AS load_no"
-            stored = write_table(ledger.selectExpr("*", load_no), f"{load.path}/ledger")
-            accepted_rows(stored).selectExpr("*", load_no).write.parquet(f"{load.path}/rows")
+        self._store("load", ledger, accepted_rows)
+        if len(self._loads()) > self._compact_after:
+            self._store("snapshot", self.ledger(), lambda _: self.read())
 
     def ledger(self) -> DataFrame:
         """What became of each unit when it was last loaded."""
@@ -89,8 +93,14 @@ class LoadedTable:
             rows = rows.join(self._last_loads(loads), [self._unit, "load_no"], "left_semi").select(*rows.columns)
         return rows.drop("load_no")
 
+    def _store(self, kind: str, ledger: DataFrame, rows_for: Callable[[DataFrame], DataFrame]) -> None:
+        with self._versions.write(kind) as load:
+            load_no = f"{load.number} AS load_no"
+            stored = write_table(ledger.selectExpr("*", load_no), f"{load.path}/ledger")
+            rows_for(stored).selectExpr("*", load_no).write.parquet(f"{load.path}/rows")
+
     def _loads(self) -> list[Version]:
-        if loads := list(self._versions.complete()):
+        if loads := _since_snapshot(self._versions):
             return loads
         raise ResultNotFoundError(f"nothing has been loaded into {self._path}")
 
