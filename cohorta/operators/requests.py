@@ -21,8 +21,8 @@ def _with_values(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     has_strings = """contains(body, ':"') OR contains(body, ': "')"""
     as_numbers = json_text.parse("body", json_text.fields(features, "DOUBLE"))
-    # Read as text, the strings "true" and "false" would pass for booleans. A trailing space tells them apart.
-    marked = """replace(replace(body, 'true"', 'true "'), 'false"', 'false "')"""
+    # Read as text, the string "true" would pass for a boolean. A space in front of every string tells them apart.
+    marked = r"""regexp_replace(body, r':\s*+"', '$0 ')"""
     as_texts = json_text.parse(marked, json_text.fields(features, "STRING"))
 
     names = [sql.column(feature) for feature in features]
