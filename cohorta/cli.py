@@ -13,7 +13,6 @@ from cohorta import schema
 from cohorta.plans.scoring import run_scoring
 from cohorta.plans.training import run_training
 from cohorta.queries import deliveries, exchange, features, integration, models, requests, segments, training
-from cohorta.runtime import spread
 from cohorta.session import build_session
 from cohorta.sources.jdbc import DatabaseTable
 from cohorta.sources.live import read_live_sources
@@ -71,43 +70,48 @@ def _score(arguments: argparse.Namespace) -> None:
         job.start(stream, arguments.every).awaitTermination()
     else:
         log = spark.read.schema(schema.SCORING_REQUESTS).parquet(arguments.requests)
-        run_scoring(spread(log), model, arguments.output)
+        run_scoring(log, model, arguments.output)
+
+
+def _declare_run(command: argparse.ArgumentParser) -> None:
+    command.add_argument("query", choices=all_queries(), metavar="QUERY")
+    command.add_argument("--tables", required=True, help="the folder of input tables")
+    command.add_argument("--output", help="the folder for the job's own outputs")
+    command.add_argument("--strict", action="store_true", help="stop at the first failed check")
+    command.add_argument("--save", help="a new folder for the result as Parquet, instead of showing its first rows")
+    command.set_defaults(action=_run)
+
+
+def _declare_train(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--usage-csv", required=True, help="the usage export: a CSV file or a folder of them")
+    command.add_argument("--profiles-url", required=True, help="the JDBC address of the profile database")
+    command.add_argument("--profiles-table", required=True, help="the profile table")
+    command.add_argument("--jdbc-properties", type=Path, help="a JSON file of connection properties, such as the user")
+    command.add_argument("--commercial-url", required=True, nargs="+", help="the endpoints of the commercial records")
+    command.add_argument("--output", required=True, help="the folder of runs")
+    command.add_argument("--models", help="a model store, to put the new model into service")
+    command.add_argument("--strict", action="store_true", help="stop at bad keys instead of setting their rows aside")
+    command.set_defaults(action=_train)
+
+
+def _declare_score(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--requests", required=True, help="the folder of requests, as Parquet")
+    command.add_argument("--models", required=True, help="the model store")
+    command.add_argument("--output", required=True, help="the folder for scored and refused requests")
+    command.add_argument("--stream", action="store_true", help="score only what has arrived since the last such call")
+    command.add_argument("--every", metavar="INTERVAL", help="stream without end, with a batch every '1 minute' or so")
+    command.add_argument("--forget-after", metavar="INTERVAL", help="how long a stream recognises a request's copies")
+    command.set_defaults(action=_score)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohorta", description="Customer segmentation on Apache Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives it")
     commands = parser.add_subparsers(required=True)
-
     commands.add_parser("list", help="list the queries").set_defaults(action=_list)
-
-    run = commands.add_parser("run", help="run a query on a folder of Parquet tables")
-    run.add_argument("query", choices=all_queries(), metavar="QUERY")
-    run.add_argument("--tables", required=True, help="the folder of input tables")
-    run.add_argument("--output", help="the folder for the job's own outputs")
-    run.add_argument("--strict", action="store_true", help="stop at the first failed check")
-    run.add_argument("--save", help="a new folder for the result as Parquet, instead of showing its first rows")
-    run.set_defaults(action=_run)
-
-    train = commands.add_parser("train", help="train from a CSV export, a database table and HTTP endpoints")
-    train.add_argument("--usage-csv", required=True, help="the usage export: a CSV file or a folder of them")
-    train.add_argument("--profiles-url", required=True, help="the JDBC address of the profile database")
-    train.add_argument("--profiles-table", required=True, help="the profile table")
-    train.add_argument("--jdbc-properties", type=Path, help="a JSON file of connection properties, such as the user")
-    train.add_argument("--commercial-url", required=True, nargs="+", help="the endpoints of the commercial records")
-    train.add_argument("--output", required=True, help="the folder of runs")
-    train.add_argument("--models", help="a model store, to put the new model into service")
-    train.add_argument("--strict", action="store_true", help="stop at bad keys instead of setting their rows aside")
-    train.set_defaults(action=_train)
-
-    score = commands.add_parser("score", help="assign requests to the segments of the newest model")
-    score.add_argument("--requests", required=True, help="the folder of requests, as Parquet")
-    score.add_argument("--models", required=True, help="the model store")
-    score.add_argument("--output", required=True, help="the folder for scored and refused requests")
-    score.add_argument("--stream", action="store_true", help="score only what has arrived since the last such call")
-    score.add_argument("--every", metavar="INTERVAL", help="stream without end, with a batch every '1 minute' or so")
-    score.add_argument("--forget-after", metavar="INTERVAL", help="how long a stream remembers requests to drop copies")
-    score.set_defaults(action=_score)
+    _declare_run(commands.add_parser("run", help="run a query on a folder of Parquet tables"))
+    _declare_train(commands.add_parser("train", help="train from a CSV export, a database table and HTTP endpoints"))
+    _declare_score(commands.add_parser("score", help="assign requests to the segments of the newest model"))
     return parser
 
 

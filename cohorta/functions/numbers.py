@@ -6,6 +6,7 @@ _DECIMAL = r"r'^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+
 _INTEGER = r"r'^ *+[+-]?+[0-9]++ *+\z'"
 # The usual decimal number. It cannot overflow, so it needs no second look.
 _ORDINARY = r"r'^[0-9]{1,100}+\.?+[0-9]{0,100}+\z'"
+_ZERO = r"r'^[^1-9eE]*+(?:[eE]|\z)'"
 _BIGINT_DIGITS = 19
 
 
@@ -40,7 +41,7 @@ def whole_number(text: str) -> str:
     return f"""CASE
         WHEN {text} RLIKE {_INTEGER} THEN try_cast({text} AS BIGINT)
         WHEN NOT {text} RLIKE {_DECIMAL} THEN NULL
-        WHEN {significant} = '' THEN 0L
+        WHEN {text} RLIKE {_ZERO} THEN 0L
         WHEN length({significant}) > {_BIGINT_DIGITS} THEN NULL
         WHEN abs(try_cast({text} AS DOUBLE)) NOT BETWEEN 1D AND 1e{_BIGINT_DIGITS}D THEN NULL
         WHEN {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT)

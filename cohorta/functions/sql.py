@@ -27,6 +27,21 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def doubles(values: Iterable[float]) -> str:
+    """An array of exactly these doubles."""
+    return array(map(double, values))
+
+
+def strings(values: Iterable[str]) -> str:
+    """An array of string literals."""
+    return array(map(string, values))
+
+
+def lookup(key: str, results: Mapping[str | int, str | int]) -> str:
+    """The result that is listed for the value of ``key``, or null if none is."""
+    return f"CASE {key} {' '.join(f'WHEN {value} THEN {result}' for value, result in results.items())} END"
+
+
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for calls such as ``agg`` that don't take expression text."""
     return [F.expr(f"{expression} AS {column(name)}") for name, expression in expressions.items()]

@@ -19,6 +19,11 @@ def scaled(scaler: Scaler) -> list[str]:
     ]
 
 
+def scaled_by(features: Iterable[str], means: str, scales: str) -> list[str]:
+    """Like ``scaled``, for rows that carry their own ``means`` and ``scales`` as arrays."""
+    return [f"({sql.column(name)} - get({means}, {at})) / get({scales}, {at})" for at, name in enumerate(features)]
+
+
 def unscaled(scaler: Scaler) -> list[str]:
     """Each scaled feature column back in its original unit."""
     return [

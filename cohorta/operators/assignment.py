@@ -61,7 +61,7 @@ def assign_by_model(rows: DataFrame, models: Sequence[SegmentModel]) -> DataFram
     joined = rows.join(F.broadcast(parameters) if len(models) <= BROADCAST_MODELS else parameters, "model_id", "left")
 
     features = models[0].scaler.features
-    point = [f"({sql.column(name)} - get(_means, {at})) / get(_scales, {at})" for at, name in enumerate(features)]
+    point = vectors.scaled_by(features, "_means", "_scales")
     # Past the end of a smaller model the coordinates are null, and so is the distance, which `least` skips.
     centroids = [
         [f"get(_centroids, {cluster * len(features) + at})" for at in range(len(features))]

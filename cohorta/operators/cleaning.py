@@ -42,11 +42,11 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
 
 
 def _code_of(label: str, codes: Mapping[str, int]) -> str:
-    return f"CASE {label} {' '.join(f'WHEN {sql.string(known)} THEN {code}' for known, code in codes.items())} END"
+    return sql.lookup(label, {sql.string(known): code for known, code in codes.items()})
 
 
 def _label_of(code: str, codes: Mapping[str, int]) -> str:
-    return f"CASE {code} {' '.join(f'WHEN {known} THEN {sql.string(label)}' for label, known in codes.items())} END"
+    return sql.lookup(code, {known: sql.string(label) for label, known in codes.items()})
 
 
 def encode_ordinal(rows: DataFrame, codes: Codes = CATEGORY_CODES) -> DataFrame:

@@ -79,7 +79,7 @@ def source_verdicts(sources: Sequence[Source]) -> DataFrame:
     lacking = sql.array(str(bool(source.missing_columns)) for source in sources)
     numbers = keys[0].sparkSession.range(0, len(sources), numPartitions=1)
     placeholders = numbers.selectExpr("id AS source_no", "false AS is_row", f"{lacking}[id] AS missing_columns")
-    names = sql.array(sql.string(source.name) for source in sources)
+    names = sql.strings(source.name for source in sources)
     return key_verdicts(union_all([*keys, placeholders]), ["source_no"], ["missing_columns"]).selectExpr(
         f"{names}[source_no] AS source_table", "* EXCEPT (source_no)"
     )

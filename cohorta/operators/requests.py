@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from cohorta.functions import json_text, numbers, sql
 from cohorta.model import SegmentModel
 from cohorta.operators.assignment import assign, assign_by_model
+from cohorta.runtime import spread
 from cohorta.schema import FEATURES
 
 
@@ -48,7 +49,7 @@ def check_requests(requests: DataFrame, features: Sequence[str] = FEATURES) -> D
     bad_count = " + ".join(f"int({is_bad})" for is_bad in bad.values())
     bad_names = ", ".join(f"IF({is_bad}, {sql.string(feature)}, NULL)" for feature, is_bad in bad.items())
     return (
-        _with_values(requests, features)
+        _with_values(spread(requests), features)
         .selectExpr("* EXCEPT (_values)", sql.once(_values="_values", bad_count=bad_count))
         .selectExpr(
             "* EXCEPT (body, _values)",

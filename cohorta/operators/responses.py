@@ -6,12 +6,13 @@ from cohorta.functions import json_text, sql
 from cohorta.operators.delivered_files import lenient_value
 from cohorta.operators.ranking import leading_rows
 from cohorta.operators.unnesting import numbered_elements
+from cohorta.runtime import spread
 from cohorta.schema import COMMERCIAL, RECORDS_FIELD
 
 MAX_ATTEMPTS = 30
 SUCCESS = 200
 
-_FIELD_NAMES = sql.array(map(sql.string, COMMERCIAL.names))
+_FIELD_NAMES = sql.strings(COMMERCIAL.names)
 
 # The positions from 0 of the required fields that no record has. A field with the value null is present.
 _ABSENT_FIELDS = f"""
@@ -34,11 +35,12 @@ def with_records(responses: DataFrame) -> DataFrame:
     texts, shapes = (f"({json_text.valid_object(parsed)}).{RECORDS_FIELD}" for parsed in ("_parsed", "_padded"))
     if_object = "(text, shape) -> IF(startswith(shape, '{'), text, NULL)"
     records = f"zip_with({texts}, coalesce({shapes}, {texts}), {if_object})"
-    return responses.selectExpr(
+    parsed = spread(responses).selectExpr(
         "* EXCEPT (body)",
         f"{json_text.parse('body', envelope)} AS _parsed",
         f"""CASE WHEN contains(body, '"{{') THEN {padded} END AS _padded""",
-    ).selectExpr("* EXCEPT (_parsed, _padded)", sql.once(records=records))
+    )
+    return parsed.selectExpr("* EXCEPT (_parsed, _padded)", sql.once(records=records))
 
 
 def record_rows(parsed: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def feature_values(rows: DataFrame, keep: Iterable[str] = (), features: Sequence
 
 def feature_name(position: str = "position", features: Sequence[str] = FEATURES) -> str:
     """The name of the feature at a position from 0."""
-    return f"{sql.array(map(sql.string, features))}[{position}]"
+    return f"{sql.strings(features)}[{position}]"
 
 
 @dataclass(frozen=True, eq=False)

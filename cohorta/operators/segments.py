@@ -109,7 +109,7 @@ def segment_quantiles(
     labelled: DataFrame, percents: Sequence[int] = (10, 50, 90), features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Per cluster and feature: the exact count and extremes, and percentiles from mergeable sketches."""
-    shares = sql.array(sql.double(percent / 100) for percent in percents)
+    shares = sql.doubles(percent / 100 for percent in percents)
 
     def spread_of(feature: str) -> str:
         value = f"double({sql.column(feature)})"
@@ -129,7 +129,7 @@ def segment_quantiles(
 def segment_outliers(customers: DataFrame, model: SegmentModel, count: int) -> DataFrame:
     """The ``count`` customers of each cluster farthest from its centroid, and the feature that contributes most."""
     point = sql.array(vectors.scaled(model.scaler))
-    centroids = sql.array(sql.array(map(sql.double, centroid)) for centroid in model.centroids)
+    centroids = sql.array(sql.doubles(centroid) for centroid in model.centroids)
     blamed = feature_name("array_position(gaps, array_max(gaps)) - 1", model.scaler.features)
     measured = assign(customers, model).selectExpr("*", "sqrt(squared_distance) AS distance")
     return (

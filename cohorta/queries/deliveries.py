@@ -17,7 +17,7 @@ from cohorta.streaming.usage_files import LatestUsage
 
 
 def _raw_deliveries(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    return tables.read("source_files"), tables.texts("api_responses", "delivery_id")
+    return tables.read("source_files"), tables.read("api_responses")
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +51,12 @@ def load_table(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def flatten_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the records in every stored response into typed rows, whatever the response's status."""
-    return responses.flatten_records(Tables(spark, data_dir).texts("api_responses").select("response_id", "body"))
+    return responses.flatten_records(Tables(spark, data_dir).read("api_responses").select("response_id", "body"))
 
 
 def check_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the required fields that are absent from all records of a successful response."""
-    return responses.missing_fields(Tables(spark, data_dir).texts("api_responses"))
+    return responses.missing_fields(Tables(spark, data_dir).read("api_responses"))
 
 
 def scan_rest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

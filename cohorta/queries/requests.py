@@ -18,13 +18,13 @@ _REQUESTS = "scoring_requests"
 
 
 def _scored(tables: Tables) -> DataFrame:
-    scored = score(accepted_requests(tables.texts(_REQUESTS)), tables.models().newest())
+    scored = score(accepted_requests(tables.read(_REQUESTS)), tables.models().newest())
     return without_copies(scored.select("request_id", KEY, "requested_at", "cluster"))
 
 
 def validate_scoring_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every request for its 19 numbers and name the bad ones; write accepted and refused requests apart."""
-    requests = Tables(spark, data_dir).texts(_REQUESTS)
+    requests = Tables(spark, data_dir).read(_REQUESTS)
     accepted, refused = run_request_validation(requests, output_dir or new_folder(spark, "requests"))
     return accepted.selectExpr("request_id", "true AS accepted", "0 AS bad_count", "'' AS bad_fields").unionByName(
         refused.selectExpr("request_id", "false AS accepted", "bad_count", "bad_fields")
@@ -35,14 +35,14 @@ def score_batch(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Assign every valid request to a segment of the newest model, and set the others aside."""
     tables = Tables(spark, data_dir)
     model = tables.models().newest()
-    scored, _ = run_scoring(tables.texts(_REQUESTS), model, output_dir or new_folder(spark, "scoring"))
+    scored, _ = run_scoring(tables.read(_REQUESTS), model, output_dir or new_folder(spark, "scoring"))
     return scored
 
 
 def score_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each valid request with the model that was in service when it was sent."""
     tables = Tables(spark, data_dir)
-    scored = score_with_model_in_force(accepted_requests(tables.texts(_REQUESTS)), tables.models().load_all())
+    scored = score_with_model_in_force(accepted_requests(tables.read(_REQUESTS)), tables.models().load_all())
     return without_copies(scored.select(*SCORED.names))
 
 
@@ -59,14 +59,14 @@ def scored_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track week by week how far the requests' features lie from the newest model's scaler, to tell when to retrain."""
     tables = Tables(spark, data_dir)
-    accepted = without_copies(accepted_requests(tables.texts(_REQUESTS)).drop("channel"))
+    accepted = without_copies(accepted_requests(tables.read(_REQUESTS)).drop("channel"))
     return monitoring.weekly_drift(accepted, tables.models().newest().scaler)
 
 
 def scoring_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find callers that send wrong units, by counting request values outside the range of the customers."""
     tables = Tables(spark, data_dir)
-    return monitoring.range_audit(accepted_requests(tables.texts(_REQUESTS)), tables.customers())
+    return monitoring.range_audit(accepted_requests(tables.read(_REQUESTS)), tables.customers())
 
 
 def score_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

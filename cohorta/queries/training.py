@@ -31,7 +31,7 @@ def train_then_score(
     """Train and save a model, load it to score the requests, and return the clusters of customers and requests."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "training")
     run, scored = training.run_training_then_scoring(
-        tables.sources_as_stored(), tables.texts("scoring_requests"), folder, settings
+        tables.sources_as_stored(), tables.read("scoring_requests"), folder, settings
     )
     customers = run.read("customers").selectExpr("'customer' AS kind", f"{KEY} AS record_id", "cluster")
     return customers.unionByName(scored.selectExpr("'request' AS kind", "request_id AS record_id", "cluster"))

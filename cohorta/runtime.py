@@ -83,14 +83,14 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(str(scans.apply(at).stats().sizeInBytes())) for at in range(scans.size()))
 
 
-def spread(rows: DataFrame, *by: str, like: DataFrame | None = None, up_to: int = FEW_BYTES) -> DataFrame:
+def spread(rows: DataFrame, *, like: DataFrame | None = None, up_to: int = FEW_BYTES) -> DataFrame:
     """Deal rows out to all cores ahead of costly work, if their tables hold no more than ``up_to`` bytes per core.
 
-    A large table keeps all cores busy as it is, and is never shuffled for this. Rows that agree in the columns ``by``
-    stay together. A stream has no size, and goes by the table that it is ``like``.
+    A large table keeps all cores busy as it is, and is never shuffled for this. A stream has no size, and goes by the
+    table that it is ``like``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if scanned_bytes(rows if like is None else like) <= up_to * cores else rows
+    return rows.repartition(cores) if scanned_bytes(rows if like is None else like) <= up_to * cores else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:

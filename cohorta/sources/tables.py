@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohorta import schema
 from cohorta.operators.integration import CustomerSources, integrate
-from cohorta.runtime import run_together, spread, stage
+from cohorta.runtime import run_together, stage
 from cohorta.sources.model_store import ModelStore
 from cohorta.sources.streams import read_stream
 
@@ -39,10 +39,6 @@ class Tables:
         """A table with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def texts(self, name: str, *by: str) -> DataFrame:
-        """A table of raw CSV or JSON text. Text compresses so well that a small file is work enough for all cores."""
-        return spread(self.read(name), *by)
-
     def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
         """A table as a stream, which picks up the files that are added to its folder."""
         return read_stream(self.spark, self.path(name), SCHEMAS[name], batch_bytes)

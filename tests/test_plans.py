@@ -65,21 +65,29 @@ def test_leading_rows_are_cut_before_the_shuffle(spark, data_dir, query):
 
 def test_filters_on_scored_requests_do_not_repeat_the_parsing(spark, data_dir):
     tables = Tables(spark, data_dir)
-    scored = score(accepted_requests(tables.texts("scoring_requests")), tables.models().newest())
+    scored = score(accepted_requests(tables.read("scoring_requests")), tables.models().newest())
     plan = plan_of(scored.where("cluster = 0 AND edad > 30"))
     assert plan.count("from_json(") == 2 and "Exchange" not in plan
 
 
 def test_accepting_requests_is_a_filter_on_one_column(spark, data_dir):
     """From a condition that mentions every feature, the optimiser would derive 2^19 constraints at the next join."""
-    plan = plan_of(accepted_requests(Tables(spark, data_dir).texts("scoring_requests")))
+    plan = plan_of(accepted_requests(Tables(spark, data_dir).read("scoring_requests")))
     assert re.search(r"Filter \(bad_count#\d+ = 0\)\n", plan)
 
 
 @pytest.mark.parametrize(
-    "query", [segments.segment_points, models.inertia, models.segment_migration, requests.score_model_in_force]
+    "query",
+    [
+        segments.segment_points,
+        models.inertia,
+        models.segment_migration,
+        requests.score_model_in_force,
+        deliveries.scan_csv,
+        deliveries.delivery_outcomes,
+    ],
 )
-def test_the_distance_code_is_small_enough_to_be_compiled(spark, spark_settings, data_dir, query):
+def test_the_generated_code_is_small_enough_to_be_compiled(spark, spark_settings, data_dir, query):
     spark_settings({"spark.sql.adaptive.enabled": "false"})
     sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", plan_of(query(spark, data_dir), "codegen"))
     assert sizes and all(0 < int(size) <= LARGEST_COMPILED_METHOD for size in sizes)
