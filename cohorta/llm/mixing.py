@@ -1,9 +1,9 @@
 """Mixing sources to target weights by pivotal rounding (Deville and Tillé, 1998). All of it is Spark SQL.
 
 A source's target, divided by its size, is the number of copies that each of its documents should get. The whole part
-is certain. For the fraction, documents meet in pairs: one takes over the other's fractional words, at random and without
-changing either's expectation, until one of the two is rounded up or down. The other goes on to the next pair. Small
-groups are settled side by side, and their leftovers meet in a tree, so no task sees much of a large source.
+is certain. For the fraction, documents meet in pairs: one takes over the other's fractional words, at random and
+without changing either's expectation, until one of the two is rounded up or down. The other goes on to the next pair.
+Small groups are settled side by side, and their leftovers meet in a tree, so no task sees much of a large source.
 """
 
 from itertools import count
@@ -34,8 +34,8 @@ def mix_sources(
     size; the excess goes to the others. A null or negative weight counts as 0.
 
     A source's copies miss its target by at most half of one of its documents. A null source is one like any other. A
-    null or blank text has size 0 and gets no copy. The draws are hashed from ``seed`` and the ids, so reruns and retried
-    tasks agree. The package's rules for missing and repeated ids apply.
+    null or blank text has size 0 and gets no copy. The draws are hashed from ``seed`` and the ids, so reruns and
+    retried tasks agree. The package's rules for missing and repeated ids apply.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
@@ -48,7 +48,8 @@ def mix_sources(
     )
     sized = settle(sized, "sizes")
     targets = settle(_targets(sized, weight, total_share, max_copies), "targets")
-    rated = join_lookup(sized, targets, ["source_key"]).withColumn("rate", F.expr("if(size > 0, target / source_size, 0D)"))
+    rate = F.expr("if(size > 0, target / source_size, 0D)")
+    rated = join_lookup(sized, targets, ["source_key"]).withColumn("rate", rate)
 
     fractions = rated.selectExpr("source_key", "n_rows", "doc_id", "size", "(rate - floor(rate)) * size AS mass")
     largest_source = targets.agg(F.max("n_rows")).first()[0] or 0
@@ -59,7 +60,7 @@ def mix_sources(
 
 
 def mixed_documents(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as ``plan`` says, with ``copy`` from 1. That replaces a column so named."""
+    """Each document as often as ``plan`` says, numbered from 1 in ``copy``, which replaces a column of that name."""
     taken = broadcast_if_small(settle(plan.where("copies > 0").selectExpr("doc_id", "copies AS copy"), "copies"))
     rows = one_row_per_id(documents).drop("copy").join(taken, "doc_id")
     return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copy")))

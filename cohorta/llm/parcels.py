@@ -42,6 +42,11 @@ def records_of(dtype: np.dtype, **columns: np.ndarray) -> np.ndarray:
     return records
 
 
+def span_columns(records: np.ndarray) -> dict[str, np.ndarray]:
+    """The columns that say which bytes of which document the records stand for."""
+    return {name: records[name] for name in SPAN.names}
+
+
 def loads(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Arrays of records, joined until they fill ``LOAD_BYTES``."""
     held, size = [], 0

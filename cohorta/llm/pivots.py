@@ -103,7 +103,8 @@ def _close_pairs(batch: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarra
     left = np.arange(len(batch))
     for gap in count(1):
         left = left[left + gap < len(batch)]
-        left = left[(cells[left + gap] == cells[left]) & (distances[left + gap, 0] - distances[left, 0] <= max_distance)]
+        in_reach = distances[left + gap, 0] - distances[left, 0] <= max_distance
+        left = left[in_reach & (cells[left + gap] == cells[left])]
         if not len(left):
             return
         survivors = left[np.abs(distances[left + gap] - distances[left]).max(axis=1) <= max_distance]

@@ -1,7 +1,8 @@
 """The results of ``queries`` that SQL can state, for DuckDB. Each is a plain definition, not the operator's method."""
 
 EXACT_COPIES_SQL = r"""
-WITH normalised AS (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents)
+WITH normalised AS (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents)
 SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
        doc_id = min(doc_id) OVER equal AS kept, sha256(text) AS text_sha256
 FROM normalised

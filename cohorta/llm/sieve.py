@@ -24,6 +24,7 @@ from cohorta.llm.parcels import (
     pack,
     pack_spans,
     records_of,
+    span_columns,
     spans_per_document,
 )
 from cohorta.llm.winnowing import winnow
@@ -81,13 +82,13 @@ def _send_sightings(batches: Batches, window: int, buckets: int) -> Batches:
         shared, witnesses = _repeated(spans["anchor"])
         address = spans["anchor"] + np.arange(1, len(spans) + 1, dtype=np.uint64)
         address[witnesses] = spans["anchor"][witnesses]
-        sightings = records_of(_SIGHTING, **{name: spans[name] for name in SPAN.names}, tag=spans["anchor"], shared=shared)
+        sightings = records_of(_SIGHTING, **span_columns(spans), tag=spans["anchor"], shared=shared)
         yield pack(sightings, bucket_of(address, buckets))
 
 
 def _shared_spans(sightings: np.ndarray) -> np.ndarray:
     shared = sightings.compress(sightings["shared"] | _repeated(sightings["tag"])[0])
-    return records_of(SPAN, **{name: shared[name] for name in SPAN.names})
+    return records_of(SPAN, **span_columns(shared))
 
 
 def _repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -93,7 +93,8 @@ def _with_first_occurrence(occurrences: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
     )
     shared = settle(firsts.where("source_id < last_id").drop("last_id"), "shared-anchors")
-    return join_lookup(occurrences, shared, ["anchor"]).where("doc_id > source_id OR start != source_start").drop("n_rows")
+    paired = join_lookup(occurrences, shared, ["anchor"]).drop("n_rows")
+    return paired.where("doc_id > source_id OR start != source_start")
 
 
 def _extend(corpus: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:

@@ -32,6 +32,7 @@ from cohorta.llm.parcels import (
     pack,
     pack_spans,
     records_of,
+    span_columns,
     spans_per_document,
 )
 from cohorta.llm.sieve import anchored_spans, seed_length, shared_stretches
@@ -93,7 +94,8 @@ def _repeated_spans(corpus: DataFrame, min_bytes: int, layout: IndexLayout) -> D
 
 def _piece_type(min_bytes: int) -> np.dtype:
     """A span with its bytes, padded with zeros. A ``copy`` of an earlier document's piece comes without them."""
-    return np.dtype([*SPAN.descr, ("anchor", "u8"), ("copy", "?"), ("data", f"S{2 * min_bytes - seed_length(min_bytes)}")])
+    longest = 2 * min_bytes - seed_length(min_bytes)
+    return np.dtype([*SPAN.descr, ("anchor", "u8"), ("copy", "?"), ("data", f"S{longest}")])
 
 
 def _crowded_anchors(stretches: DataFrame, min_bytes: int, buckets: int, layout: IndexLayout) -> np.ndarray:
@@ -125,7 +127,7 @@ def _pieces(batches: Batches, min_bytes: int) -> Iterator[np.ndarray]:
     for spans, data in anchored_spans(batches, min_bytes):
         padded = strings_at(data + bytes(width), width)[spans["offset"]]
         padded.view(np.uint8).reshape(-1, width)[np.arange(width) >= spans["length"][:, None]] = 0
-        yield records_of(piece, **{name: spans[name] for name in (*SPAN.names, "anchor")}, data=padded)
+        yield records_of(piece, **span_columns(spans), anchor=spans["anchor"], data=padded)
 
 
 def _combine_copies(pieces: np.ndarray) -> np.ndarray:
@@ -163,12 +165,13 @@ def _addressed(pieces: np.ndarray, shards: int) -> pa.RecordBatch:
 def _suffixes(pieces: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """For each suffix of at least ``min_bytes``, the number of its piece and its offset there."""
     counts = pieces["length"].astype(np.int64) - min_bytes + 1
-    return np.repeat(np.arange(len(pieces)), counts), np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts)
+    numbers = np.repeat(np.arange(len(pieces)), counts)
+    return numbers, np.arange(len(numbers)) - (counts.cumsum() - counts)[numbers]
 
 
 def _search_shard(pieces: np.ndarray, min_bytes: int, batch: int) -> np.ndarray:
     """The spans of the shard's suffixes that match one of an earlier document."""
-    copies = records_of(SPAN, **{name: pieces[name][pieces["copy"]] for name in SPAN.names})
+    copies = records_of(SPAN, **span_columns(pieces.compress(pieces["copy"])))
     pieces = pieces.compress(~pieces["copy"])
     if not len(pieces):
         return copies

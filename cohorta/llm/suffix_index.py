@@ -37,7 +37,7 @@ class IndexFamily:
         return matches
 
     def _sort(self, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The order of the suffixes, and their prefixes in it. Sorting eight bytes as a number does most of the work."""
+        """The suffixes' order, and their prefixes in it. Sorting eight bytes as a number does most of the work."""
         prefixes = self._prefixes[suffixes]
         rough = np.argsort(prefixes.astype("S8").view(">u8").astype(np.uint64))
         order = rough[np.argsort(prefixes.take(rough), kind="stable")]

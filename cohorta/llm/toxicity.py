@@ -4,7 +4,7 @@
    Dirichlet prior. Those with strong evidence form the lexicon; all other tokens share one slightly negative score.
 2. *Segments.* One linear scan (Ruzzo and Tompa, 1999) finds all maximal-scoring segments of a text.
 3. *Extreme values.* In clean text, high segments come as a Poisson process with an exponential tail, so the best one
-   follows a Gumbel law (Karlin and Altschul, 1990). That gives each segment a p-value which allows for the text's length.
+   follows a Gumbel law (Karlin and Altschul, 1990). A segment's p-value so allows for the text's length.
 4. *Documents.* The evidence of the significant segments is summed, and a logistic curve makes it a probability.
 
 The laws of steps 3 and 4 are fitted on labelled documents that the lexicon used for them has not seen.
@@ -253,17 +253,18 @@ def _fit_law(clean: DataFrame, lexicon: Lexicon, settings: ToxicitySettings) ->
 
 def _with_evidence(segmented: DataFrame, law: SegmentLaw, significance: float) -> DataFrame:
     """Keep the significant passages, and add ``evidence``: their summed surprise, or else that of the best segment."""
-    rated = segmented.withColumn(
-        "passages", F.transform("passages", lambda p: p.withField("surprise", law.surprise(p.log_odds, F.col("n_tokens"))))
-    )
-    significant = F.filter("passages", lambda p: p.surprise >= -math.log(significance))
-    summed = F.aggregate(significant, F.lit(0.0), lambda total, p: total + p.surprise)
-    return rated.withColumns(
-        {
-            "evidence": F.greatest(summed, F.array_max("passages.surprise")),
-            "passages": F.transform(significant, lambda p: p.withField("p_value", F.exp(-p.surprise)).dropFields("surprise")),
-        }
-    )
+
+    def with_surprise(passage: Column) -> Column:
+        return passage.withField("surprise", law.surprise(passage["log_odds"], F.col("n_tokens")))
+
+    def with_p_value(passage: Column) -> Column:
+        return passage.withField("p_value", F.exp(-passage["surprise"])).dropFields("surprise")
+
+    rated = segmented.withColumn("passages", F.transform("passages", with_surprise))
+    significant = F.filter("passages", lambda passage: passage["surprise"] >= -math.log(significance))
+    summed = F.aggregate(significant, F.lit(0.0), lambda total, passage: total + passage["surprise"])
+    evidence = F.greatest(summed, F.array_max("passages.surprise"))
+    return rated.withColumns({"evidence": evidence, "passages": F.transform(significant, with_p_value)})
 
 
 def _fit_curve(examples: DataFrame) -> tuple[float, float]:

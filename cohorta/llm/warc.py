@@ -56,11 +56,11 @@ class ArchiveSettings:
 
 
 def write_archives(pages: DataFrame, folder: str, settings: ArchiveSettings = ArchiveSettings()) -> None:
-    """Add a record for each page (``page_id``, ``url``, ``html``) to ``folder``, as files of one gzip member per record.
+    """Add a record for each page (``page_id``, ``url``, ``html``) to ``folder``. Each record is a gzip member.
 
     Of pages with equal payloads, the one with the largest id is a response and the others revisit it. A null ``html``
-    is an empty payload, and a null or empty ``url`` becomes ``about:blank``. Rows without an id are left out, and of rows
-    that share one, that with the greatest ``html`` is written. Other columns are ignored; no pages give no records.
+    is an empty payload, and a null or empty ``url`` becomes ``about:blank``. Rows without an id are left out, and of
+    rows that share one, that with the greatest ``html`` is written. Other columns are ignored. No pages, no records.
     """
     rows = pages.selectExpr(
         "bigint(page_id) AS page_id", "string(url) AS url", "binary(coalesce(string(html), '')) AS payload"
@@ -115,7 +115,9 @@ def _record_id(page_id: int, segment: int = 1) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'page/{page_id}/{segment}').urn}>"
 
 
-def _members(page_id: int, url: str | None, payload: bytes, refers_to: int | None, settings: ArchiveSettings) -> Iterator[tuple[bytes]]:
+def _members(
+    page_id: int, url: str | None, payload: bytes, refers_to: int | None, settings: ArchiveSettings
+) -> Iterator[tuple[bytes]]:
     """A page's records, each gzipped and short of its last byte: the top of its length, which is zero below 16 MiB."""
     for record in _records(page_id, url, payload, refers_to, settings):
         if len(record) >= 2**24:
@@ -123,7 +125,9 @@ def _members(page_id: int, url: str | None, payload: bytes, refers_to: int | Non
         yield (zlib.compress(record, level=1, wbits=31)[:-1],)
 
 
-def _records(page_id: int, url: str | None, payload: bytes, refers_to: int | None, settings: ArchiveSettings) -> Iterator[bytes]:
+def _records(
+    page_id: int, url: str | None, payload: bytes, refers_to: int | None, settings: ArchiveSettings
+) -> Iterator[bytes]:
     common = {"WARC-Date": settings.captured_at, "WARC-Target-URI": quote(url or "about:blank", safe=punctuation)}
     first = {
         "WARC-Record-ID": _record_id(page_id),
@@ -174,10 +178,11 @@ def _segments(_: str, archive: bytes) -> Iterator[tuple]:
 
 def _reassemble(segments: DataFrame) -> DataFrame:
     """Per origin: the first segment's ``fields``, the whole ``block``, and the ``problem`` if it doesn't add up."""
+    part = "struct(try_cast(number AS int) AS number, string(block) AS block)"
     grouped = segments.groupBy("origin").agg(
         F.first("fields", ignorenulls=True).alias("fields"),
         F.expr("max(try_cast(total AS long))").alias("total"),
-        F.expr("sort_array(collect_set(struct(try_cast(number AS int) AS number, string(block) AS block)))").alias("parts"),
+        F.expr(f"sort_array(collect_set({part}))").alias("parts"),
     )
     problem = """
         CASE WHEN size(array_distinct(parts.number)) < size(parts) THEN 'conflicting segments'

@@ -17,8 +17,8 @@ class DamagedError(ValueError):
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the fields that are not ``None``."""
-    lines = (f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None)
-    return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + _LINE_END * 2
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + _LINE_END * 2
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from cohorta.runtime import small_table, stage
-from tests.llm.corpora import ODD_TEXTS, no_documents, odd_documents, prose
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, no_documents, odd_documents, prose
 
 TOXIC, COPY, NEAR_COPY, LEAK = set(range(0, 300, 6)), 301, 302, 303
 
@@ -17,7 +17,7 @@ def folder(spark, tmp_path_factory):
     texts |= {LEAK: f"{prose(7777, 40, 200)} {prose(8888, 12, 200)}"}
     documents = [(at, text, "en", f"src{at % 4}", len(text)) for at, text in texts.items()]
     tables = {
-        "documents": small_table(spark, documents, "doc_id long, text string, lang string, source string, n_chars long"),
+        "documents": small_table(spark, documents, f"{DOCUMENTS}, lang string, source string, n_chars long"),
         "labels": small_table(spark, [(at, int(at in TOXIC)) for at in range(300)], "doc_id long, toxic int"),
         "benchmark": small_table(spark, [(1, prose(8888, 20, 200))], "item_id long, text string"),
     }
