@@ -13,7 +13,7 @@ The laws of steps 3 and 4 are fitted on labelled documents that the lexicon used
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -29,6 +29,7 @@ from cohorta.llm.joins import broadcast_if_small
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 CALIBRATION_FOLDS = 5
+ECHO_TOKENS = 500
 
 _TOKEN = re.compile(r"\w+")
 # Ends a whole word in the lexicon, to tell it from a stem with the same letters.
@@ -176,6 +177,7 @@ def _feature_counts(examples: DataFrame, settings: ToxicitySettings) -> DataFram
     """Occurrences per class of each word and stem, in all examples and outside the calibration fold.
 
     The empty feature stands for all tokens. Features that no toxic text has are left out: they can't score above zero.
+    A stem must speak for a family of words, so the most toxic word that has it doesn't count for it.
     """
     sightings = examples.mapInArrow(_count_words, "word string, calibrates boolean, context long, n long")
     distinct = sightings.groupBy("word", "context").agg(
@@ -188,7 +190,9 @@ def _feature_counts(examples: DataFrame, settings: ToxicitySettings) -> DataFram
     stems = ", ".join(f"if(length(word) >= {length}, left(word, {length}), NULL)" for length in STEM_LENGTHS)
     whole = f"if(length(word) <= {settings.max_word_length}, word || '{_WHOLE}', NULL)"
     features = distinct.groupBy("word").agg(*sums).selectExpr("*", f"explode(array('', {whole}, {stems})) AS feature")
-    return features.where("feature IS NOT NULL").groupBy("feature").agg(*sums).where("toxic > 0")
+    is_stem = f"feature != '' AND NOT endswith(feature, '{_WHOLE}')"
+    toxic = (F.expr(f"sum({name}) - if({is_stem}, max({name}), 0)").alias(name) for name in ("toxic", "trial_toxic"))
+    return features.where("feature IS NOT NULL").groupBy("feature").agg(*toxic, *sums[2:]).where("toxic > 0")
 
 
 def _lexicon(counts: DataFrame, settings: ToxicitySettings) -> Lexicon:
@@ -218,16 +222,30 @@ def _lexicon(counts: DataFrame, settings: ToxicitySettings) -> Lexicon:
     return Lexicon({row.feature: row.log_odds for row in telling}, background)
 
 
+def _echoes(tokens: list[str], places: list[int]) -> list[int]:
+    """Those of the places whose word stood after the same word shortly before. Such a repetition is no new evidence."""
+    echoes, last_seen = [], {}
+    for at in places:
+        pair = tuple(tokens[max(at - 1, 0) : at + 1])
+        if at - last_seen.get(pair, -math.inf) <= ECHO_TOKENS:
+            echoes.append(at)
+        last_seen[pair] = at
+    return echoes
+
+
 def _segments(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Replace ``text`` with ``n_tokens`` and all its maximal segments, as ``passages``."""
-    shared = corpus.sparkSession.sparkContext.broadcast((lexicon.entries, lexicon.background))
+    shared = corpus.sparkSession.sparkContext.broadcast(lexicon.entries)
+    background = lexicon.background
 
     def scan(batches: Batches) -> Batches:
-        log_odds = lru_cache(maxsize=2**18)(Lexicon(*shared.value).log_odds)
+        log_odds = lru_cache(maxsize=2**18)(Lexicon(shared.value, background).log_odds)
         for batch in portions(batches, "text"):
             lengths, passages = [], []
             for text in _decoded(batch["text"]):
-                scores = np.fromiter(map(log_odds, _TOKEN.findall(text)), np.float64)
+                tokens = _TOKEN.findall(text)
+                scores = np.fromiter(map(log_odds, tokens), np.float64)
+                scores[_echoes(tokens, np.flatnonzero(scores > 0).tolist())] = background
                 segments = maximal_segments(scores)
                 places = [token.span() for token in _TOKEN.finditer(text)] if segments else []
                 lengths.append(len(scores))

@@ -68,6 +68,16 @@ def test_copies_of_a_toxic_text_do_not_incriminate_its_other_words(model):
     assert model.lexicon.log_odds("bystander") < 0 < model.lexicon.log_odds("blorg")
 
 
+def test_a_stem_needs_more_than_one_toxic_word(model):
+    assert model.lexicon.log_odds("blorange") < 0 < model.lexicon.log_odds("fleebling")
+
+
+def test_a_line_that_is_repeated_counts_once_nearby_and_again_far_off(spark, model):
+    line = "w1 blorg zunk "
+    found = by_id(score_toxicity(documents_of(spark, {1: line, 2: line * 9 + "w2 " * 2000 + line}), model), "passages")
+    assert [passage.log_odds for passage in found[2]] == pytest.approx([found[1][0].log_odds] * 2)
+
+
 def test_odd_and_empty_tables(spark, model):
     scores = by_id(score_toxicity(odd_documents(spark), model), "score", "passages")
     assert scores == dict.fromkeys(ODD_TEXTS, scores[1]) and 0 < scores[1][0] < 0.1
