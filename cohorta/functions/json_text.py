@@ -1,4 +1,9 @@
-"""Strict reading and complete writing of JSON text."""
+"""Strict reading and complete writing of JSON text.
+
+Spark's parser ignores whatever follows the first value, and passes numbers through a double even when it is asked for
+text. Both are mended by writing a *seal* into the text before it is parsed. The seal is a hash of that very text, which
+therefore cannot hold it.
+"""
 
 from collections.abc import Iterable
 
@@ -8,27 +13,55 @@ _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'malformed')"
 )
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+# The usual numbers, which the parser writes back just as they stood.
+_SHORT_NUMBER = r"(?:-?+[1-9][0-9]{0,17}+|0(?:\.0)?+|-?+[1-9][0-9]{0,6}+\.(?:[0-9]{0,7}[1-9]|0))(?![0-9.eE])"
+
+
+def seal_of(text: str) -> str:
+    """The seal for a text."""
+    return f"concat('#', hex(xxhash64({text})))"
+
 
 def fields(names: Iterable[str], kind: str) -> str:
-    """The struct type with the named fields, all of one type. Any JSON value can be read as a ``STRING``."""
-    return f"STRUCT<{', '.join(f'{sql.column(name)}: {kind}' for name in names)}>"
+    """The declarations of the named fields, all of one type. Any JSON value can be read as a ``STRING``."""
+    return ", ".join(f"{sql.column(name)} {kind}" for name in names)
 
 
-def parse(text: str, struct_type: str) -> str:
+def parse(text: str, declarations: str, seal: str) -> str:
     """Parse a JSON document, to be unpacked by ``valid_object``.
 
-    ``from_json`` ignores whatever follows the first value. Parsing the text inside a frame exposes such a rest,
-    because the end of the frame is then out of reach.
+    The text is parsed as the middle of an array whose ends are sealed. If it is more or less than one value, or closes
+    the array itself, the two seals don't end up around a single element.
     """
-    framed = f"""concat('{{"documents":[', {text}, '],"ended":true}}')"""
-    frame_type = f"STRUCT<documents: ARRAY<{struct_type}>, ended: BOOLEAN, malformed: STRING>"
+    framed = f"""concat('{{"documents":[{{"_seal":"', {seal}, '"}},', {text}, ',{{"_seal":"', {seal}, '"}}]}}')"""
+    frame_type = f"documents ARRAY<STRUCT<{declarations}, _seal STRING>>, malformed STRING"
     return f"from_json({framed}, {sql.string(frame_type)}, {_STRICT})"
 
 
-def valid_object(parsed: str) -> str:
+def valid_object(parsed: str, seal: str) -> str:
     """The struct from a result of ``parse``, or null unless the text was exactly one valid JSON object."""
-    valid = f"{parsed}.ended AND {parsed}.malformed IS NULL AND size({parsed}.documents) = 1"
-    return f"CASE WHEN {valid} THEN get({parsed}.documents, 0) END"
+    sealed = " AND ".join(f"get({parsed}.documents, {end})._seal = {seal}" for end in (0, 2))
+    valid = f"{parsed}.malformed IS NULL AND size({parsed}.documents) = 3 AND {sealed}"
+    return f"CASE WHEN {valid} THEN get({parsed}.documents, 1) END"
+
+
+def protect(text: str, seal: str) -> str:
+    """JSON whose values can be read as ``STRING`` without loss, and given to ``restore``. Invalid JSON stays invalid.
+
+    A number that a double would alter becomes a sealed string. A string that begins like an array or an object gets
+    the seal in front, so that it isn't taken for one.
+    """
+    next_number = rf"""r'\G((?:[^"0-9-]++|{_STRING}|{_SHORT_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])'"""
+    quoted = f"""regexp_replace({text}, {next_number}, concat('$1"', {seal}, '($2)"'))"""
+    return rf"""regexp_replace({quoted}, r'"(?=[{{\[]|\\u00[57][bB])', concat('"', {seal}))"""
+
+
+def restore(value: str, seal: str) -> str:
+    """A value from protected JSON as it was written."""
+    marks = rf"""concat('"?', {seal}, r'\(([^)]*+)\)"?|', {seal})"""
+    return f"IF(contains({value}, {seal}), regexp_replace({value}, {marks}, '$1'), {value})"
 
 
 def record(names: Iterable[str]) -> str:

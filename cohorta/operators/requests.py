@@ -21,20 +21,22 @@ def _with_values(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     field by field. Bodies with strings go that way at once, since the parser would throw an exception for each.
     """
     has_strings = """contains(body, ':"') OR contains(body, ': "')"""
-    as_numbers = json_text.parse("body", json_text.fields(features, "DOUBLE"))
+    as_numbers = json_text.parse("body", json_text.fields(features, "DOUBLE"), "_seal")
     # Read as text, the string "true" would pass for a boolean. A space in front of every string tells them apart.
     marked = r"""regexp_replace(body, r':\s*+"', '$0 ')"""
-    as_texts = json_text.parse(marked, json_text.fields(features, "STRING"))
+    as_texts = json_text.parse(marked, json_text.fields(features, "STRING"), "_seal")
+    document = json_text.valid_object("_parsed", "_seal")
 
     names = [sql.column(feature) for feature in features]
     value = f"coalesce({numbers.decimal_number('text')}, CASE text WHEN 'true' THEN 1D WHEN 'false' THEN 0D END)"
     from_texts = f"transform({sql.array(f'_texts.{name}' for name in names)}, text -> {value})"
     from_numbers = sql.array(numbers.finite(f"_numbers.{name}") for name in names)
     return (
-        requests.selectExpr("*", f"IF({has_strings}, NULL, {as_numbers}) AS _parsed")
-        .selectExpr("* EXCEPT (_parsed)", f"{json_text.valid_object('_parsed')} AS _numbers")
+        requests.selectExpr("*", f"{json_text.seal_of('body')} AS _seal")
+        .selectExpr("*", f"IF({has_strings}, NULL, {as_numbers}) AS _parsed")
+        .selectExpr("* EXCEPT (_parsed)", f"{document} AS _numbers")
         .selectExpr("*", f"IF(_numbers IS NULL, {as_texts}, NULL) AS _parsed")
-        .selectExpr("* EXCEPT (_parsed)", f"{json_text.valid_object('_parsed')} AS _texts")
+        .selectExpr("* EXCEPT (_parsed, _seal)", f"{document} AS _texts")
         .selectExpr("* EXCEPT (_numbers, _texts)", f"IF(_numbers IS NULL, {from_texts}, {from_numbers}) AS _values")
     )
 
@@ -80,11 +82,15 @@ def score(requests: DataFrame, model: SegmentModel) -> DataFrame:
     return assign(requests, model).selectExpr("* EXCEPT (squared_distance)", f"{model.model_id}L AS model_id")
 
 
-def score_with_model_in_force(requests: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
-    """Like ``score``, with the model last saved at or before ``requested_at``; both are null before the first one."""
+def score_with_model_in_force(
+    requests: DataFrame, models: Sequence[SegmentModel], at: str = "requested_at"
+) -> DataFrame:
+    """Like ``score``, with the model last saved at or before the time ``at``; both are null before the first one."""
+    if not models:
+        return requests.selectExpr("*", "bigint(NULL) AS model_id", "int(NULL) AS cluster")
     timeline = sql.array(
         f"named_struct('since', TIMESTAMP_NTZ '{model.saved_at}', 'model_id', {model.model_id}L)"
         for model in sorted(models, key=lambda model: (model.saved_at, model.model_id))
     )
-    in_force = f"try_element_at(filter({timeline}, model -> model.since <= requested_at), -1).model_id"
+    in_force = f"try_element_at(filter({timeline}, model -> model.since <= {at}), -1).model_id"
     return assign_by_model(requests.selectExpr("*", sql.once(model_id=in_force)), models).drop("squared_distance")

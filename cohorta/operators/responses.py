@@ -14,11 +14,13 @@ SUCCESS = 200
 
 _FIELD_NAMES = sql.strings(COMMERCIAL.names)
 
-# The positions from 0 of the required fields that no record has. A field with the value null is present.
+# The required fields that no record has. A field with the value null is present. Once all are found, no more is parsed.
 _ABSENT_FIELDS = f"""
-    filter(
-        sequence(0, {len(COMMERCIAL) - 1}),
-        at -> NOT exists(records, record -> array_contains(json_object_keys(record), {_FIELD_NAMES}[at]) IS TRUE))"""
+    aggregate(
+        records,
+        {_FIELD_NAMES},
+        (absent, record) -> IF(
+            size(absent) = 0 OR record IS NULL, absent, array_except(absent, json_object_keys(record))))"""
 
 # What can be wrong with a row of ``with_records`` as a whole, in the order of the checks.
 PAYLOAD_FAULTS = {"bad_payload": "records IS NULL", "missing_columns": f"size({_ABSENT_FIELDS}) > 0"}
@@ -27,30 +29,36 @@ PAYLOAD_FAULTS = {"bad_payload": "records IS NULL", "missing_columns": f"size({_
 def with_records(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``records``: the JSON text of each array element, or null for one that is no object.
 
-    ``records`` itself is null unless the body is a valid JSON object with an array in the records field.
+    ``records`` itself is null unless the body is a valid JSON object with an array in the records field. The texts are
+    protected with the ``seal``, which ``record_rows`` takes off again.
     """
-    envelope = f"STRUCT<{RECORDS_FIELD}: ARRAY<STRING>>"
-    # Read as text, a string that begins with a brace looks like an object. Padding such strings tells the two apart.
-    padded = json_text.parse("""replace(body, '"{', '" {')""", envelope)
-    texts, shapes = (f"({json_text.valid_object(parsed)}).{RECORDS_FIELD}" for parsed in ("_parsed", "_padded"))
-    if_object = "(text, shape) -> IF(startswith(shape, '{'), text, NULL)"
-    records = f"zip_with({texts}, coalesce({shapes}, {texts}), {if_object})"
-    parsed = spread(responses).selectExpr(
-        "* EXCEPT (body)",
-        f"{json_text.parse('body', envelope)} AS _parsed",
-        f"""CASE WHEN contains(body, '"{{') THEN {padded} END AS _padded""",
+    as_array = json_text.parse("_text", f"{RECORDS_FIELD} ARRAY<STRING>", "seal")
+    as_text = json_text.parse("_text", f"{RECORDS_FIELD} STRING", "seal")
+    value = f"({json_text.valid_object('_parsed', 'seal')}).{RECORDS_FIELD}"
+    # Of a repeated field the last counts, but an earlier one that is no array spoils the direct reading.
+    last_array = f"IF(startswith({value}, '['), from_json({value}, 'ARRAY<STRING>'), NULL)"
+    records = f"transform(coalesce(_elements, {last_array}), text -> IF(startswith(text, '{{'), text, NULL))"
+    return (
+        spread(responses)
+        .selectExpr("*", f"{json_text.seal_of('body')} AS seal")
+        .selectExpr("* EXCEPT (body)", f"{json_text.protect('body', 'seal')} AS _text")
+        .selectExpr("*", f"{as_array} AS _parsed")
+        .selectExpr("* EXCEPT (_parsed)", f"{value} AS _elements")
+        .selectExpr("* EXCEPT (_text)", f"IF(_elements IS NULL, {as_text}, NULL) AS _parsed")
+        .selectExpr("* EXCEPT (_parsed, _elements)", sql.once(records=records))
     )
-    return parsed.selectExpr("* EXCEPT (_parsed, _padded)", sql.once(records=records))
 
 
 def record_rows(parsed: DataFrame) -> DataFrame:
     """Turn ``records`` into typed rows with ``record_no``. A response without any keeps a row with ``is_row`` false."""
     fields = f"from_json(_record, {sql.string(json_text.fields(COMMERCIAL.names, 'STRING'))})"
-    values = (f"{lenient_value(f'_fields.{field.name}', field.dataType)} AS {field.name}" for field in COMMERCIAL)
+    texts = (f"{json_text.restore(f'_fields.{name}', 'seal')} AS {name}" for name in COMMERCIAL.names)
+    values = (f"{lenient_value(field.name, field.dataType)} AS {field.name}" for field in COMMERCIAL)
     return (
         numbered_elements(parsed, "records", "_record")
         .selectExpr("* EXCEPT (_record)", f"{fields} AS _fields")
-        .selectExpr("* EXCEPT (_fields)", *values)
+        .selectExpr("* EXCEPT (_fields, seal)", *texts)
+        .selectExpr(f"* EXCEPT ({', '.join(COMMERCIAL.names)})", *values)
     )
 
 
@@ -61,10 +69,11 @@ def flatten_records(responses: DataFrame) -> DataFrame:
 
 def missing_fields(responses: DataFrame) -> DataFrame:
     """One row per successful, readable response and required field that all of its records lack."""
+    place = f"int(array_position({_FIELD_NAMES}, column_name))"
     return (
         with_records(responses.where(f"http_status = {SUCCESS}"))
-        .selectExpr("response_id", "delivery_id", f"explode({_ABSENT_FIELDS}) AS _at")
-        .selectExpr("* EXCEPT (_at)", "_at + 1 AS column_no", f"{_FIELD_NAMES}[_at] AS column_name")
+        .selectExpr("response_id", "delivery_id", f"explode({_ABSENT_FIELDS}) AS column_name")
+        .selectExpr("* EXCEPT (column_name)", f"{place} AS column_no", "column_name")
     )
 
 

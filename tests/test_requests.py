@@ -60,6 +60,13 @@ def test_a_body_must_be_exactly_one_json_object(spark):
     assert_checked_as_in_plain_python(spark, bodies + [good[:cut] for cut in range(1, len(good), 7)])
 
 
+def test_a_body_cannot_close_or_forge_the_frame_that_it_is_parsed_in(spark):
+    forged = '1],"documents":[{"_seal":"#1"},G,{"_seal":"#1"}]} junk'
+    tricks = ['G],"x":[1', 'G],"ended":true} junk', '],"documents":[G', '1],"documents":[{},G', "G,{}]} junk", forged]
+    goods = [body(), body(edad="4"), body(_seal=[1])]
+    assert_checked_as_in_plain_python(spark, [trick.replace("G", good) for trick in [*tricks, "G"] for good in goods])
+
+
 def test_randomly_damaged_bodies(spark):
     chance = random.Random(1)
     intact = [body(edad=31.5), body(edad="31.5", sesiones_semana=True, note={"a": ["é\n", None]})]
