@@ -1,4 +1,4 @@
-"""The command line: train from live sources, score requests, or run any query on a folder of tables."""
+"""The command line: load profiles, train, score requests, export a run, or run any query on a folder of tables."""
 
 import argparse
 import inspect
@@ -7,9 +7,11 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohorta import schema
+from cohorta.plans.database_load import load_profile_folder
+from cohorta.plans.results import export_run
 from cohorta.plans.scoring import run_scoring
 from cohorta.plans.training import run_training
 from cohorta.queries import deliveries, exchange, features, integration, models, requests, segments, training
@@ -18,7 +20,7 @@ from cohorta.sources.jdbc import DatabaseTable
 from cohorta.sources.live import read_live_sources
 from cohorta.sources.model_store import ModelStore
 from cohorta.sources.streams import read_stream
-from cohorta.streaming.requests import RequestScoring
+from cohorta.streaming.requests import ReloadingScorer, RequestScoring
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -48,11 +50,14 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _profile_table(spark: SparkSession, arguments: argparse.Namespace) -> DatabaseTable:
+    properties = json.loads(arguments.jdbc_properties.read_text()) if arguments.jdbc_properties else {}
+    return DatabaseTable(spark, arguments.profiles_url, arguments.profiles_table, properties=properties)
+
+
 def _train(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
-    properties = json.loads(arguments.jdbc_properties.read_text()) if arguments.jdbc_properties else {}
-    profiles = DatabaseTable(spark, arguments.profiles_url, arguments.profiles_table, properties=properties)
-    sources = read_live_sources(spark, arguments.usage_csv, profiles, arguments.commercial_url)
+    sources = read_live_sources(spark, arguments.usage_csv, _profile_table(spark, arguments), arguments.commercial_url)
     run = run_training(sources, arguments.output, strict=arguments.strict)
     run.read("profile").show()
     print(f"The run is in {run.path}")
@@ -63,14 +68,31 @@ def _train(arguments: argparse.Namespace) -> None:
 
 def _score(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
-    model = ModelStore(spark, arguments.models).newest()
-    if arguments.stream or arguments.every:
-        stream = read_stream(spark, arguments.requests, schema.SCORING_REQUESTS)
-        job = RequestScoring(spark, arguments.output, model, arguments.forget_after)
-        job.start(stream, arguments.every).awaitTermination()
+    store = ModelStore(spark, arguments.models)
+    if arguments.every:
+        job = ReloadingScorer(spark, arguments.output, store)
+    elif arguments.stream:
+        job = RequestScoring(spark, arguments.output, store.newest())
     else:
         log = spark.read.schema(schema.SCORING_REQUESTS).parquet(arguments.requests)
-        run_scoring(log, model, arguments.output)
+        run_scoring(log, store.newest(), arguments.output)
+        return
+    job.start(read_stream(spark, arguments.requests, schema.SCORING_REQUESTS), arguments.every).awaitTermination()
+
+
+def _export(arguments: argparse.Namespace) -> None:
+    export_run(build_session(arguments.master), arguments.runs, arguments.output)
+
+
+def _load(arguments: argparse.Namespace) -> None:
+    table = _profile_table(build_session(arguments.master), arguments)
+    load_profile_folder(arguments.profiles_csv, table, arguments.output)
+
+
+def _declare_profile_table(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--profiles-url", required=True, help="the JDBC address of the profile database")
+    command.add_argument("--profiles-table", required=True, help="the profile table")
+    command.add_argument("--jdbc-properties", type=Path, help="a JSON file of connection properties, such as the user")
 
 
 def _declare_run(command: argparse.ArgumentParser) -> None:
@@ -84,9 +106,7 @@ def _declare_run(command: argparse.ArgumentParser) -> None:
 
 def _declare_train(command: argparse.ArgumentParser) -> None:
     command.add_argument("--usage-csv", required=True, help="the usage export: a CSV file or a folder of them")
-    command.add_argument("--profiles-url", required=True, help="the JDBC address of the profile database")
-    command.add_argument("--profiles-table", required=True, help="the profile table")
-    command.add_argument("--jdbc-properties", type=Path, help="a JSON file of connection properties, such as the user")
+    _declare_profile_table(command)
     command.add_argument("--commercial-url", required=True, nargs="+", help="the endpoints of the commercial records")
     command.add_argument("--output", required=True, help="the folder of runs")
     command.add_argument("--models", help="a model store, to put the new model into service")
@@ -99,11 +119,23 @@ def _declare_score(command: argparse.ArgumentParser) -> None:
     command.add_argument("--models", required=True, help="the model store")
     command.add_argument("--output", required=True, help="the folder for scored and refused requests")
     command.add_argument("--stream", action="store_true", help="score only what has arrived since the last such call")
-    command.add_argument("--every", metavar="INTERVAL", help="stream without end, with a batch every '1 minute' or so")
-    command.add_argument("--forget-after", metavar="INTERVAL", help="how long a stream recognises a request's copies")
+    command.add_argument("--every", metavar="INTERVAL", help="answer every '1 minute' or so, taking up new models")
     command.set_defaults(action=_score)
 
 
+def _declare_export(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--runs", required=True, help="the folder of runs, which is only read")
+    command.add_argument("--output", required=True, help="the folder for the export")
+    command.set_defaults(action=_export)
+
+
+def _declare_load(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--profiles-csv", required=True, help="a folder of files named as 20250303T120000_17.csv is")
+    _declare_profile_table(command)
+    command.add_argument("--output", required=True, help="the folder for the list of refused files")
+    command.set_defaults(action=_load)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohorta", description="Customer segmentation on Apache Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives it")
@@ -112,6 +144,8 @@ def _parser() -> argparse.ArgumentParser:
     _declare_run(commands.add_parser("run", help="run a query on a folder of Parquet tables"))
     _declare_train(commands.add_parser("train", help="train from a CSV export, a database table and HTTP endpoints"))
     _declare_score(commands.add_parser("score", help="assign requests to the segments of the newest model"))
+    _declare_export(commands.add_parser("export", help="export the latest training run as JSON records"))
+    _declare_load(commands.add_parser("load", help="load profile CSV files into a database table"))
     return parser
 
 

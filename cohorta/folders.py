@@ -1,5 +1,7 @@
 """Folders on any file system that Spark is configured for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._jvm = spark._jvm
         self._to_location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._to_location(path)
         self._files = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -24,11 +27,20 @@ class Folder:
         """The names of the folder's entries; none if it doesn't exist."""
         if not self._files.exists(self._location):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
+        # The paths come over as one text, since every call into the JVM is a round trip.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in joined.split("\n") if path]
+
+    def write(self, name: str, text: str = "") -> None:
+        """Create a small file under the relative path ``name``. It is an error if that exists already."""
+        with closing(self._files.create(self._to_location(self._location, name), False)) as stream:
+            stream.write(text.encode())
 
-    def mark(self, name: str) -> None:
-        """Create an empty file under the relative path ``name``. It is an error if that exists already."""
-        self._files.create(self._to_location(self._location, name), False).close()
+    def read(self, name: str) -> str:
+        """The text of a small file under the relative path ``name``."""
+        with closing(self._files.open(self._to_location(self._location, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
@@ -36,3 +48,8 @@ class Folder:
             raise FileExistsError(self.path)
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all in it. This is only for folders that the running job has made itself."""
+        self._files.cancelDeleteOnExit(self._location)
+        self._files.delete(self._location, True)

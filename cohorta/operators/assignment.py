@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,19 +49,28 @@ def label(rows: DataFrame, model: SegmentModel) -> DataFrame:
     return project(assigned.drop("squared_distance"), model.scaler, model.axes)
 
 
+def _parameters(model: SegmentModel, features: Sequence[str]) -> tuple:
+    """A model's id, means, scales and centroids over ``features``. An infinite scale mutes those that it lacks."""
+    own = [features.index(feature) for feature in model.scaler.features]
+    table = np.zeros((2 + len(model.centroids), len(features)))
+    table[1] = np.inf
+    table[:, own] = [model.scaler.means, model.scaler.scales, *model.centroids]
+    return model.model_id, table[0], table[1], table[2:].ravel()
+
+
 def assign_by_model(rows: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
     """Like ``assign``, but each row is scored by the model that its ``model_id`` names, or gets nulls without one.
 
-    The models join in as data, so the plan is the same size for any number of them.
+    The models join in as data, so the plan is the same size for any number of them. They may differ in their features.
     """
+    features = list(dict.fromkeys(feature for model in models for feature in model.scaler.features))
     parameters = small_table(
         rows.sparkSession,
-        ((model.model_id, model.scaler.means, model.scaler.scales, model.centroids.ravel()) for model in models),
+        (_parameters(model, features) for model in models),
         "model_id BIGINT, _means ARRAY<DOUBLE>, _scales ARRAY<DOUBLE>, _centroids ARRAY<DOUBLE>",
     )
     joined = rows.join(F.broadcast(parameters) if len(models) <= BROADCAST_MODELS else parameters, "model_id", "left")
 
-    features = models[0].scaler.features
     point = vectors.scaled_by(features, "_means", "_scales")
     # Past the end of a smaller model the coordinates are null, and so is the distance, which `least` skips.
     centroids = [

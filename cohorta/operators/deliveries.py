@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from cohorta.functions import sql
 from cohorta.operators import responses as endpoint
 from cohorta.operators.cleaning import decode_ordinal, encode_ordinal
-from cohorta.operators.delivered_files import profile_lines, usage_lines
+from cohorta.operators.delivered_files import delivered_lines
 from cohorta.operators.quality import first_failure, key_failures
 from cohorta.operators.ranking import latest_per_key
 from cohorta.runtime import union_all
@@ -27,9 +27,13 @@ _FAULTS = {"usage": ["missing_columns"], "profile": ["load_failed"], "commercial
 
 def match_deliveries(files: DataFrame, responses: DataFrame, max_attempts: int = endpoint.MAX_ATTEMPTS) -> DataFrame:
     """One row per delivery and key: its rows and faults in each source, its features and whether it is ``complete``."""
-    usage = usage_lines(files).selectExpr("*", "is_row AS usage_row", "missing_columns AS usage_missing_columns")
-    profile = profile_lines(files.drop("exported_at")).selectExpr(
-        "*", "is_row AS profile_row", "wrong_cell_count OR bad_value AS profile_load_failed"
+    lines = delivered_lines(files).selectExpr(
+        "* EXCEPT (exported_at)",
+        "IF(source_name = 'usage', exported_at, NULL) AS exported_at",
+        "IF(source_name = 'usage', is_row, NULL) AS usage_row",
+        "source_name = 'usage' AND missing_columns AS usage_missing_columns",
+        "IF(source_name = 'profile', is_row, NULL) AS profile_row",
+        "wrong_cell_count OR bad_value AS profile_load_failed",
     )
     payloads = endpoint.with_records(endpoint.deciding_attempts(responses, max_attempts)).selectExpr(
         "*", *(f"{holds} AS commercial_{fault}" for fault, holds in endpoint.PAYLOAD_FAULTS.items())
@@ -44,7 +48,7 @@ def match_deliveries(files: DataFrame, responses: DataFrame, max_attempts: int =
     carried = {name: f"max({name})" for name in (*faults, "exported_at", *FEATURES)}
     complete = " AND ".join(f"{name} IS NOT NULL" for name in (KEY, *FEATURES))
     return (
-        union_all([usage, profile, commercial])
+        union_all([lines, commercial])
         .groupBy("delivery_id", KEY)
         .agg(*sql.named(**rows, **carried))
         .selectExpr("*", f"{complete} AS complete")

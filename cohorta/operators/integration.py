@@ -1,6 +1,7 @@
 """Joining the usage, profile and commercial sources into one row per customer."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from cohorta.operators.cleaning import (
     null_non_finite,
 )
 from cohorta.operators.quality import Source, row_counts
-from cohorta.runtime import union_all
+from cohorta.runtime import stage, union_all
 from cohorta.schema import CATEGORY_CODES, KEY
 
 
@@ -86,6 +87,43 @@ def integrate(sources: CustomerSources) -> DataFrame:
     return decode_ordinal(drop_incomplete(joined.drop(*CATEGORY_CODES)), joined.columns)
 
 
+@dataclass(frozen=True)
+class MatchedSources:
+    """A stored table with one row per key, null too, that serves the checks, the quarantine and the join alike.
+
+    ``_copies`` lists the key's rows in each source. ``columns`` are those of the integrated table.
+    """
+
+    rows: DataFrame
+    columns: Sequence[str]
+
+    def key_counts(self) -> DataFrame:
+        """Per ``source_no`` and key, its number of ``copies`` there."""
+        return self.rows.selectExpr(KEY, "posexplode(_copies) AS (source_no, copies)").where("copies > 0")
+
+    def joined(self) -> DataFrame:
+        """The values of the keys that stand exactly once in every source, with codes for labels."""
+        return self.rows.where(f"{KEY} IS NOT NULL AND _single").drop("_copies", "_single")
+
+    def customers(self) -> DataFrame:
+        """The rows of ``integrate``."""
+        return decode_ordinal(drop_incomplete(self.joined()), self.columns)
+
+
+def match_sources(sources: CustomerSources) -> MatchedSources:
+    """Scan each source once, and bring them together in one shuffle. Each task sends on one row per key."""
+    tables = sources.encoded()
+    columns = _join_all(tables).columns
+    joined_names = (name for name in columns if name != KEY)
+    renamed = [rows.toDF(*(name if name == KEY else next(joined_names) for name in rows.columns)) for rows in tables]
+    tagged = union_all(rows.selectExpr("*", f"{number} AS _source_no") for number, rows in enumerate(renamed))
+
+    copies = [f"count_if(_source_no = {number})" for number in range(len(tables))]
+    values = {name: f"any_value({sql.column(name)}, true)" for name in columns if name not in (KEY, *CATEGORY_CODES)}
+    summary = sql.named(_copies=sql.array(copies), _single=" AND ".join(f"{rows} = 1" for rows in copies), **values)
+    return MatchedSources(stage(decimals_to_doubles(tagged.groupBy(KEY).agg(*summary)), "customers"), columns)
+
+
 def etl_report(sources: CustomerSources, integrated: DataFrame) -> DataFrame:
     """Rows (``registros``) and columns (``columnas``) of each source as it enters the join, and of the result."""
     tables = [*zip((source.name for source in sources), sources.encoded()), ("integrated", integrated)]

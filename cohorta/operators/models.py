@@ -66,10 +66,15 @@ def _assigned_as(rows: DataFrame, model: SegmentModel, name: str) -> DataFrame:
     return assign(rows, model).selectExpr("* EXCEPT (cluster, squared_distance)", f"cluster AS {name}")
 
 
+def assign_old_and_new(customers: DataFrame, old: SegmentModel, new: SegmentModel) -> DataFrame:
+    """Append each customer's ``old_cluster`` and ``new_cluster`` under two models."""
+    return _assigned_as(_assigned_as(customers, old, "old_cluster"), new, "new_cluster")
+
+
 def segment_migration(customers: DataFrame, old: SegmentModel, new: SegmentModel) -> DataFrame:
     """Customers per pair of old and new cluster, their ``share`` of the old one, and its ``best_match``."""
     return (
-        _assigned_as(_assigned_as(customers, old, "old_cluster"), new, "new_cluster")
+        assign_old_and_new(customers, old, new)
         .groupBy("old_cluster", "new_cluster")
         .agg(*sql.named(customers="count(*)"))
         .selectExpr(

@@ -16,13 +16,13 @@ _SKETCH_BITS = 14
 
 
 def hourly_segment_counts(scored: DataFrame) -> DataFrame:
-    """The number of requests per clock hour of sending and cluster. ``scored`` may be a stream."""
+    """The number of requests per clock hour of sending and cluster."""
     hours = scored.selectExpr(f"{periods.hour_start('requested_at')} AS hour_start", "cluster")
     return hours.groupBy("hour_start", "cluster").agg(*sql.named(requests="count(*)"))
 
 
 def daily_reject_counts(checked: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Per day and channel: all requests, the refused ones and those without one good feature. It may be a stream."""
+    """Per day and channel: all requests, the refused ones and those without one good feature."""
     days = checked.selectExpr(f"{periods.day('requested_at')} AS request_day", "channel", "bad_count")
     return days.groupBy("request_day", "channel").agg(
         *sql.named(

@@ -55,7 +55,11 @@ def key_verdicts(entries: DataFrame, unit: Sequence[str], faults: Sequence[str])
     source in view, and a flag for each of the ``faults``, which come before the other checks.
     """
     flagged = {fault: f"bool_or({fault})" for fault in faults}
-    per_key = entries.groupBy(*unit, KEY).agg(*sql.named(copies="count_if(is_row)", **flagged))
+    return _verdicts(entries.groupBy(*unit, KEY).agg(*sql.named(copies="count_if(is_row)", **flagged)), unit, faults)
+
+
+def _verdicts(per_key: DataFrame, unit: Sequence[str], faults: Sequence[str]) -> DataFrame:
+    flagged = {fault: f"bool_or({fault})" for fault in faults}
     return per_key.groupBy(*unit).agg(
         *sql.named(
             row_count="sum(copies)",
@@ -70,24 +74,32 @@ def _key_or_null(source: Source) -> str:
     return KEY if KEY in source.rows.columns else "bigint(NULL)"
 
 
-def source_verdicts(sources: Sequence[Source]) -> DataFrame:
-    """One row per source with its counts and the first check that it fails. An absent key column counts as null."""
-    keys = [
-        source.rows.selectExpr(f"{number}L AS source_no", f"{_key_or_null(source)} AS {KEY}", "true AS is_row")
+def count_keys(sources: Sequence[Source]) -> DataFrame:
+    """Per ``source_no`` and key, its number of ``copies`` there. An absent key column counts as null."""
+    keys = (
+        source.rows.selectExpr(f"{number} AS source_no", f"{_key_or_null(source)} AS {KEY}")
         for number, source in enumerate(sources)
-    ]
+    )
+    return union_all(keys).groupBy("source_no", KEY).agg(*sql.named(copies="count(*)"))
+
+
+def source_verdicts(sources: Sequence[Source], key_counts: DataFrame | None = None) -> DataFrame:
+    """One row per source with its counts and the first check that it fails. ``key_counts`` spares ``count_keys``."""
+    counted = count_keys(sources) if key_counts is None else key_counts
     lacking = sql.array(str(bool(source.missing_columns)) for source in sources)
-    numbers = keys[0].sparkSession.range(0, len(sources), numPartitions=1)
-    placeholders = numbers.selectExpr("id AS source_no", "false AS is_row", f"{lacking}[id] AS missing_columns")
+    numbers = counted.sparkSession.range(0, len(sources), numPartitions=1)
+    placeholders = numbers.selectExpr("int(id) AS source_no", "0L AS copies", f"{lacking}[id] AS missing_columns")
     names = sql.strings(source.name for source in sources)
-    return key_verdicts(union_all([*keys, placeholders]), ["source_no"], ["missing_columns"]).selectExpr(
+    return _verdicts(union_all([counted, placeholders]), ["source_no"], ["missing_columns"]).selectExpr(
         f"{names}[source_no] AS source_table", "* EXCEPT (source_no)"
     )
 
 
-def require_valid(sources: Sequence[Source], fatal: Collection[str] = CHECKS) -> list[Row]:
+def require_valid(
+    sources: Sequence[Source], fatal: Collection[str] = CHECKS, key_counts: DataFrame | None = None
+) -> list[Row]:
     """Return the rows of ``source_verdicts`` in source order, or raise for the first source with a fatal verdict."""
-    found = {row.source_table: row for row in source_verdicts(sources).collect()}
+    found = {row.source_table: row for row in source_verdicts(sources, key_counts).collect()}
     for source in sources:
         if found[source.name].verdict in fatal:
             raise SourceCheckError(source.name, found[source.name].verdict, ", ".join(source.missing_columns))
@@ -122,24 +134,23 @@ def repeated_keys(sources: Iterable[Source]) -> DataFrame:
     )
 
 
-def bad_key_rows(rows: DataFrame, counts: Row, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
-    """All rows with a null or repeated key, and their ``reason``. ``counts`` is the source's verdict row.
+def bad_key_rows(
+    rows: DataFrame, key_counts: DataFrame, verdict: Row, broadcast_keys: int = BROADCAST_KEYS
+) -> DataFrame:
+    """All rows with a null or repeated key, and their ``reason``, given the source's own counts and verdict.
 
     No hot key is shuffled. Up to ``broadcast_keys`` repeated keys are broadcast whole. Beyond that only those are
     broadcast that hold more than a ``1 / broadcast_keys`` share of the rows, of which there cannot be more than that
     many, and the light rest is joined by shuffle.
     """
-    keyed = rows.where(f"{KEY} IS NOT NULL")
-    repeated = keyed.groupBy(KEY).agg(F.expr("count(*) AS _copies")).where("_copies > 1")
-    if counts.repeated_keys == 0:
-        copies = keyed.where("false")
-    elif counts.repeated_keys <= broadcast_keys:
-        copies = keyed.join(F.broadcast(repeated), KEY, "left_semi")
+    bad = key_counts.where(f"copies > 1 OR {KEY} IS NULL").selectExpr(f"{KEY} AS _bad_key", "copies")
+    same_key = F.expr(f"{KEY} <=> _bad_key")
+    if not (verdict.repeated_keys or verdict.null_keys):
+        found = rows.where("false")
+    elif verdict.repeated_keys <= broadcast_keys:
+        found = rows.join(F.broadcast(bad), same_key, "left_semi")
     else:
-        hot = F.broadcast(repeated.where(f"_copies > {counts.row_count // broadcast_keys}"))
-        light = keyed.join(hot, KEY, "left_anti").join(repeated, KEY, "left_semi")
-        copies = keyed.join(hot, KEY, "left_semi").unionByName(light)
-    keyless = rows.where(f"{KEY} IS NULL" if counts.null_keys else "false")
-    return keyless.selectExpr("*", "'null_key' AS reason").unionByName(
-        copies.selectExpr("*", "'repeated_key' AS reason")
-    )
+        hot = F.broadcast(bad.where(f"copies > {verdict.row_count // broadcast_keys}"))
+        light = rows.join(hot, same_key, "left_anti").join(bad, same_key, "left_semi")
+        found = rows.join(hot, same_key, "left_semi").unionByName(light)
+    return found.selectExpr("*", f"IF({KEY} IS NULL, 'null_key', 'repeated_key') AS reason")

@@ -5,13 +5,14 @@ from pyspark.sql.types import StructType
 
 from cohorta.operators import deliveries
 from cohorta.operators.delivered_files import load_verdicts, profile_lines
-from cohorta.runtime import stage
+from cohorta.runtime import run_together, scratch_tables, stage
 from cohorta.schema import INTEGRATED, KEY, PROFILES, SOURCE_FILES
 from cohorta.sources.stored_tables import KeyedTable, LoadedTable
 
 _CURRENT_CUSTOMERS = StructType([*INTEGRATED, SOURCE_FILES["delivery_id"], SOURCE_FILES["exported_at"]])
 
 
+@scratch_tables()
 def load_profile_files(files: DataFrame, table_dir: str) -> LoadedTable:
     """Load each profile file whole or not at all. The ledger gives the ``reason`` for every refused file."""
     columns = ["file_id", "delivery_id", *PROFILES.names]
@@ -26,6 +27,7 @@ def load_profile_files(files: DataFrame, table_dir: str) -> LoadedTable:
     return table
 
 
+@scratch_tables()
 def run_delivery_integration(files: DataFrame, responses: DataFrame, table_dir: str) -> LoadedTable:
     """Integrate each delivery whole or not at all. The ledger gives its first failure and its row counts."""
     matched = stage(deliveries.match_deliveries(files, responses), "deliveries")
@@ -40,12 +42,17 @@ def valid_delivered_rows(files: DataFrame, responses: DataFrame) -> DataFrame:
     return deliveries.delivered_customers(matched, stage(deliveries.delivery_outcomes(matched), "outcomes"))
 
 
-def open_customer_table(starting_rows: DataFrame, table_dir: str) -> KeyedTable:
-    """The stored customer table, which is begun with ``starting_rows`` if it doesn't exist yet.
+def merge_deliveries(starting_rows: DataFrame, files: DataFrame, responses: DataFrame, table_dir: str) -> KeyedTable:
+    """Merge the valid deliveries into the stored customer table, which is begun with ``starting_rows`` if it is new.
 
-    Starting rows have no export time, so every delivered row that is merged in beats them.
+    Starting rows have no export time, so every delivered row beats them.
     """
-    table = KeyedTable(starting_rows.sparkSession, table_dir, _CURRENT_CUSTOMERS, [KEY], deliveries.RECENCY)
-    if not table.exists():
-        table.merge(starting_rows)
+    table = KeyedTable(files.sparkSession, table_dir, _CURRENT_CUSTOMERS, [KEY], deliveries.RECENCY)
+    with scratch_tables():
+        _, delivered = run_together(
+            files.sparkSession,
+            lambda: table.exists() or table.merge(starting_rows),
+            lambda: valid_delivered_rows(files, responses),
+        )
+        table.merge(delivered)
     return table

@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame
 
 from cohorta.model import SegmentModel
 from cohorta.operators.requests import check_requests, score, without_copies
-from cohorta.runtime import cached, write_table
+from cohorta.runtime import run_together, scratch_tables, stage, write_table
 from cohorta.schema import FEATURES, KEY, REFUSED, SCORED
 
 
 def _write_apart(
     checked: DataFrame, columns: Sequence[str], accepted_path: str, refused_path: str
 ) -> tuple[DataFrame, DataFrame]:
-    with cached(checked.selectExpr("accepted", *dict.fromkeys([*columns, *REFUSED.names]))) as rows:
-        return (
-            write_table(without_copies(rows.where("accepted").selectExpr(*columns)), accepted_path),
-            write_table(without_copies(rows.where("NOT accepted").selectExpr(*REFUSED.names)), refused_path),
+    with scratch_tables():
+        rows = stage(checked.selectExpr("accepted", *dict.fromkeys([*columns, *REFUSED.names])), "checked-requests")
+        accepted, refused = run_together(
+            rows.sparkSession,
+            lambda: write_table(without_copies(rows.where("accepted").selectExpr(*columns)), accepted_path),
+            lambda: write_table(without_copies(rows.where("NOT accepted").selectExpr(*REFUSED.names)), refused_path),
         )
+    return accepted, refused
 
 
 def run_request_validation(requests: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,25 +1,25 @@
 """Reading, checking and integrating the later deliveries: raw CSV files and endpoint responses."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cohorta.functions import periods
 from cohorta.operators import delivered_files, deliveries, responses
+from cohorta.operators.history import weekly_segments
 from cohorta.operators.models import segment_movements
 from cohorta.plans.deliveries import (
     load_profile_files,
-    open_customer_table,
+    merge_deliveries,
     run_delivery_integration,
     valid_delivered_rows,
 )
-from cohorta.runtime import new_folder, output_path, run_together, stage
+from cohorta.runtime import new_folder, output_path, stage
 from cohorta.schema import USAGE
 from cohorta.sources.tables import Tables
 from cohorta.streaming.usage_files import LatestUsage
 
 
-def _raw_deliveries(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    return tables.read("source_files"), tables.read("api_responses")
-
-
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every line of the usage files by column name; unreadable cells are null.
 
@@ -69,13 +69,13 @@ def scan_rest(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every delivery how many customers it yields, or which source and check stops it first."""
-    matched = deliveries.match_deliveries(*_raw_deliveries(Tables(spark, data_dir)))
+    matched = deliveries.match_deliveries(*Tables(spark, data_dir).deliveries())
     return deliveries.delivery_outcomes(matched).select("delivery_id", "failed_source", "outcome", "customers")
 
 
 def integrate_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Integrate every delivery on its own, refusing it whole if a source fails a check, and return the stored rows."""
-    files, log = _raw_deliveries(Tables(spark, data_dir))
+    files, log = Tables(spark, data_dir).deliveries()
     table = run_delivery_integration(files, log, output_dir or new_folder(spark, "delivered"))
     return table.read().drop("exported_at")
 
@@ -83,23 +83,26 @@ def integrate_deliveries(spark: SparkSession, data_dir: str, output_dir: str | N
 def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge all valid deliveries into the stored customer table; each customer's most recent export wins."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "customer-table")
-    table, delivered = run_together(
-        spark,
-        lambda: open_customer_table(tables.customers(), folder),
-        lambda: valid_delivered_rows(*_raw_deliveries(tables)),
-    )
-    table.merge(delivered)
-    return table.read().drop("exported_at")
+    return merge_deliveries(tables.customers(), *tables.deliveries(), folder).read().drop("exported_at")
 
 
 def refresh_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the delivered customers to the newest model's segments, and show who is new and who moved."""
     tables = Tables(spark, data_dir)
     model = tables.models().newest()
-    delivered = deliveries.latest_delivered(valid_delivered_rows(*_raw_deliveries(tables)))
+    delivered = deliveries.latest_delivered(valid_delivered_rows(*tables.deliveries()))
     return segment_movements(tables.customers(), delivered, model)
 
 
+def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild week by week each segment's size and spend, and how many customers entered and left it."""
+    tables, monday = Tables(spark, data_dir), periods.week_start("exported_at")
+    first, last = tables.read("source_files").selectExpr(f"min({monday})", f"max({monday})").first()
+    weeks = (last - first).days // 7 + 1 if first else 0
+    delivered = valid_delivered_rows(*tables.deliveries())
+    return weekly_segments(tables.customers(), delivered, tables.models().newest(), first or date.min, weeks)
+
+
 def stream_usage_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check usage files as they arrive, and keep a table of each customer's most recently exported usage."""
     job = LatestUsage(spark, output_dir or new_folder(spark, "latest-usage"))

@@ -1,6 +1,6 @@
 """The results of ``deliveries`` in DuckDB's SQL."""
 
-from cohorta.queries.features_sql import FEATURE_LIST
+from cohorta.queries.features_sql import FEATURE_LIST, NEWEST_MODEL
 from cohorta.queries.integration_sql import CUSTOMERS_SQL
 from cohorta.queries.models_sql import assigned
 from cohorta.queries.segments_sql import ASSIGNMENTS_SQL
@@ -154,6 +154,29 @@ SELECT id_cliente, delivery_id, earlier.cluster AS old_cluster, later.cluster AS
 FROM ({assigned(f"SELECT *, {FEATURE_LIST} AS features FROM ({_LATEST_DELIVERED})")}) later
 LEFT JOIN ({ASSIGNMENTS_SQL}) earlier USING (id_cliente)"""
 
+WEEKLY_SEGMENTS_SQL = f"""{_DELIVERY_STEPS},
+versions AS (SELECT *, {FEATURE_LIST} AS features FROM (FROM delivered UNION ALL BY NAME ({CUSTOMERS_SQL}))),
+weeks AS (
+    SELECT unnest(generate_series(min(monday) - INTERVAL 7 DAY, max(monday), INTERVAL 7 DAY))::DATE AS week_start
+    FROM (SELECT date_trunc('week', exported_at) AS monday FROM source_files)),
+members AS (
+    SELECT week_start, id_cliente, cluster, gasto_mensual
+    FROM weeks JOIN ({assigned("FROM versions")}) ON coalesce(exported_at < week_start + 7, true)
+    QUALIFY row_number() OVER (
+        PARTITION BY week_start, id_cliente ORDER BY exported_at DESC NULLS LAST, delivery_id DESC) = 1),
+moves AS (
+    SELECT week_start, gasto_mensual, cluster AS own,
+           lag(cluster) OVER (PARTITION BY id_cliente ORDER BY week_start) AS was
+    FROM members)
+SELECT week_start, cluster, count(*) FILTER (own = cluster) AS customers,
+       coalesce(sum(gasto_mensual) FILTER (own = cluster), 0) AS total_spend,
+       count(*) FILTER (own = cluster AND was IS NULL) AS newcomers,
+       count(*) FILTER (own = cluster AND was != cluster) AS moved_in,
+       count(*) FILTER (own != cluster AND was = cluster) AS moved_out
+FROM weeks LEFT JOIN moves USING (week_start),
+     (SELECT unnest(range(len(centroids)))::INT AS cluster FROM {NEWEST_MODEL})
+WHERE week_start > (SELECT min(week_start) FROM weeks) GROUP BY ALL"""
+
 LATEST_USAGE_SQL = f"""
 SELECT id_cliente, file_id, {", ".join(USAGE.names[1:])}
 FROM ({USAGE_LINES_SQL}) JOIN ({FILE_VERDICTS_SQL}) USING (file_id) JOIN source_files USING (file_id)

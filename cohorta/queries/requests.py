@@ -1,6 +1,7 @@
 """Scoring the request log, in batch or as a stream, and watching what callers send.
 
 A redelivered request counts once everywhere. A request is valid if its body holds all 19 features as finite numbers.
+A stream that scores by the newest model starts over when there is a newer one, so its output never mixes models.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from cohorta.runtime import new_folder
 from cohorta.schema import KEY, SCORED
 from cohorta.sources.tables import Tables
 from cohorta.streaming.kmeans import FollowingCentroids, FollowSettings
-from cohorta.streaming.requests import CustomerSegments, RejectCounts, RequestScoring, SegmentCounts
+from cohorta.streaming.requests import CustomerSegments, RejectCounts, ReloadingScorer, RequestScoring, SegmentCounts
 
 _REQUESTS = "scoring_requests"
 
@@ -76,6 +77,13 @@ def score_stream(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return job.catch_up(tables.stream(_REQUESTS))
 
 
+def stream_model_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer every arriving request with the model in service at its arrival, taking up new models as they come."""
+    tables = Tables(spark, data_dir)
+    job = ReloadingScorer(spark, output_dir or new_folder(spark, "answers"), tables.models())
+    return job.catch_up(tables.stream(_REQUESTS))
+
+
 def stream_segment_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the number of valid requests per hour and segment up to date; late requests count in their own hour."""
     tables = Tables(spark, data_dir)

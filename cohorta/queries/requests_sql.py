@@ -33,6 +33,17 @@ SELECT request_id, id_cliente, model_id, cluster FROM accepted LEFT JOIN (
     SELECT request_id, model_id, cluster FROM ({assigned("FROM accepted", "saved_models", "saved_at <= requested_at")})
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY saved_at DESC, model_id DESC) = 1) USING (request_id)"""
 
+ANSWERS_SQL = f"""
+WITH checked AS ({_CHECKED}),
+scored AS (
+    SELECT request_id, model_id, cluster
+    FROM ({assigned("FROM checked WHERE len(bad) = 0", "saved_models", "saved_at <= logged_at")})
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY saved_at DESC, model_id DESC) = 1)
+SELECT request_id, id_cliente,
+       CASE WHEN len(bad) > 0 THEN 'refused' WHEN model_id IS NULL THEN 'no_model' ELSE 'scored' END AS outcome,
+       model_id, cluster
+FROM checked LEFT JOIN scored USING (request_id)"""
+
 SEGMENT_CHANGES_SQL = f"""
 SELECT request_id, id_cliente, requested_at, lag(request_id) OVER history AS previous_request_id,
        lag(cluster) OVER history AS from_cluster, cluster AS to_cluster

@@ -6,8 +6,10 @@ from cohorta.operators import elbow, stability
 from cohorta.operators.kmeans import Clustering, KMeansSettings
 from cohorta.operators.segmentation import TrainingSettings, fit_curve, fit_segmentation, inertias_of, refit
 from cohorta.plans import training
+from cohorta.plans.deliveries import merge_deliveries
+from cohorta.plans.retraining import run_retraining
 from cohorta.runtime import new_folder, small_table
-from cohorta.schema import FEATURES, KEY
+from cohorta.schema import FEATURES, INTEGRATED, KEY
 from cohorta.sources.model_store import ModelStore
 from cohorta.sources.tables import CUSTOMER_TABLES, Tables
 
@@ -30,17 +32,35 @@ def train_then_score(
 ) -> DataFrame:
     """Train and save a model, load it to score the requests, and return the clusters of customers and requests."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "training")
-    run, scored = training.run_training_then_scoring(
+    assigned, scored = training.run_training_then_scoring(
         tables.sources_as_stored(), tables.read("scoring_requests"), folder, settings
     )
-    customers = run.read("customers").selectExpr("'customer' AS kind", f"{KEY} AS record_id", "cluster")
+    customers = assigned.selectExpr("'customer' AS kind", f"{KEY} AS record_id", "cluster")
     return customers.unionByName(scored.selectExpr("'request' AS kind", "request_id AS record_id", "cluster"))
 
 
 def model_metrics(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Train, and sum the result up in one row: silhouette, segments, customers, explained variance and curve."""
     customers = Tables(spark, data_dir).stored_features()
-    return training.training_metrics(customers, fit_segmentation(customers, settings), len(CUSTOMER_TABLES))
+    fitted = fit_segmentation(customers, settings)
+    estimate = training.estimate_silhouette(customers, fitted, settings)
+    return training.training_metrics(spark, fitted, estimate, len(CUSTOMER_TABLES))
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """Merge the deliveries, retrain, and put the new model into service only if its silhouette is the better one.
+
+    ``output_dir`` gets the merged ``customers``, the ``runs``, and the store ``models`` for scoring to load from, which
+    holds the saved models and a promoted one.
+    """
+    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "retraining")
+    saved, store = tables.models().load_all(), ModelStore(spark, f"{folder}/models")
+    store.add_missing(saved)
+    table = merge_deliveries(tables.customers(), *tables.deliveries(), f"{folder}/customers")
+    customers = table.read().select(*INTEGRATED.names)
+    return run_retraining(tables.sources(), customers, saved[-1], store, f"{folder}/runs", settings)
 
 
 def _centers(spark: SparkSession, fit: Clustering) -> DataFrame:
@@ -63,8 +83,8 @@ def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 3, search: KMeansSet
 
 def kmeans_fit_approx(spark: SparkSession, data_dir: str, k: int = 3, sample_points: int = 5_000) -> DataFrame:
     """Like ``kmeans_fit``, but fit on small weighted samples; one scan of all customers measures and picks the best."""
-    settings = TrainingSettings(ks=[k], fallback_k=k, kmeans=KMeansSettings(seeding_points=sample_points))
-    return _centers(spark, fit_curve(Tables(spark, data_dir).stored_features(), settings, converge=False)[k])
+    settings = TrainingSettings(ks=[k], fallback_k=k)
+    return _centers(spark, fit_curve(Tables(spark, data_dir).stored_features(), settings, sample_points)[k])
 
 
 def inertia_curve(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:

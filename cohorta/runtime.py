@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import Any
 
@@ -19,6 +20,8 @@ from cohorta.folders import Folder
 # A scan of fewer bytes per core than this has fewer partitions than there are cores.
 FEW_BYTES = 4 * 2**20
 
+_scratch: ContextVar[list[Folder]] = ContextVar("scratch")
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session is a local one rather than on a cluster."""
@@ -57,14 +60,36 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a new table in the shared folder, which lasts until the application ends.
+    """Compute ``rows`` once into a new table in the shared folder.
 
-    This cuts the lineage: later passes read only the columns they need, and a lost executor costs only a re-read.
+    This cuts the lineage: later passes read only the columns they need, and a lost executor costs only a re-read. The
+    table lasts until the end of the enclosing ``scratch_tables`` block, or without one until the application ends.
     """
-    folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, purpose))
+    return stage_result(rows.sparkSession, lambda: rows, purpose)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Stage what ``compute`` returns, and remove the tables that it staged on the way."""
+    folder = Folder(spark, new_folder(spark, purpose))
     folder.create_temporary()
-    rows.write.parquet(folder.path, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _scratch.get([]).append(folder)
+    with scratch_tables():
+        rows = compute()
+        rows.write.parquet(folder.path, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Remove the tables that are staged inside the block when it ends. Nothing that reads them may outlive it."""
+    folders: list[Folder] = []
+    outer = _scratch.set(folders)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 @contextmanager
@@ -108,5 +133,5 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

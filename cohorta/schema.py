@@ -1,5 +1,7 @@
 """Column names, category codes and table schemas of the customer data."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -126,6 +128,9 @@ REFUSED = _table(
     body=_TEXT,
 )
 
+# What a scorer that follows the model store says to each request.
+ANSWERS = _table(request_id=_BIGINT, id_cliente=_BIGINT, outcome=_TEXT, model_id=_BIGINT, cluster=_INT)
+
 # The results that are exchanged as CSV and so cannot carry their own types.
 INTEGRATED = _table(
     **{
@@ -135,6 +140,10 @@ INTEGRATED = _table(
     **{code_column(label): _INT for label in CATEGORY_CODES},
 )
 LABELLED = StructType([*INTEGRATED, *_table(cluster=_INT, pc1=_DOUBLE, pc2=_DOUBLE)])
-CENTROIDS = _table(model_id=_BIGINT, **dict.fromkeys(FEATURES, _DOUBLE), cluster=_INT)
 SEGMENT_PROFILE = _table(cluster=_INT, usuarios=_BIGINT, **dict.fromkeys(PROFILE_MEANS, _DOUBLE))
 ETL_REPORT = _table(fuente=_TEXT, registros=_BIGINT, columnas=_INT)
+
+
+def centroids(features: Iterable[str]) -> StructType:
+    """The columns of the centroid table of a model with these features."""
+    return _table(model_id=_BIGINT, **dict.fromkeys(features, _DOUBLE), cluster=_INT)

@@ -1,6 +1,7 @@
 """Models on storage: a Parquet table with one row per model, each saved into a folder of its own."""
 
-from collections.abc import Collection
+import logging
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,6 +14,8 @@ from cohorta.model import Scaler, SegmentModel, utc_now
 from cohorta.operators.models import models_table
 from cohorta.schema import FEATURES, STORED_MODELS
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ModelStore:
@@ -30,6 +33,12 @@ class ModelStore:
         writer = models_table(self.spark, models).coalesce(1).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy="model_id")
 
+    def add_missing(self, models: Iterable[SegmentModel]) -> None:
+        """Save those of the models that the store lacks, and leave the others untouched."""
+        present = {model.model_id for model in self.usable()}
+        if missing := [model for model in models if model.model_id not in present]:
+            self.save(*missing)
+
     def put_into_service(self, model: SegmentModel) -> SegmentModel:
         """Save a model as the newest one, in service from now on, and return it with the id that it got."""
         try:
@@ -40,10 +49,11 @@ class ModelStore:
         self.save(numbered)
         return numbered
 
-    def table(self) -> DataFrame:
+    def table(self, skip_damaged_files: bool = False) -> DataFrame:
         """All stored models as a table."""
+        reader = self.spark.read.options(ignoreCorruptFiles=skip_damaged_files, ignoreMissingFiles=skip_damaged_files)
         try:
-            return self.spark.read.schema(STORED_MODELS).parquet(self.path)
+            return reader.schema(STORED_MODELS).parquet(self.path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -70,6 +80,20 @@ class ModelStore:
             raise ModelNotFoundError(f"models {sorted(missing)} are missing from {self.path}")
         return models
 
+    def usable(self) -> list[SegmentModel]:
+        """All models that are whole, for a job that must not stop at a missing store or a half-written model."""
+        try:
+            rows = self.table(skip_damaged_files=True).where("model_id IS NOT NULL AND saved_at IS NOT NULL").collect()
+        except ModelNotFoundError:
+            return []
+        models = []
+        for row in rows:
+            try:
+                models.append(self._model(row))
+            except ModelNotFoundError as error:
+                _log.warning("%s, and is passed over", error)
+        return models
+
     def _load(self, rows: DataFrame) -> list[SegmentModel]:
         models = sorted(map(self._model, rows.collect()), key=lambda model: model.model_id)
         if not models:

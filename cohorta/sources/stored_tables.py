@@ -1,34 +1,39 @@
-"""Parquet tables that are updated piece by piece. An update writes only what is new, and may be repeated safely.
+"""Parquet tables that are updated piece by piece. An update appears whole or not at all, and may be repeated safely."""
 
-Reading resolves the updates. Once ``compact_after`` of them have piled up, the whole table is rewritten as a snapshot.
-Folders numbered below the newest snapshot are no longer read, and may be expired.
-"""
-
-from collections.abc import Callable, Sequence
+import json
+from collections import deque
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohorta.errors import ResultNotFoundError
+from cohorta.folders import Folder
+from cohorta.functions import sql
 from cohorta.operators.ranking import latest_per_key
-from cohorta.runtime import small_table, write_table
+from cohorta.runtime import cached, small_table, write_table
 from cohorta.sources.versions import Version, Versions
 
+_MANIFEST = "_MANIFEST"
 
-def _since_snapshot(versions: Versions) -> list[Version]:
-    """The newest snapshot and all complete versions after it."""
-    current = []
-    for version in versions.complete():
-        current.append(version)
-        if version.kind == "snapshot":
-            break
-    return current
+
+class _Manifest(NamedTuple):
+    """A table's number of buckets, and for the folder of each bucket in use the version that holds it."""
+
+    buckets: int
+    holders: Mapping[str, str]
 
 
 class KeyedTable:
     """A table with one row per ``key``: of all rows ever merged in, the one with the greatest ``recency``.
 
-    The order of merges doesn't matter, nor does merging the same rows twice.
+    The order of merges doesn't matter, nor does merging the same rows twice. Rows lie in ``buckets`` by a hash of their
+    key, one per core unless the first merge is told otherwise. A merge rewrites the buckets that it touches into a new
+    version, whose manifest says where every bucket now is. Reading is therefore a plain scan.
+
+    A bucket that this object wrote is removed ``grace_merges`` merges after the one that replaced it, which gives
+    readers time to finish. What an earlier run wrote is never removed; ``replaced`` lists it for a retention job.
     """
 
     def __init__(
@@ -38,11 +43,14 @@ class KeyedTable:
         schema: StructType | str,
         key: Sequence[str],
         recency: Sequence[str],
-        compact_after: int = 32,
+        buckets: int | None = None,
+        grace_merges: int = 8,
     ) -> None:
-        self._spark, self._versions = spark, Versions(spark, path)
+        self._spark, self._path, self._versions = spark, path, Versions(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._key, self._recency, self._compact_after = key, recency, compact_after
+        self._key, self._recency, self._buckets = key, recency, buckets or spark.sparkContext.defaultParallelism
+        self._written: dict[str, set[str]] = {}
+        self._readable: deque[_Manifest] = deque(maxlen=grace_merges + 1)
 
     def exists(self) -> bool:
         """Whether anything has been merged in."""
@@ -50,25 +58,78 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame) -> None:
         """Insert new keys, and update known ones where ``rows`` are more recent. Columns that they lack are null."""
-        with self._versions.write("changes") as changes:
-            latest_per_key(rows.to(self._schema), self._key, self._recency).write.parquet(changes.path)
-        if len(_since_snapshot(self._versions)) > self._compact_after:
-            with self._versions.write("snapshot") as snapshot:
-                self.read().write.parquet(snapshot.path)
+        before = self._manifest()
+        bucket = f"int(pmod(xxhash64({', '.join(map(sql.column, self._key))}), {before.buckets})) AS bucket"
+        changes = latest_per_key(rows.to(self._schema), self._key, self._recency).selectExpr("*", bucket)
+        if not before.holders:
+            self._write(changes, before)
+            return
+        with cached(changes):
+            touched = [f"bucket={number}" for (number,) in changes.select("bucket").distinct().collect()]
+            self._write(changes.unionByName(self._scan(before, touched).selectExpr("*", bucket)), before)
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
-        paths = [version.path for version in _since_snapshot(self._versions)]
+        manifest = self._manifest()
+        return self._scan(manifest, manifest.holders)
+
+    def replaced(self) -> list[str]:
+        """The folders of the complete versions that the table no longer needs."""
+        older, needed = list(self._versions.complete())[1:], set(self._manifest().holders.values())
+        return [version.path for version in older if version.name not in needed]
+
+    def _manifest(self) -> _Manifest:
+        latest = self._versions.latest()
+        if latest is None:
+            return _Manifest(self._buckets, {})
+        return _Manifest(**json.loads(Folder(self._spark, latest.path).read(_MANIFEST)))
+
+    def _scan(self, manifest: _Manifest, buckets: Iterable[str]) -> DataFrame:
+        paths = [f"{self._path}/{manifest.holders[name]}/{name}" for name in buckets if name in manifest.holders]
         if not paths:
             return small_table(self._spark, [], self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return rows if len(paths) == 1 else latest_per_key(rows, self._key, self._recency)
+        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def _write(self, rows: DataFrame, before: _Manifest) -> None:
+        merged = latest_per_key(rows.repartitionById(before.buckets, "bucket"), ["bucket", *self._key], self._recency)
+        with self._versions.write("merge") as version:
+            merged.write.parquet(version.path, partitionBy="bucket")
+            folder = Folder(self._spark, version.path)
+            written = {name for name in folder.names() if name.startswith("bucket=")}
+            after = before._replace(holders={**before.holders, **dict.fromkeys(written, version.name)})
+            folder.write(_MANIFEST, json.dumps(after._asdict()))
+        self._readable.append(after)
+        self._expire()
+        self._written[version.name] = written
+
+    def _expire(self) -> None:
+        for version, buckets in list(self._written.items()):
+            kept = {name for name in buckets if any(recent.holders.get(name) == version for recent in self._readable)}
+            if kept:
+                self._written[version] = kept
+                for name in buckets - kept:
+                    Folder(self._spark, f"{self._path}/{version}/{name}").remove()
+            else:
+                del self._written[version]
+                Folder(self._spark, f"{self._path}/{version}").remove()
+
+
+def _since_snapshot(versions: Versions) -> list[Version]:
+    """The newest snapshot and all complete versions after it."""
+    current = []
+    for version in versions.complete():
+        current.append(version)
+        if version.kind == "snapshot":
+            break
+    return current
 
 
 class LoadedTable:
     """A table that is loaded in units, such as files or deliveries, with a ledger that has one row per ``unit``.
 
-    Loading a unit again replaces its ledger row and all of its rows. Other units stay as they are.
+    Loading a unit again replaces its ledger row and all of its rows. Other units stay as they are. A load writes only
+    what is new. Once ``compact_after`` loads have piled up, the table is rewritten as a snapshot, and the folders
+    numbered below it are no longer read.
     """
 
     def __init__(self, spark: SparkSession, path: str, unit: str, compact_after: int = 32) -> None:

@@ -52,6 +52,10 @@ class Tables:
         readings = (partial(self.spark.read.parquet, self.path(name)) for name in CUSTOMER_TABLES)
         return CustomerSources.of(*run_together(self.spark, *readings))
 
+    def deliveries(self) -> tuple[DataFrame, DataFrame]:
+        """The later deliveries as they came: their files and their endpoint responses."""
+        return self.read("source_files"), self.read("api_responses")
+
     def customers(self) -> DataFrame:
         """The integrated customers, computed from the sources whenever they are used."""
         return integrate(self.sources())

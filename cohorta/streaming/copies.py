@@ -1,29 +1,44 @@
-"""Dropping the redelivered copies from a stream of requests."""
+"""Dropping the redelivered copies from a stream of requests, without streaming state."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from cohorta.folders import Folder
+from cohorta.functions import periods
+from cohorta.operators.requests import without_copies
+from cohorta.runtime import cached, run_together
 
-def _thin_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
+_DAY = f"{periods.day('requested_at')} AS day"
 
 
-def first_arrivals(requests: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """Let each request pass once. The state holds the ids that have passed, and nothing else.
+class SeenRequests:
+    """The ids of the requests that earlier batches brought, stored by the day on which they were sent.
 
-    By default it keeps them for good, so a copy is recognised however late it comes. Where redelivery ends after a
-    known time, ``forget_after`` (such as '30 days') bounds the state. That time runs from when the job saw a request,
-    not from when it was sent, so a late request is never discarded.
-
-    Stateful de-duplication has no map-side step. Thinning each Arrow batch first keeps a flood of copies of one
-    request from landing on one task.
+    A copy is exact, so it was sent on the same day as its original. A batch therefore reads only the ids of its own
+    days, and still recognises a copy however late it comes. Days that get no more requests are never read again.
     """
-    thinned = requests.mapInArrow(_thin_copies, requests.schema)
-    if forget_after is None:
-        return thinned.dropDuplicates(["request_id"])
-    seen = thinned.selectExpr("*", "current_timestamp() AS _seen_at").withWatermark("_seen_at", forget_after)
-    return seen.dropDuplicatesWithinWatermark(["request_id"]).drop("_seen_at")
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+
+    def admit(self, batch: DataFrame, batch_no: int, store: Callable[[DataFrame], None]) -> None:
+        """Give ``store`` one row for each request that no earlier batch held. A repeated batch gives the same rows."""
+        with cached(without_copies(batch)) as distinct:
+            fresh = self._unseen(distinct, batch_no)
+            run_together(batch.sparkSession, lambda: store(fresh), lambda: self._remember(fresh, batch_no))
+
+    def _unseen(self, requests: DataFrame, batch_no: int) -> DataFrame:
+        stored = set(Folder(self._spark, self._path).names())
+        days = requests.selectExpr(_DAY).distinct().selectExpr("'day=' || string(day)").collect() if stored else []
+        paths = [f"{self._path}/{name}" for (name,) in days if name in stored]
+        if not paths:
+            return requests
+        reader = requests.sparkSession.read.schema("request_id BIGINT, day STRING, batch_no BIGINT")
+        earlier = reader.option("basePath", self._path).parquet(*paths).where(f"batch_no < {batch_no}")
+        return requests.join(earlier, "request_id", "left_anti")
+
+    def _remember(self, requests: DataFrame, batch_no: int) -> None:
+        """A repeated batch adds its ids twice, which does no harm. Rebalancing splits a busy day among tasks."""
+        ids = requests.selectExpr("request_id", _DAY, f"{batch_no}L AS batch_no").hint("rebalance", "day")
+        ids.write.parquet(self._path, mode="append", partitionBy=["day", "batch_no"])

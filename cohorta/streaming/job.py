@@ -1,43 +1,26 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cohorta.folders import Folder
-from cohorta.runtime import runs_on_one_machine, small_table, write_table
+from cohorta.functions import sql
+from cohorta.model import SegmentModel
+from cohorta.runtime import small_table, union_all, write_table
+from cohorta.sources.stored_tables import KeyedTable
+from cohorta.streaming.copies import SeenRequests
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
 
+def model_folder(folder: str, model: SegmentModel) -> str:
+    """Where a job that depends on one model keeps its progress and output.
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Keep state on the executors' disks rather than their heaps, and upload only what a batch changed."""
-    settings = {
-        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    }
-    if runs_on_one_machine(spark):
-        # Every shuffle partition opens a store of its own, and Spark's default of 200 is meant for a cluster.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the user has not set, inside the block. A query keeps the ones it starts with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    The cluster numbers of different models are unrelated. Under a new model a job therefore takes the log afresh.
+    """
+    return f"{folder}/model-{model.model_id}"
 
 
 class StreamJob(ABC):
@@ -47,8 +30,6 @@ class StreamJob(ABC):
     have the same effect whether it runs once or twice; then nothing is lost or doubled.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
 
@@ -66,10 +47,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take a batch every ``interval``, such as '1 minute'. Without one, stop after all that has arrived."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+        writer = self.prepare(stream).writeStream.foreachBatch(self.store)
         timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
-            return timed.start(checkpointLocation=f"{self.folder}/progress")
+        return timed.start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last stop, and return the result."""
@@ -77,6 +57,18 @@ class StreamJob(ABC):
         return self.result()
 
 
+class RequestJob(StreamJob):
+    """A job for which each request counts once. Its prepared rows have ``request_id`` and ``requested_at``."""
+
+    @abstractmethod
+    def store_fresh(self, requests: DataFrame, batch_no: int) -> None:
+        """Write those requests of a micro-batch that have not come before."""
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        seen = SeenRequests(self.spark, f"{self.folder}/seen")
+        seen.admit(batch, batch_no, lambda requests: self.store_fresh(requests, batch_no))
+
+
 class BatchLog:
     """An output that grows by one folder per micro-batch. A repeated batch replaces its own folder."""
 
@@ -92,3 +84,22 @@ class BatchLog:
         if not Folder(self._spark, self._path).names():
             return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(self._path).drop("batch_no")
+
+
+class RunningTotals:
+    """Sums per ``key`` over all micro-batches. Each row knows its last batch, so a repeated batch adds nothing."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, key: Sequence[str]) -> None:
+        self._table = KeyedTable(spark, path, f"{columns}, batch_no BIGINT", key, ["batch_no"])
+        self._key = key
+
+    def add(self, amounts: DataFrame, batch_no: int) -> None:
+        """Add the rows of one micro-batch, which have the key and the amounts."""
+        sums = sql.named(**{name: f"sum({sql.column(name)})" for name in amounts.columns if name not in self._key})
+        is_news = sql.named(_is_news=f"bool_or(batch_no IS NULL) AND coalesce(max(batch_no), -1) < {batch_no}")
+        totals = union_all([self._table.read(), amounts]).groupBy(*self._key).agg(*sums, *is_news)
+        self._table.merge(totals.where("_is_news").selectExpr("*", f"{batch_no}L AS batch_no"))
+
+    def read(self) -> DataFrame:
+        """The sums as of the last complete batch."""
+        return self._table.read().drop("batch_no")

@@ -1,131 +1,120 @@
 """Letting a saved model's centroids follow the request stream between trainings."""
 
-import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cohorta.functions import sql, vectors
 from cohorta.model import SegmentModel
-from cohorta.operators.assignment import assign
+from cohorta.operators.assignment import assign_under_each
 from cohorta.operators.requests import accepted_requests
-from cohorta.runtime import cached, small_table
-from cohorta.sources.versions import Versions
-from cohorta.streaming.copies import first_arrivals
-from cohorta.streaming.job import StreamJob
+from cohorta.runtime import small_table
+from cohorta.streaming.job import RequestJob, RunningTotals, model_folder
 
-_STATE = """
-    model_id BIGINT, batch_no BIGINT, as_of TIMESTAMP_NTZ,
-    centroids ARRAY<ARRAY<DOUBLE>>, weights ARRAY<DOUBLE>, requests ARRAY<BIGINT>"""
+# Steps of time are counted from this Monday.
+_ORIGIN = datetime(1970, 1, 5)
 
 
 @dataclass(frozen=True)
 class FollowSettings:
     """How readily the centroids move.
 
-    A request's weight halves with every ``half_life`` of its age. Each saved centroid starts with the weight of
-    ``prior_weight`` fresh requests. A scaled value counts as at most ``max_pull`` standard deviations, so a caller
-    that sends wrong units cannot drag a centroid far from the customers. For ``forget_after`` see ``first_arrivals``.
+    A request's weight halves with every ``half_life`` of its age. Each saved centroid counts as ``prior_weight``
+    requests sent when the model was saved. The centroids that requests are assigned to move once per ``step``.
     """
 
     half_life: timedelta = timedelta(days=14)
     prior_weight: float = 100.0
-    max_pull: float = 6.0
-    forget_after: str | None = None
+    step: timedelta = timedelta(days=7)
 
 
-@dataclass(frozen=True, eq=False)
-class _State:
-    """The centroids after a batch, with each one's weight at the time ``as_of`` and its number of requests."""
+class FollowingCentroids(RequestJob):
+    """Mini-batch k-means that forgets: every centroid is the weighted mean of its saved place and its requests.
 
-    as_of: datetime | None
-    centroids: np.ndarray
-    weights: np.ndarray
-    requests: np.ndarray
-
-
-class FollowingCentroids(StreamJob):
-    """Mini-batch k-means that forgets: each batch moves every centroid to the weighted mean of its past and present.
-
-    Age is measured from when a request was sent, so a late request weighs as little as it would by now had it been
-    on time. The model's scaler and cluster numbers stay fixed.
+    The mini-batches are fixed steps of the time of sending, not the stream's batches. The requests of a step go to the
+    centroids that all steps but the one just before it give, which leaves late requests a whole step to arrive. As long
+    as they do, neither arrival order nor batch boundaries change the result. A later one still counts, with the weight
+    of its age. Only sums per step and cluster are stored. The model's scaler and cluster numbers stay fixed.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, model: SegmentModel, settings: FollowSettings = FollowSettings()
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, model_folder(folder, model))
         self._saved, self._settings = model, settings
-        self._states = Versions(spark, f"{folder}/centroids")
+        pulls = ", ".join(f"pull_{at} DOUBLE" for at in range(len(model.scaler.features)))
+        self._columns = f"step BIGINT, cluster INT, requests BIGINT, weight DOUBLE, {pulls}"
+        self._totals = RunningTotals(spark, f"{self.folder}/sums", self._columns, ["step", "cluster"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         features = self._saved.scaler.features
         # A caller's clock that runs ahead must not age everything else.
-        columns = ("request_id", "least(requested_at, logged_at) AS sent_at", *map(sql.column, features))
-        return first_arrivals(accepted_requests(stream, features).selectExpr(*columns), self._settings.forget_after)
-
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            state = self._advance(self._state(before=batch_no), batch)
-        row = (self._saved.model_id, batch_no, state.as_of, state.centroids.tolist(), state.weights, state.requests)
-        with self._states.write("state") as version:
-            small_table(self.spark, [row], _STATE).write.parquet(version.path)
+        sent = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '{_ORIGIN}', least(requested_at, logged_at))"
+        time = f"{sent} / {sql.double(self._settings.step / timedelta(microseconds=1))}"
+        columns = ("request_id", "requested_at", f"{time} AS time", f"floor({time}) AS step")
+        return accepted_requests(stream, features).selectExpr(*columns, *map(sql.column, features))
+
+    def store_fresh(self, requests: DataFrame, batch_no: int) -> None:
+        stored, added = self._totals.read().collect(), []
+        for (step,) in sorted(requests.select("step").distinct().collect()):
+            centroids, _ = self._centroids(self._by_step([*stored, *added]), step - 2)
+            added += self._sums(requests.where(f"step = {step}"), centroids).collect()
+        self._totals.add(small_table(self.spark, added, self._columns), batch_no)
 
     def model(self) -> SegmentModel:
         """The saved model with the centroids as they stand."""
-        return replace(self._saved, centroids=self._state().centroids)
+        sums = self._by_step(self._totals.read().collect())
+        return replace(self._saved, centroids=self._centroids(sums, max(sums, default=-np.inf))[0])
 
     def result(self) -> DataFrame:
-        """Per cluster and feature: the ``center`` in original units, and its ``shift`` in standard deviations."""
-        state, scaler = self._state(), self._saved.scaler
-        centers, shifts = state.centroids * scaler.scales + scaler.means, state.centroids - self._saved.centroids
+        """Per cluster and feature: the ``center`` in original units, and its ``shift`` in standard deviations.
+
+        ``weight`` is the cluster's at the end of the last step that has requests.
+        """
+        sums, scaler = self._by_step(self._totals.read().collect()), self._saved.scaler
+        centroids, weights = self._centroids(sums, max(sums, default=-np.inf))
+        centers, shifts = centroids * scaler.scales + scaler.means, centroids - self._saved.centroids
         return small_table(
             self.spark,
             (
-                (cluster, *coordinate, requests, weight)
-                for cluster, (requests, weight) in enumerate(zip(state.requests, state.weights))
+                (cluster, *coordinate, sum(int(own[cluster, 0]) for own in sums.values()), weight)
+                for cluster, weight in enumerate(weights)
                 for coordinate in zip(scaler.features, centers[cluster], shifts[cluster])
             ),
             "cluster INT, feature STRING, center DOUBLE, shift DOUBLE, requests BIGINT, weight DOUBLE",
         )
 
-    def _state(self, before: float = math.inf) -> _State:
-        """The newest stored state of a batch before the given one, so that a repeated batch starts where it did."""
-        for version in self._states.complete():
-            (row,) = self.spark.read.schema(_STATE).parquet(version.path).collect()
-            if row.model_id != self._saved.model_id:
-                raise ValueError(f"{self.folder} follows model {row.model_id}; a new model needs a new folder")
-            if row.batch_no < before:
-                return _State(row.as_of, np.array(row.centroids), np.array(row.weights), np.array(row.requests))
-        k = len(self._saved.centroids)
-        return _State(None, self._saved.centroids, np.full(k, self._settings.prior_weight), np.zeros(k, np.int64))
-
-    def _advance(self, state: _State, batch: DataFrame) -> _State:
-        newest = batch.selectExpr("max(sent_at)").first()[0]
-        if newest is None:
-            return state
-        now = max(newest, state.as_of or newest)
-        centroids, requests = state.centroids.copy(), state.requests.copy()
-        weights = state.weights * 0.5 ** ((now - (state.as_of or now)) / self._settings.half_life)
-        for cluster, count, weight, pull in self._pulls(batch, state.centroids, now).collect():
-            if weight > 0:
-                centroids[cluster] = (weights[cluster] * centroids[cluster] + pull) / (weights[cluster] + weight)
-            weights[cluster] += weight
-            requests[cluster] += count
-        return _State(now, centroids, weights, requests)
-
-    def _pulls(self, batch: DataFrame, centroids: np.ndarray, now: datetime) -> DataFrame:
-        """Per cluster: the batch's ``requests``, their total ``weight`` by now, and their weighted sum ``pull``."""
-        half_life = sql.double(self._settings.half_life / timedelta(milliseconds=1))
-        weight = f"pow(0.5D, timestampdiff(MILLISECOND, sent_at, TIMESTAMP_NTZ '{now}') / {half_life})"
-        limit = sql.double(self._settings.max_pull)
-        point = (f"greatest(least({value}, {limit}), -{limit})" for value in vectors.scaled(self._saved.scaler))
-        pull = sql.array(f"sum(weight * {value})" for value in point)
+    def _by_step(self, rows: Iterable[Row]) -> dict[int, np.ndarray]:
+        """For each step, a matrix with a row per cluster: its requests, their weight and their weighted sum."""
+        k, features = self._saved.centroids.shape
+        sums = defaultdict(lambda: np.zeros((k, features + 2)))
+        for step, cluster, *amounts in sorted(rows):
+            sums[step][cluster] += amounts
+        return sums
+
+    def _centroids(self, sums: Mapping[int, np.ndarray], last: float) -> tuple[np.ndarray, np.ndarray]:
+        """The centroids and their weights at the end of the step ``last``."""
+        saved, fading = self._saved.centroids, self._fading()
+        prior_age = max(last + 1 - (self._saved.saved_at - _ORIGIN) / self._settings.step, 0)
+        total = self._settings.prior_weight * fading**prior_age * np.column_stack([np.ones(len(saved)), saved])
+        total += sum(fading ** (last - step) * own[:, 1:] for step, own in sums.items() if step <= last)
+        weights = total[:, :1]
+        return np.divide(total[:, 1:], weights, out=saved.copy(), where=weights > 1e-200), weights.ravel()
+
+    def _fading(self) -> float:
+        """The share of its weight that a request keeps over one step."""
+        return 0.5 ** (self._settings.step / self._settings.half_life)
+
+    def _sums(self, requests: DataFrame, centroids: np.ndarray) -> DataFrame:
+        """Per step and nearest centroid: the requests, their weight at the step's end and their weighted sum."""
+        pulls = {f"pull_{at}": f"sum(weight * {value})" for at, value in enumerate(vectors.scaled(self._saved.scaler))}
         return (
-            assign(batch, replace(self._saved, centroids=centroids))
-            .selectExpr("*", f"{weight} AS weight")
-            .groupBy("cluster")
-            .agg(*sql.named(requests="count(*)", weight="sum(weight)", pull=pull))
+            assign_under_each(requests, [replace(self._saved, centroids=centroids)])
+            .selectExpr("*", f"pow({sql.double(self._fading())}, step + 1 - time) AS weight")
+            .groupBy("step", "cluster")
+            .agg(*sql.named(requests="count(*)", weight="sum(weight)", **pulls))
         )

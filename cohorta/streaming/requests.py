@@ -1,39 +1,38 @@
-"""Jobs on the stream of scoring requests. Arrival order, batch boundaries and restarts don't change their results.
-
-``forget_after`` bounds a job's state, as described at ``first_arrivals``.
-"""
+"""Jobs on the stream of scoring requests. Arrival order, batch boundaries and restarts don't change their results."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohorta.functions import sql
 from cohorta.model import SegmentModel
 from cohorta.operators.assignment import assign
 from cohorta.operators.monitoring import daily_reject_counts, hourly_segment_counts
-from cohorta.operators.requests import accepted_requests, check_requests, score
-from cohorta.runtime import cached
-from cohorta.schema import KEY, REFUSED, SCORED
+from cohorta.operators.requests import accepted_requests, check_requests, score, score_with_model_in_force
+from cohorta.runtime import run_together
+from cohorta.schema import ANSWERS, FEATURES, KEY, REFUSED, SCORED
+from cohorta.sources.model_store import ModelStore
 from cohorta.sources.stored_tables import KeyedTable
-from cohorta.streaming.copies import first_arrivals
-from cohorta.streaming.job import BatchLog, StreamJob
+from cohorta.streaming.job import BatchLog, RequestJob, RunningTotals, StreamJob, model_folder
 
 
-class RequestScoring(StreamJob):
+class RequestScoring(RequestJob):
     """Append each valid request to ``scored`` with its cluster, and each other one to ``refused``, exactly once."""
 
-    def __init__(self, spark: SparkSession, folder: str, model: SegmentModel, forget_after: str | None = None) -> None:
-        super().__init__(spark, folder)
-        self._model, self._forget_after = model, forget_after
-        self._scored = BatchLog(spark, f"{folder}/scored", SCORED)
-        self._refused = BatchLog(spark, f"{folder}/refused", REFUSED)
+    def __init__(self, spark: SparkSession, folder: str, model: SegmentModel) -> None:
+        super().__init__(spark, model_folder(folder, model))
+        self._model = model
+        self._scored = BatchLog(spark, f"{self.folder}/scored", SCORED)
+        self._refused = BatchLog(spark, f"{self.folder}/refused", REFUSED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         scored = score(check_requests(stream, self._model.scaler.features), self._model)
-        needed = scored.select("accepted", *dict.fromkeys([*SCORED.names, *REFUSED.names]))
-        return first_arrivals(needed, self._forget_after)
+        return scored.select("accepted", *dict.fromkeys([*SCORED.names, *REFUSED.names]))
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            self._scored.append(batch.where("accepted").select(*SCORED.names), batch_no)
-            self._refused.append(batch.where("NOT accepted").select(*REFUSED.names), batch_no)
+    def store_fresh(self, requests: DataFrame, batch_no: int) -> None:
+        run_together(
+            requests.sparkSession,
+            lambda: self._scored.append(requests.where("accepted").select(*SCORED.names), batch_no),
+            lambda: self._refused.append(requests.where("NOT accepted").select(*REFUSED.names), batch_no),
+        )
 
     def result(self) -> DataFrame:
         return self._scored.read()
@@ -43,68 +42,92 @@ class RequestScoring(StreamJob):
         return self._refused.read()
 
 
-class _MergingJob(StreamJob):
-    """A job whose batches are merged into a keyed table."""
+class ReloadingScorer(RequestJob):
+    """Answer every request with the model that was in service when it arrived, and append the answer to ``answers``.
 
-    table: KeyedTable
+    The store is read anew for each batch, so a model takes effect as soon as it is published. Neither a bad request
+    nor a missing or damaged model stops the job: the ``outcome`` is 'refused', 'no_model' or 'scored'.
+    """
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.merge(batch)
+    def __init__(self, spark: SparkSession, folder: str, models: ModelStore) -> None:
+        super().__init__(spark, folder)
+        self._models, self._answers = models, BatchLog(spark, f"{folder}/answers", ANSWERS)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        arrived = "IF(accepted, logged_at, NULL) AS accepted_at"
+        return check_requests(stream).selectExpr("request_id", KEY, "requested_at", "accepted", arrived, *FEATURES)
 
+    def store_fresh(self, requests: DataFrame, batch_no: int) -> None:
+        models = [model for model in self._models.usable() if set(model.scaler.features) <= set(FEATURES)]
+        outcome = "CASE WHEN NOT accepted THEN 'refused' WHEN model_id IS NULL THEN 'no_model' ELSE 'scored' END"
+        scored = score_with_model_in_force(requests, models, at="accepted_at")
+        self._answers.append(scored.selectExpr(*sql.replacing(ANSWERS.names, {"outcome": outcome})), batch_no)
 
-class SegmentCounts(_MergingJob):
-    """Keep the number of valid requests per hour and cluster. Counts only grow, so the greatest is the newest."""
+    def result(self) -> DataFrame:
+        return self._answers.read()
 
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, model: SegmentModel, forget_after: str | None = None) -> None:
-        super().__init__(spark, folder)
-        self._model, self._forget_after = model, forget_after
+class SegmentCounts(RequestJob):
+    """Keep the number of valid requests per hour and cluster."""
+
+    def __init__(self, spark: SparkSession, folder: str, model: SegmentModel) -> None:
+        super().__init__(spark, model_folder(folder, model))
+        self._model = model
         columns = "hour_start TIMESTAMP_NTZ, cluster INT, requests BIGINT"
-        self.table = KeyedTable(spark, f"{folder}/counts", columns, ["hour_start", "cluster"], ["requests"])
+        self._counts = RunningTotals(spark, f"{self.folder}/counts", columns, ["hour_start", "cluster"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         scored = score(accepted_requests(stream, self._model.scaler.features), self._model)
-        needed = scored.select("request_id", "requested_at", "cluster")
-        return hourly_segment_counts(first_arrivals(needed, self._forget_after))
+        return scored.select("request_id", "requested_at", "cluster")
 
+    def store_fresh(self, requests: DataFrame, batch_no: int) -> None:
+        self._counts.add(hourly_segment_counts(requests), batch_no)
 
-class RejectCounts(_MergingJob):
-    """Keep the number of all, refused and unreadable requests per day and channel."""
+    def result(self) -> DataFrame:
+        return self._counts.read()
 
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None) -> None:
+class RejectCounts(RequestJob):
+    """Keep the number of all, refused and unreadable requests per day and channel."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._forget_after = forget_after
         columns = "request_day DATE, channel STRING, requests BIGINT, refused BIGINT, unreadable BIGINT"
-        self.table = KeyedTable(spark, f"{folder}/counts", columns, ["request_day", "channel"], ["requests"])
+        self._counts = RunningTotals(spark, f"{folder}/counts", columns, ["request_day", "channel"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        checked = check_requests(stream).select("request_id", "requested_at", "channel", "bad_count")
-        return daily_reject_counts(first_arrivals(checked, self._forget_after))
+        return check_requests(stream).select("request_id", "requested_at", "channel", "bad_count")
+
+    def store_fresh(self, requests: DataFrame, batch_no: int) -> None:
+        self._counts.add(daily_reject_counts(requests), batch_no)
 
+    def result(self) -> DataFrame:
+        return self._counts.read()
 
-class CustomerSegments(_MergingJob):
+
+class CustomerSegments(StreamJob):
     """Keep each customer's current cluster: that of their latest valid request, or else the one they started with.
 
-    A copy of a request merges to the same row as the original, so this job needs no streaming state.
+    A copy of a request merges to the same row as the original, so this job need not remember requests.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: SegmentModel) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, model_folder(folder, model))
         self._model = model
         columns = f"{KEY} BIGINT, cluster INT, request_id BIGINT, requested_at TIMESTAMP_NTZ"
-        self.table = KeyedTable(spark, f"{folder}/segments", columns, [KEY], ["requested_at", "request_id"])
+        self._table = KeyedTable(spark, f"{self.folder}/segments", columns, [KEY], ["requested_at", "request_id"])
 
     def begin_with(self, customers: DataFrame) -> None:
         """Store the clusters of the integrated customers as the starting table, unless there is a table already."""
-        if not self.table.exists():
-            self.table.merge(assign(customers, self._model))
+        if not self._table.exists():
+            self._table.merge(assign(customers, self._model))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         known = accepted_requests(stream.where(f"{KEY} IS NOT NULL"), self._model.scaler.features)
         return score(known, self._model).select(KEY, "cluster", "request_id", "requested_at")
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        self._table.merge(batch)
+
+    def result(self) -> DataFrame:
+        return self._table.read()

@@ -23,14 +23,27 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _tables(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_data_dir():
+    if not os.path.isdir(_tables("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder 'odd' of tables with nulls and repeats")
+    return _tables("odd")
 
 
 @pytest.fixture

@@ -1,13 +1,15 @@
 """Delivered files and responses. All of them, and their corruptions, are made up for the tests."""
 
 import json
+import random
+from datetime import date
 
 import pytest
 
 from cohorta.errors import SourceCheckError
 from cohorta.operators import delivered_files, responses
 from cohorta.plans.deliveries import load_profile_files, run_delivery_integration
-from cohorta.queries.deliveries import scan_rest, upsert_customers, validate_files
+from cohorta.queries.deliveries import delivery_outcomes, scan_rest, segment_history, upsert_customers, validate_files
 from cohorta.schema import COMMERCIAL, KEY, PROFILES, USAGE
 from tests.support import rows
 from tests.support.rows import commercial, csv_of, envelope, profile, response, source_file, usage
@@ -100,6 +102,8 @@ def test_only_a_valid_envelope_gives_records(spark):
     unusable = [None, "", "<html>", good[:-1], good + "x", good + good, f"[{good}]", good.replace('"', "'")]
     unusable += [good.replace("usuarios", "Usuarios"), good.replace("80.0", "NaN"), envelope(commercial(1))]
     unusable += [envelope(None), envelope([]), envelope(json.dumps([commercial(1)]))]
+    unusable += [good + '],"x":[1', good[:-1] + ',"usuarios_api":5}', '{"usuarios_api":"\\u005b{}]"}']
+    unusable += [good.replace("80.0", number) for number in ("080.50", "1.e2", "1.50.0", "{1.50:1}", "1.50 2.50")]
     found = responses.flatten_records(responses_of(spark, [f" {good}\n", *unusable]))
     assert [row.response_id for row in found.collect()] == [0]
 
@@ -120,6 +124,24 @@ def test_an_odd_field_spoils_no_other(spark):
     ]
 
 
+def test_keys_and_labels_never_pass_through_a_double(spark):
+    keys = {"9007199254740993.0": 2**53 + 1, "7.00000000000000000001": None, "9223372036854775807.0": 2**63 - 1}
+    labels = ["1.50", "1e2", "1e999", "-0", "0.0001", "12345678.5", "9" * 1200, '{"a":[1.50,"[2.50]"]}']
+    records = [f'{{"id_cliente": {key} ,"plan_streaming":{label}}}' for key in keys for label in labels]
+    log = responses_of(spark, ['{"usuarios_api":5,"usuarios_api":[' + ",".join(records) + "]}"])
+    for read in (responses.flatten_records, responses.fetched_records):
+        found = read(log).orderBy("record_no").select(KEY, "plan_streaming").collect()
+        assert [tuple(row) for row in found] == [(key, label) for key in keys.values() for label in labels]
+
+
+def test_every_number_as_a_label_keeps_its_spelling(spark):
+    draw = random.Random(0)
+    numbers = [f"{draw.uniform(-1, 1) * 10 ** draw.randrange(9):.{draw.randrange(10)}f}" for _ in range(20_000)]
+    text = '{"usuarios_api":[' + ",".join(f'{{"plan_streaming":{number}}}' for number in numbers) + "]}"
+    found = responses.flatten_records(responses_of(spark, [text])).orderBy("record_no").select("plan_streaming")
+    assert [label for (label,) in found.collect()] == numbers
+
+
 def test_a_field_is_missing_only_if_no_record_has_it(spark):
     scattered = [{name: None} for name in COMMERCIAL.names]
     bodies = [envelope(scattered), envelope([*scattered[1:], 5, {"inner": {KEY: 1}}]), envelope([]), "<html>"]
@@ -209,3 +231,33 @@ def test_the_latest_export_wins_whenever_it_is_merged(spark, tmp_path):
 
     merged = upsert_customers(spark, folder, table).select(KEY, "delivery_id", "gasto_mensual")
     assert rows_of(merged) == [(1, None, 1.0), (2, 5, 50.0), (3, 7, 70.0), (4, 6, 60.0)]
+
+
+def test_neighbouring_large_keys_stay_two_customers(spark, tmp_path):
+    keys = [2**53, 2**53 + 1]
+    with_fractions = envelope([commercial(key) for key in keys]).replace(', "plan', '.0, "plan')
+    folder = rows.write_tables(tmp_path, **raw_tables(delivery(1, keys, commercial=with_fractions)))
+    assert rows_of(delivery_outcomes(spark, folder)) == [(1, None, "ok", 2)]
+
+
+def test_the_history_has_every_week_and_ignores_a_move_undone_within_one(spark, tmp_path):
+    week = 168
+    deliveries = raw_tables(
+        delivery(1, keys=[1, 3], exported=0, spend=1e15),
+        delivery(2, keys=[2], exported=1, spend=90),
+        delivery(3, keys=[2], exported=week - 0.01, spend=-0.1),
+        delivery(4, keys=[1, 3], exported=2 * week, spend=2),
+        delivery(5, exported=3 * week, profile=False),
+    )
+    model = rows.model_row(rows.spend_model(0, 100))
+    folder = rows.write_tables(tmp_path, **rows.sources([1, 2]), **deliveries, saved_models=[model])
+    assert rows_of(segment_history(spark, folder)) == [
+        (date(2025, 3, 3), 0, 1, -0.1, 0, 0, 1),
+        (date(2025, 3, 3), 1, 2, 2e15, 1, 1, 0),
+        (date(2025, 3, 10), 0, 1, -0.1, 0, 0, 0),
+        (date(2025, 3, 10), 1, 2, 2e15, 0, 0, 0),
+        (date(2025, 3, 17), 0, 3, 3.9, 0, 2, 0),
+        (date(2025, 3, 17), 1, 0, 0.0, 0, 0, 2),
+        (date(2025, 3, 24), 0, 3, 3.9, 0, 0, 0),
+        (date(2025, 3, 24), 1, 0, 0.0, 0, 0, 0),
+    ]

@@ -65,7 +65,7 @@ def test_every_bad_key_row_is_found_with_and_without_broadcasting_all_keys(spark
     keys = [0] * 100 + [None] * 5 + [*range(1, 21)] * 2 + [*range(21, 100)]
     source = sources_of(spark, customer_usage=map(usage, keys)).usage
     (counts,) = quality.require_valid([source], fatal=())
-    found = quality.bad_key_rows(source.rows, counts, broadcast_keys)
+    found = quality.bad_key_rows(source.rows, quality.count_keys([source]), counts, broadcast_keys)
     assert rows_of(found.groupBy("reason").count()) == [("null_key", 5), ("repeated_key", 140)]
 
 

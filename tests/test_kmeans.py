@@ -1,14 +1,15 @@
-"""k-means, compared with a plain NumPy version. Small seeding samples make the scans over all points do the work."""
+"""k-means, compared with a plain NumPy version."""
 
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml import Pipeline
+from pyspark.sql import GroupedData
 
 from cohorta.errors import NotEnoughDataError
-from cohorta.functions.kernels import Descent
+from cohorta.functions.kernels import Descent, nearest
 from cohorta.model import Scaler, SegmentModel
-from cohorta.operators import blocks
+from cohorta.operators import blocks, seeding
 from cohorta.operators.estimator import Segmenter
 from cohorta.operators.kmeans import KMeansSettings, refine
 from cohorta.operators.segmentation import (
@@ -27,9 +28,9 @@ from tests.support import plain
 from tests.support.rows import model_row, planted, points_frame, sources, spend_model, write_tables
 
 
-def fit(spark, points, k, partitions=3, converge=True, **search):
+def fit(spark, points, k, partitions=3, sample_points=None, **search):
     table, features = points_frame(spark, points, partitions)
-    return fit_curve(table, TrainingSettings(features, [k], k, KMeansSettings(**search)), converge)[k]
+    return fit_curve(table, TrainingSettings(features, [k], k, KMeansSettings(**search)), sample_points)[k]
 
 
 def unscaled(features):
@@ -56,9 +57,9 @@ def test_six_points_with_a_known_inertia(spark):
     assert (found.sizes.tolist(), found.inertia) == ([3, 3], pytest.approx(1.707246))
 
 
-def test_scans_converge_from_small_samples_whatever_the_partitioning(spark, monkeypatch):
+def test_scans_converge_whatever_the_partitioning(spark, monkeypatch):
     points = np.random.default_rng(0).gamma(2, size=(4000, 3))
-    found = fit(spark, points, 5, partitions=1, seeding_points=100)
+    found = fit(spark, points, 5, partitions=1)
 
     scaled = plain.standardized(points)
     labels = assert_measured_exactly(scaled, found.centroids, found.sizes, found.inertias)
@@ -67,18 +68,40 @@ def test_scans_converge_from_small_samples_whatever_the_partitioning(spark, monk
     plain.assert_good_grouping(scaled, labels, 5, slack=0.01)
 
     monkeypatch.setattr(blocks, "DIRECT_PARTITIONS", 2)
-    assert_allclose(fit(spark, points, 5, partitions=7, seeding_points=100).centroids, found.centroids, atol=1e-9)
+    assert_allclose(fit(spark, points, 5, partitions=7).centroids, found.centroids, atol=1e-9)
 
 
-def test_samples_find_a_few_extreme_customers(spark):
+def test_starts_are_drawn_in_proportion_to_the_squared_distance(spark, monkeypatch):
+    monkeypatch.setattr(seeding, "CANDIDATES", 1)
+    table, features = points_frame(spark, [(0.0,)] * 998 + [(1.0,), (-3.0,)])
+    with scaled_blocks(table, {0: unscaled(features)}) as packed:
+        starts = seeding.draw_starts(packed, [0], starts=1000, length=2, seed=1)[0][:, :, 0]
+    after_zero = starts[starts[:, 0] == 0, 1]
+    assert len(after_zero) > 990 and set(after_zero) == {1, -3}
+    assert np.mean(after_zero == -3) == pytest.approx(0.9, abs=0.03)
+
+
+def test_no_task_of_an_exact_fit_gathers_a_population(spark, monkeypatch):
+    monkeypatch.setattr(GroupedData, "applyInArrow", None)
+    assert sorted(fit(spark, planted([30, 20, 10])[0], 3).sizes) == [10, 20, 30]
+
+
+def test_a_point_midway_between_two_centroids_goes_to_the_lower_cluster():
+    for middle in np.arange(330, 630) / 10:
+        for sides in ([[middle - 0.5], [middle + 0.5]], [[middle + 0.5], [middle - 0.5]]):
+            assert nearest(np.array([[middle]]), np.array(sides))[0].tolist() == [0]
+
+
+@pytest.mark.parametrize("sample_points", [None, 50])
+def test_a_few_extreme_customers_are_found(spark, sample_points):
     points = np.random.default_rng(0).normal(size=(20_000, 3))
     points[:2] += 5000
-    assert sorted(fit(spark, points, 2, converge=False, seeding_points=50).sizes) == [2, 19_998]
+    assert sorted(fit(spark, points, 2, sample_points=sample_points).sizes) == [2, 19_998]
 
 
 def test_no_cluster_is_empty_among_masses_of_copies(spark):
     points = [(0, 0)] * 5000 + [(9, 9)] * 5000 + [(9, 9.1)]
-    assert sorted(fit(spark, points, 3, seeding_points=50).sizes) == [1, 5000, 5000]
+    assert sorted(fit(spark, points, 3).sizes) == [1, 5000, 5000]
 
 
 def test_fewer_different_points_than_clusters_leave_the_last_ones_empty(spark):
@@ -139,14 +162,14 @@ def test_segmentation_as_a_spark_ml_stage(spark):
 
 def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
     points = np.random.default_rng(0).gamma(2, size=(1000, 3))
-    undisturbed, total = fit(spark, points, 3, starts=2, seeding_points=100), blocks.PointBlocks.total
+    undisturbed, total = fit(spark, points, 3, starts=2), blocks.PointBlocks.total
 
     def lose_blocks_then_total(packed, *arguments):
         spark.catalog.clearCache()
         return total(packed, *arguments)
 
     monkeypatch.setattr(blocks.PointBlocks, "total", lose_blocks_then_total)
-    assert_allclose(fit(spark, points, 3, starts=2, seeding_points=100).centroids, undisturbed.centroids, atol=1e-12)
+    assert_allclose(fit(spark, points, 3, starts=2).centroids, undisturbed.centroids, atol=1e-12)
 
 
 def test_a_refit_without_customers_leaves_the_centroids(spark, tmp_path):

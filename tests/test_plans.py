@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cohorta.operators.requests import accepted_requests, score
 from cohorta.queries import deliveries, integration, models, requests, segments, training
@@ -15,9 +16,9 @@ LARGEST_COMPILED_METHOD = 8000
 
 @pytest.fixture(autouse=True)
 def as_on_large_tables(spark_settings, monkeypatch):
-    """Every table counts as 100 TB, and Spark broadcasts nothing of its own accord."""
+    """Every table counts as 100 TB, files are read in small splits, and Spark broadcasts nothing of its own accord."""
     monkeypatch.setattr("cohorta.runtime.scanned_bytes", lambda rows: 100 * 2**40)
-    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "16k"})
 
 
 @pytest.mark.parametrize(
@@ -53,6 +54,24 @@ def test_sources_are_reduced_by_key_before_the_shuffle_and_never_broadcast(spark
     assert not re.search("Broadcast|SortAggregate|Window", plan)
 
 
+def test_integration_shuffles_the_sources_once_and_reads_its_result_back_in_splits(spark, data_dir, monkeypatch):
+    plans, write_parquet = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write_parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    customers = integration.integrate_sources(spark, data_dir)
+    assert "".join(plans).count("Exchange hashpartitioning") == 1 and "SortAggregate" not in "".join(plans)
+    assert customers.rdd.getNumPartitions() > len(customers.inputFiles())
+
+
+def test_deliveries_scan_their_files_once(spark, data_dir):
+    plan = plan_of(deliveries.delivery_outcomes(spark, data_dir), "formatted")
+    assert len(re.findall("ReadSchema: .*csv_text", plan)) == 1
+
+
 def test_key_checks_read_only_the_key(spark, data_dir):
     plan = plan_of(integration.validate_source(spark, data_dir))
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<id_cliente:bigint>"] * 3

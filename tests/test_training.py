@@ -1,6 +1,7 @@
 """The training jobs and the runs that they store."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -11,10 +12,13 @@ from cohorta.errors import NotEnoughDataError, ResultNotFoundError
 from cohorta.operators.kmeans import KMeansSettings
 from cohorta.operators.segmentation import TrainingSettings
 from cohorta.plans import training as training_jobs
-from cohorta.queries import integration_sql, models_sql, segments_sql, training
-from cohorta.queries.exchange import read_results
+from cohorta.plans.results import export_run
+from cohorta.queries import deliveries_sql, integration_sql, models_sql, segments_sql, training
+from cohorta.queries.exchange import export_training_run, read_results
 from cohorta.schema import FEATURES, INTEGRATED, KEY
+from cohorta.sources.model_store import ModelStore
 from cohorta.sources.runs import RESULTS, Run
+from cohorta.sources.tables import Tables
 from tests.support import plain, rows
 from tests.support.tables import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
@@ -45,6 +49,69 @@ def test_a_training_run_stores_results_that_agree_with_one_another(spark, data_d
     assert metrics.n_clusters == (plain.elbow(metrics.valores_k, metrics.inercias) or 4)
     assert_allclose([metrics.varianza_pc1, metrics.varianza_pc2, metrics.varianza_total_pca], [*shares, shares.sum()])
     assert_same_rows(training.model_metrics(spark, data_dir).collect(), [metrics[1:]])
+    assert tuple(run.read("silhouette").first()) == ("exact", len(points), 0, 0.01)
+
+
+def test_a_run_on_chosen_features_reads_back_and_says_that_its_silhouette_is_sampled(spark, tmp_path):
+    usage = [rows.usage(key, gasto_mensual=key % 2 * 100.0, sesiones_semana=key % 7 * 1.0) for key in range(5000)]
+    folder = rows.write_tables(tmp_path, **rows.sources(range(5000)) | {"customer_usage": usage})
+    settings = replace(HASTY, features=["gasto_mensual", "sesiones_semana", "edad"], silhouette_error=0.05)
+    training.train_segmentation(spark, folder, f"{tmp_path}/runs", settings)
+    run = Run.latest(spark, f"{tmp_path}/runs")
+    assert run.read_all()["centroids"].columns == ["model_id", *settings.features, "cluster"]
+    method, anchors, standard_error, allowed_error = run.read("silhouette").first()
+    assert (method, allowed_error) == ("sampled", 0.05) and anchors < 5000 and 0 < standard_error < 0.01
+
+
+def test_the_export_of_a_training_run_describes_that_one_run(spark, small_data_dir, tmp_path):
+    with pytest.raises(ResultNotFoundError, match="no complete run"):
+        export_run(spark, f"{tmp_path}/training", str(tmp_path))
+    found = export_training_run(spark, small_data_dir, str(tmp_path)).collect()
+    stored = Run.latest(spark, f"{tmp_path}/training").read_all()
+    sections = zip(["usuarios", "centroides", "perfil_segmentos", "reporte_etl"], [KEY, "cluster", "cluster", "fuente"])
+    expected = {
+        (section, str(row[item])): row.asDict()
+        for (section, item), table in zip(sections, stored.values())
+        for row in table.collect()
+    }
+    expected["metricas", "run"] = stored["metrics"].drop("model_id").first().asDict()
+    assert {row[:2]: json.loads(row.record) for row in found} == expected
+    assert all(row.cluster == expected[row[:2]].get("cluster") for row in found)
+    assert export_run(spark, f"{tmp_path}/training", str(tmp_path)).count() == len(found)
+
+
+def test_retraining_compares_both_groupings_on_the_new_scale(spark, small_data_dir, tmp_path):
+    table = training.retrain_and_promote(spark, small_data_dir, str(tmp_path)).toPandas().sort_values(KEY)
+    current = run_sql(deliveries_sql.CURRENT_CUSTOMERS_SQL, small_data_dir).to_pandas().sort_values(KEY)
+    points, saved = current[list(FEATURES)].to_numpy(float), Tables(spark, small_data_dir).models().newest()
+    old = plain.squared_distances((points - saved.scaler.means) / saved.scaler.scales, saved.centroids).argmin(axis=1)
+    scaled, new = plain.standardized(points), table.new_cluster.to_numpy()
+    assert (table[KEY].tolist(), table.old_cluster.tolist()) == (current[KEY].tolist(), old.tolist())
+    plain.assert_good_grouping(scaled, new, new.max() + 1, slack=0.05)
+
+    scores = [plain.silhouette_scores(scaled, labels).mean() for labels in (old, new)]
+    decision = (*(pytest.approx(score, abs=1e-5) for score in scores), scores[1] > scores[0])
+    (returned,) = table.iloc[:, 3:].drop_duplicates().itertuples(index=False)
+    assert returned == (*decision, saved.model_id + decision[2])
+    run = Run.latest(spark, f"{tmp_path}/runs")
+    assert (run.read("decision").first()[:3], tuple(run.read_all())) == (decision, RESULTS)
+
+
+@pytest.mark.parametrize(("spends", "promoted"), [((0, 100), False), ((0, 3), True), ((0, 9000), True)])
+def test_only_a_finished_better_model_goes_into_service(spark, tmp_path, monkeypatch, spends, promoted):
+    usage = [rows.usage(key, gasto_mensual=key % 2 * 100 + key / 5) for key in range(20)]
+    tables = rows.sources(range(20)) | {"customer_usage": usage, "source_files": [], "api_responses": []}
+    folder = rows.write_tables(tmp_path, **tables, saved_models=[rows.model_row(rows.spend_model(*spends, model_id=4))])
+    store = ModelStore(spark, f"{tmp_path}/out/models")
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("cohorta.plans.retraining.record_silhouette", lambda *_: 1 / 0)
+        training.retrain_and_promote(spark, folder, f"{tmp_path}/out", HASTY)
+    assert store.newest().model_id == 4
+
+    found = training.retrain_and_promote(spark, folder, f"{tmp_path}/out", HASTY).first()
+    assert (found.promoted, found.model_id, store.newest().model_id) == (promoted, 4 + promoted, 4 + promoted)
+    assert (found.old_silhouette is None, store.load(4).centroids.max()) == (spends[1] == 9000, spends[1])
 
 
 def test_a_run_that_stops_midway_is_never_read(spark, small_data_dir, tmp_path, monkeypatch):
