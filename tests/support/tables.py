@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohorta.sources.tables import SCHEMAS
@@ -63,3 +64,15 @@ def plan_of(frame, mode="simple"):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode)
     return printed.getvalue()
+
+
+def plans_written(monkeypatch):
+    """A list that receives the plan of every table that is written as Parquet until the test ends."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans

@@ -3,12 +3,11 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from cohorta.operators.requests import accepted_requests, score
 from cohorta.queries import deliveries, integration, models, requests, segments, training
 from cohorta.sources.tables import Tables
-from tests.support.tables import plan_of
+from tests.support.tables import plan_of, plans_written
 
 # The JVM doesn't compile larger methods, but interprets them.
 LARGEST_COMPILED_METHOD = 8000
@@ -55,13 +54,7 @@ def test_sources_are_reduced_by_key_before_the_shuffle_and_never_broadcast(spark
 
 
 def test_integration_shuffles_the_sources_once_and_reads_its_result_back_in_splits(spark, data_dir, monkeypatch):
-    plans, write_parquet = [], DataFrameWriter.parquet
-
-    def record_and_write(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
-        write_parquet(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    plans = plans_written(monkeypatch)
     customers = integration.integrate_sources(spark, data_dir)
     assert "".join(plans).count("Exchange hashpartitioning") == 1 and "SortAggregate" not in "".join(plans)
     assert customers.rdd.getNumPartitions() > len(customers.inputFiles())
