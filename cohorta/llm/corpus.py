@@ -1,9 +1,11 @@
 """What every operator assumes about a table of documents, and how intermediate tables are kept."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohorta.runtime import spread, stage
+from cohorta.runtime import spread, stage_result
 
 # Words are separated by ASCII white space, exactly as ``bytes.split`` separates them.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -38,10 +40,14 @@ def settle(rows: DataFrame, purpose: str) -> DataFrame:
 
     Those files are as large as the corpus, and would otherwise stay until the next garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    return settle_result(rows.sparkSession, lambda: rows, purpose)
+
+
+def settle_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Settle what ``compute`` returns, and remove the intermediate tables that it wrote on the way."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return stage(rows, purpose)
+        return stage_result(spark, compute, purpose)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -5,10 +5,13 @@ return those documents' own columns, unchanged. As everywhere in ``cohorta.llm``
 without an id is left out, rows that repeat an id are one document, and an empty table stays empty.
 """
 
+from collections.abc import Callable
+from functools import partial, wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohorta.llm.corpus import one_row_per_id, settle
+from cohorta.llm.corpus import one_row_per_id, settle_result
 from cohorta.llm.decontamination import contamination
 from cohorta.llm.exact_dedup import exact_duplicates
 from cohorta.llm.joins import without_ids
@@ -17,31 +20,47 @@ from cohorta.llm.queries import TOXIC_FROM, read_table, source_weight, training_
 from cohorta.llm.simhash import near_duplicates
 from cohorta.llm.toxicity import fit_toxicity, score_toxicity
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _dropping(rejected: Stage) -> Stage:
+    """Turn a function that finds unwanted documents into the stage that returns all the others."""
+
+    @wraps(rejected)
+    def stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        ids = settle_result(spark, lambda: rejected(spark, docs, sf_dir).select("doc_id"), "rejected")
+        return without_ids(one_row_per_id(docs), ids)
 
+    return stage
+
+
+@_dropping
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learnt from the folder's labels finds toxic."""
     scores = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
-    return _drop(docs, scores.where(F.col("score") >= TOXIC_FROM))
+    return scores.where(F.col("score") >= TOXIC_FROM)
 
 
+@_dropping
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, white space aside, keep that with the smallest id."""
-    return _drop(docs, exact_duplicates(docs).where("NOT kept"))
+    """Of documents with the same text, white space aside, keep that with the smallest id. Null equals empty."""
+    return exact_duplicates(docs).where("NOT kept")
 
 
+@_dropping
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that SimHash links, directly or through others, keep that with the smallest id."""
-    return _drop(docs, near_duplicates(docs, shingle_words=3, max_distance=2).where("doc_id != component_id"))
+    """Of documents that SimHash connects, as it does all those without words, keep that with the smallest id."""
+    return near_duplicates(docs, shingle_words=3, max_distance=2).where("doc_id != component_id")
 
 
+@_dropping
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
-    report = contamination(docs, read_table(spark, sf_dir, "benchmark"), window_words=10, slop=0)
-    return _drop(docs, report.where("contaminated"))
+    return contamination(docs, read_table(spark, sf_dir, "benchmark"), window_words=10, slop=0).where("contaminated")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, numbered in ``copy``, so that the sources follow their weights."""
+    """Take each document with words up to three times, numbered in ``copy``, so that sources follow their weights."""
     return mixed_documents(docs, mix_sources(docs, source_weight(), total_share=1.0, max_copies=3))
 
 
@@ -57,10 +76,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, apply_stage in STAGES:
-        docs = settle(apply_stage(spark, docs, sf_dir), name)
+    for name, stage in STAGES:
+        docs = settle_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
-
-
-def _drop(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return without_ids(one_row_per_id(docs), settle(rejected.select("doc_id"), "rejected"))

@@ -8,9 +8,9 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from cohorta.llm import corpus, queries, queries_sql
+from cohorta.llm import queries, queries_sql
 from tests.llm.corpora import by_id
-from tests.support.tables import assert_same_rows, plan_of
+from tests.support.tables import assert_same_rows, plan_of, plans_written
 
 STATEMENTS = {
     queries.exact_copies: queries_sql.EXACT_COPIES_SQL,
@@ -71,8 +71,7 @@ def test_digests_are_those_of_the_kept_bytes_and_of_the_strong_spans(spark, data
 
 @pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.source_mix], ids=lambda query: query.__name__)
 def test_no_step_of_a_native_query_runs_python_or_pairs_all_rows(spark, small_data_dir, monkeypatch, query):
-    plans, stage = [], corpus.stage
-    monkeypatch.setattr(corpus, "stage", lambda rows, purpose: plans.append(plan_of(rows)) or stage(rows, purpose))
+    plans = plans_written(monkeypatch)
     plans.append(plan_of(query(spark, small_data_dir)))
     assert len(plans) > 3
     assert re.findall("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", "".join(plans)) == []
