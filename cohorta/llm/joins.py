@@ -4,6 +4,7 @@ Each helper runs a small job on its lookup table to choose a plan, so that table
 never changes the rows.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 16 * 2**20
 ROWS_PER_SALT = 1_000
 MAX_SALTS = 2**14
-MAX_SALTED_KEYS = 100_000
+MAX_SALTED_KEYS = 10_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -37,25 +38,25 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys))
-    tag = F.xxhash64(*keys).alias("key_tag")
-    crowded = (
-        lookup.where(F.col("n_rows") > ROWS_PER_SALT)
-        .select(tag, "n_rows")
-        .orderBy(F.desc("n_rows"), "key_tag")
-        .limit(MAX_SALTED_KEYS)
-        .groupBy("key_tag")
-        .agg(F.least(F.ceil(F.max("n_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("salts"))
-    )
-
-    def salted(table: DataFrame, salt: str) -> DataFrame:
-        tagged = table.select("*", tag).join(F.broadcast(crowded), "key_tag", "left")
-        return tagged.select(*table.columns, F.expr(salt).alias("salt"))
-
-    shares = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(salts, 1))")
-    copies = salted(lookup, "explode(sequence(0L, coalesce(salts, 1) - 1))")
+    salts = _salts(lookup, f"xxhash64({', '.join(keys)})")
+    shares = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS salt")
     return shares.join(copies, [*keys, "salt"]).drop("salt")
 
 
+def _salts(lookup: DataFrame, key_hash: str) -> str:
+    """The number of shares of a row's key: a power of two for the most crowded keys, and else 1.
+
+    The hashes of those keys stand in the expression. Any other key holds under ``1 / MAX_SALTED_KEYS`` of the rows.
+    """
+    crowded = lookup.where(f"n_rows > {ROWS_PER_SALT}").selectExpr(key_hash, "n_rows")
+    hashes = defaultdict(list)
+    for hashed, n_rows in crowded.orderBy(F.desc("n_rows")).limit(MAX_SALTED_KEYS).collect():
+        hashes[min(2 ** (n_rows // ROWS_PER_SALT).bit_length(), MAX_SALTS)].append(f"{hashed}L")
+    cases = " ".join(f"WHEN {key_hash} IN ({', '.join(listed)}) THEN {salts}" for salts, listed in hashes.items())
+    return f"CASE {cases} ELSE 1 END" if cases else "1"
+
+
 def attach(documents: DataFrame, details: DataFrame) -> DataFrame:
     """Left join with a table of at most one row, of any size, per document.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from cohorta.llm.batches import Batches, map_rows, portions, utf8
-from cohorta.llm.corpus import WORD, settle, texts
+from cohorta.llm.corpus import WORD, settle, settle_result, texts
 from cohorta.llm.joins import attach, broadcast_if_small, join_lookup, only_ids
 from cohorta.llm.winnowing import winnow
 
@@ -45,8 +45,12 @@ def remove_repeats(documents: DataFrame, min_words: int = 50, seed_words: int =
     or blank text has no words. The package's rules for missing and repeated ids apply.
     """
     corpus = texts(documents)
-    repeats = _repeats(corpus, min_words, seed_words)
-    spans = settle(repeats.groupBy("doc_id").agg(F.collect_list(F.array("start", "stop")).alias("spans")), "repeats")
+
+    def spans_per_document() -> DataFrame:
+        repeats = _repeats(corpus, min_words, seed_words)
+        return repeats.groupBy("doc_id").agg(F.collect_list(F.array("start", "stop")).alias("spans"))
+
+    spans = settle_result(corpus.sparkSession, spans_per_document, "repeats")
     rows = attach(corpus, spans).selectExpr("doc_id", "binary(text) AS text", "spans")
     return map_rows(rows, _cut_words, "doc_id long, n_words long, n_removed long, text string", sized_by="text")
 
@@ -54,10 +58,9 @@ def remove_repeats(documents: DataFrame, min_words: int = 50, seed_words: int =
 def _repeats(corpus: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     if min(min_words, seed_words) < 1:
         raise ValueError("min_words and seed_words must be at least 1")
-    find_anchors = partial(_anchors, seed_words=min(seed_words, min_words), min_words=min_words)
-    anchors = corpus.mapInArrow(find_anchors, "doc_id long, anchor long, start int, before short, after short")
-    seeds = _with_first_occurrence(settle(anchors, "anchors"))
-    extended = settle(_extend(corpus, seeds, min_words), "extensions")
+    spark, seed_words = corpus.sparkSession, min(seed_words, min_words)
+    diagonals = settle_result(spark, partial(_diagonals, corpus, seed_words, min_words), "diagonals")
+    extended = settle_result(spark, partial(_extend, corpus, diagonals, min_words), "extensions")
 
     unsettled = extended.where("anchor IS NOT NULL").select("doc_id", "anchor", "start", "stop")
     reseeded = _with_first_occurrence(unsettled).drop("anchor")
@@ -97,10 +100,12 @@ def _with_first_occurrence(occurrences: DataFrame) -> DataFrame:
     return paired.where("doc_id > source_id OR start != source_start")
 
 
-def _extend(corpus: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
-    """The matches around the seeds, with a null ``anchor``, and the windows outside them, with their digest."""
-    seed_windows = "array(start, start - before, start - after)"
-    diagonals = seeds.groupBy(
+def _diagonals(corpus: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+    """The ``seeds`` that join two blocks at the same ``shift``, and the words that their windows cover."""
+    find_anchors = partial(_anchors, seed_words=seed_words, min_words=min_words)
+    anchors = corpus.mapInArrow(find_anchors, "doc_id long, anchor long, start int, before short, after short")
+    seeds = _with_first_occurrence(settle(anchors, "anchors"))
+    return seeds.groupBy(
         "doc_id",
         "source_id",
         F.expr(f"start div {BLOCK_WORDS}").alias("block"),
@@ -109,19 +114,22 @@ def _extend(corpus: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
     ).agg(
         F.expr("min(start - before)").alias("start"),
         F.expr(f"max(start - after) + {min_words}").alias("stop"),
-        F.expr(f"collect_list({seed_windows})").alias("seeds"),
+        F.expr("collect_list(array(start, start - before, start - after))").alias("seeds"),
     )
-    diagonals = settle(diagonals, "diagonals")
+
+
+def _extend(corpus: DataFrame, diagonals: DataFrame, min_words: int) -> DataFrame:
+    """The matches around the seeds, with a null ``anchor``, and the windows outside them, with their digest."""
     blocks = _blocks(corpus, diagonals, margin=min_words)
 
-    def with_excerpt(rows: DataFrame, name: str, doc_id: str, block: str, start: str) -> DataFrame:
+    def with_excerpt(rows: DataFrame, name: str, doc_id: str, block: str, stop: str) -> DataFrame:
         lookup = blocks.withColumnsRenamed({"doc_id": doc_id, "block": block})
-        words = f"slice(split(words, ' '), int({start} - {block} * {BLOCK_WORDS} + {min_words + 1}), stop - start)"
+        up_to_stop = f"substring_index(words, ' ', int({stop} - {block} * {BLOCK_WORDS} + {min_words}))"
         joined = join_lookup(rows, lookup, [doc_id, block])
-        return joined.selectExpr(*rows.columns, f"binary(array_join({words}, ' ')) AS {name}")
+        return joined.selectExpr(*rows.columns, f"binary(substring_index({up_to_stop}, ' ', start - stop)) AS {name}")
 
-    own = with_excerpt(diagonals, "excerpt", "doc_id", "block", "start")
-    both = with_excerpt(own, "source_excerpt", "source_id", "source_block", "start + shift")
+    own = with_excerpt(diagonals, "excerpt", "doc_id", "block", "stop")
+    both = with_excerpt(own, "source_excerpt", "source_id", "source_block", "stop + shift")
     return map_rows(
         both.select("doc_id", "source_id", "start", "shift", "seeds", "excerpt", "source_excerpt"),
         partial(_extend_seeds, min_words=min_words),
@@ -131,13 +139,14 @@ def _extend(corpus: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
 
 
 def _blocks(corpus: DataFrame, diagonals: DataFrame, margin: int) -> DataFrame:
-    """The blocks that hold a seed, with ``margin`` more words on each side. Empty words stand before a text's start."""
+    """The blocks that hold a seed, with ``margin`` more words on each side. Beyond a text's ends these are empty."""
     sides = "inline(array(struct(doc_id, block), named_struct('doc_id', source_id, 'block', source_block)))"
     needed = diagonals.selectExpr(sides).groupBy("doc_id", "block").agg(F.count("*").alias("n_rows"))
     needed = settle(needed, "needed-blocks")
-    padded = F.concat(F.array_repeat(F.lit(""), margin), F.regexp_extract_all("text", F.lit(WORD), 0))
+    padding = F.array_repeat(F.lit(""), margin)
+    padded = F.concat(padding, F.regexp_extract_all("text", F.lit(WORD), 0), padding)
     block_words = f"array_join(slice(padded, int(block * {BLOCK_WORDS} + 1), {BLOCK_WORDS + 2 * margin}), ' ')"
-    numbers = f"sequence(0L, (size(padded) - {margin}) div {BLOCK_WORDS})"
+    numbers = f"sequence(0L, (size(padded) - {2 * margin}) div {BLOCK_WORDS})"
     blocks = (
         only_ids(corpus, needed)
         .select("doc_id", padded.alias("padded"))
