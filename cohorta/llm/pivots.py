@@ -38,9 +38,15 @@ PIVOTS = np.array(
 
 
 def pivot_table(fingerprints: DataFrame) -> DataFrame:
-    """Add ``distances``, the Hamming distance from ``fingerprint`` to each pivot."""
+    """Add ``distances``, the Hamming distance from ``fingerprint`` to each pivot, and each zone's ``profiles``."""
     distances = ", ".join(f"tinyint(bit_count(fingerprint ^ {pivot}L))" for pivot in PIVOTS.view(np.int64))
-    return fingerprints.selectExpr("*", f"array({distances}) AS distances")
+    # The differences within a family lie between -3 and 3, so they are the digits of a number in base 7.
+    profiles = ", ".join(
+        " + ".join(f"{7**member} * (distances[{first + member}] - distances[{first}])" for member in range(1, 4))
+        for first in range(0, len(PIVOTS), len(_FAMILY))
+    )
+    measured = fingerprints.selectExpr("*", f"array({distances}) AS distances")
+    return measured.selectExpr("*", f"array({profiles}) AS profiles")
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, cell_rows: int = CELL_ROWS) -> DataFrame:
@@ -52,7 +58,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, cell_rows: int = CEL
     if not 0 <= max_distance < ZONES:
         raise ValueError(f"max_distance must be from 0 to {ZONES - 1}")
     table = settle(pivot_table(fingerprints), "pivot-table")
-    cells = _cells(table, max_distance, cell_rows).drop("open")
+    cells = _cells(table, max_distance, cell_rows).drop("open", "profiles")
     ordered = cells.repartition("cell").sortWithinPartitions("cell", F.col("distances")[0])
     return ordered.mapInArrow(partial(_link_cells, max_distance=max_distance), "node long, parent long")
 
@@ -74,18 +80,12 @@ def _cells(table: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
 
 def _split(rows: DataFrame, max_distance: int) -> DataFrame:
     """Copy each row into one cell for every choice of parts of its ``open`` zones that stay open."""
-    parts, members = max_distance + 2, len(_FAMILY)
+    parts = max_distance + 2
     choices = ", ".join(str(sum(1 << part for part in chosen)) for chosen in combinations(range(parts), max_distance))
-    profiles = ", ".join(
-        f"if(array_contains(open, {zone}), 0, distances[{members * zone + member}] - distances[{members * zone}])"
-        for zone in range(ZONES)
-        for member in range(1, members)
-    )
-    return (
-        rows.selectExpr("*", f"explode(array({choices})) AS choice")
-        .withColumn("open", F.expr(f"filter(open, (zone, at) -> getbit(choice, at % {parts}) = 1)"))
-        .selectExpr("node", "fingerprint", "distances", "open", f"xxhash64(open, {profiles}) AS cell")
-    )
+    closed = ", ".join(f"if(array_contains(open, {zone}), 0, profiles[{zone}])" for zone in range(ZONES))
+    narrowed = f"transform(array({choices}), choice -> filter(open, (zone, at) -> getbit(choice, at % {parts}) = 1))"
+    copies = rows.selectExpr("* EXCEPT (open)", f"explode({narrowed}) AS open")
+    return copies.selectExpr("*", f"xxhash64(open, {closed}) AS cell")
 
 
 def _link_cells(batches: Batches, max_distance: int) -> Batches:
