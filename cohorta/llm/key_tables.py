@@ -21,7 +21,7 @@ KeysOf = Callable[[list[bytes]], pa.LargeListArray | pa.ListArray]
 
 FREQUENT_KEYS = 2**19
 FREQUENT_KEY_BYTES = 48
-_PORTION_BYTES = 2**22
+_COUNTED_BYTES = 2**22
 
 
 def token_stream(text: bytes) -> bytes:
@@ -35,7 +35,7 @@ def count_keys(corpus: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
     def count(batches: Batches) -> Batches:
         for batch in batches:
             for learn in (True, False):
-                for portion in portions([batch.filter(pc.equal(batch["learn"], learn))], "text", _PORTION_BYTES):
+                for portion in portions([batch.filter(pc.equal(batch["learn"], learn))], "text", _COUNTED_BYTES):
                     keys, counts = pc.value_counts(keys_of(utf8(portion["text"])).flatten()).flatten()
                     yield pa.record_batch({"key": keys, "n_rows": counts, "n_learnt": pc.multiply(counts, int(learn))})
 
@@ -56,12 +56,12 @@ def sum_per_document(
     def look_up(batches: Batches) -> Batches:
         known = frequent.value["key"].combine_chunks()
         columns = {name: np.append(frequent.value[name].to_numpy(), 0.0) for name in values}
-        for batch in portions(batches, "text", _PORTION_BYTES):
+        for batch in portions(batches, "text"):
             lists = keys_of(utf8(batch["text"]))
             keys, offsets = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
-            rows = pc.index_in(keys, known).fill_null(len(known)).to_numpy()
-            rare = np.flatnonzero(rows == len(known))
-            sums = {name: np.add.reduceat(column[rows], offsets[:-1]) for name, column in columns.items()}
+            codes, rows = _rows_of(keys, known)
+            rare = np.flatnonzero((rows == len(known))[codes])
+            sums = {name: np.add.reduceat(column[rows][codes], offsets[:-1]) for name, column in columns.items()}
             rare_keys = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, offsets), pa.int32()), keys.take(rare))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_keys": np.diff(offsets), **sums, "rare": rare_keys})
 
@@ -75,6 +75,17 @@ def sum_per_document(
     return terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_keys", *values)))
 
 
+def _rows_of(keys: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A code for each key, and for each code its row in ``known``, or the row after the last.
+
+    The hash table is built of the distinct keys at hand, which are far fewer than the known ones.
+    """
+    encoded = keys.dictionary_encode()
+    rows = np.full(len(encoded.dictionary) + 1, len(known))
+    rows[pc.index_in(known, encoded.dictionary).fill_null(-1).to_numpy()] = np.arange(len(known))
+    return encoded.indices.to_numpy(), rows
+
+
 def _frequent(table: DataFrame, most: int) -> Column:
     """A condition that holds for at most ``most`` short keys, the most frequent, found from a histogram of counts."""
     short = F.octet_length(F.col("key").cast("string")) <= FREQUENT_KEY_BYTES
