@@ -9,6 +9,7 @@ from cohorta.functions import sql
 from cohorta.runtime import stage
 
 _SALTS = 1024
+_SAMPLED_PER_RANGE = 20
 
 
 def _listed(names: Sequence[str]) -> str:
@@ -42,20 +43,20 @@ def leading_rows(rows: DataFrame, group: str, order: str, count: int, place: str
 def consecutive_pairs(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Every row but the first of its group, with the row before it as the struct ``previous``.
 
-    The ``order`` columns must tell a group's rows apart. A plain ``lag`` would put a whole group in one task. Here
-    the rows are cut into ranges of similar size, which split a large group wherever needed. Neighbours within a range
-    come from a window over that range, and neighbours across two ranges from the ranges' first and last rows.
+    The ``order`` columns must tell a group's rows apart. A plain ``lag`` would put a whole group in one task. Here a
+    large group is cut into ranges of about a task's share. Neighbours within a range come from a window over that
+    range, which is the only shuffle of all rows, and neighbours across two ranges from their first and last rows.
     """
     names = [group, *order, *(name for name in rows.columns if name not in (group, *order))]
     whole_row = f"struct({_listed(names)})"
-    # Range bounds are sampled anew in every execution, so both uses must read one stored cut.
-    ranged = stage(rows.repartitionByRange(group, *order).selectExpr("*", "spark_partition_id() AS _range"), "ranges")
+    ranged = _with_ranges(stage(rows, "ordered-rows"), group, f"struct({_listed(order)})")
 
     within = ranged.selectExpr(
         "*", f"lag({whole_row}) OVER (PARTITION BY _range, {group} ORDER BY {_listed(order)}) AS previous"
     )
     ends = (
-        ranged.groupBy("_range")
+        ranged.where("_range IS NOT NULL")
+        .groupBy(group, "_range")
         .agg(F.expr(f"array(min({whole_row}), max({whole_row})) AS _ends"))
         .selectExpr("_range", "inline(_ends)")
     )
@@ -63,3 +64,24 @@ def consecutive_pairs(rows: DataFrame, group: str, order: Sequence[str]) -> Data
     from_other_range = f"IF(lag(_range) {in_order} != _range, lag({whole_row}) {in_order}, NULL)"
     across = ends.selectExpr("*", f"{from_other_range} AS previous")
     return within.unionByName(across).where("previous IS NOT NULL").drop("_range")
+
+
+def _with_ranges(rows: DataFrame, group: str, place: str) -> DataFrame:
+    """Append ``_range``: how many of its group's cuts lie at or before a row's ``place``; null in an uncut group.
+
+    The cuts are every few rows of a sample whose size is set by the number of tasks, so only large groups get any.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = rows.selectExpr(group, f"{place} AS _place")
+    cuts = (
+        places.orderBy(F.xxhash64(group, "_place"))
+        .limit(tasks * _SAMPLED_PER_RANGE)
+        .groupBy(group)
+        .agg(F.expr("sort_array(collect_list(_place)) AS _sampled"))
+        .selectExpr(group, f"filter(_sampled, (cut, at) -> (at + 1) % {_SAMPLED_PER_RANGE} = 0) AS _cuts")
+        .where("size(_cuts) > 0")
+    )
+    steps = sql.array(str(2**power) for power in reversed(range(tasks.bit_length())))
+    bisected = f"aggregate({steps}, 0, (at, step) -> IF(get(_cuts, at + step - 1) <= {place}, at + step, at))"
+    joined = rows.join(F.broadcast(cuts), group, "left")
+    return joined.selectExpr("* EXCEPT (_cuts)", f"IF(_cuts IS NULL, NULL, {bisected}) AS _range")

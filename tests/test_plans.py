@@ -60,6 +60,12 @@ def test_integration_shuffles_the_sources_once_and_reads_its_result_back_in_spli
     assert customers.rdd.getNumPartitions() > len(customers.inputFiles())
 
 
+def test_a_customers_requests_are_put_in_order_with_one_shuffle(spark, data_dir, monkeypatch):
+    plans = plans_written(monkeypatch)
+    plans.append(plan_of(requests.segment_changes(spark, data_dir)))
+    assert "".join(plans).count("hashpartitioning(_range") == 1 and "rangepartitioning" not in "".join(plans)
+
+
 def test_deliveries_scan_their_files_once(spark, data_dir):
     plan = plan_of(deliveries.delivery_outcomes(spark, data_dir), "formatted")
     assert len(re.findall("ReadSchema: .*csv_text", plan)) == 1
