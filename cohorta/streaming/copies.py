@@ -1,6 +1,7 @@
 """Dropping the redelivered copies from a stream of requests, without streaming state."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,19 +25,21 @@ class SeenRequests:
 
     def admit(self, batch: DataFrame, batch_no: int, store: Callable[[DataFrame], None]) -> None:
         """Give ``store`` one row for each request that no earlier batch held. A repeated batch gives the same rows."""
-        with cached(without_copies(batch)) as distinct:
-            fresh = self._unseen(distinct, batch_no)
+        with ExitStack() as caches:
+            fresh = caches.enter_context(cached(without_copies(batch)))
+            if (earlier := self._earlier_ids(fresh, batch_no)) is not None:
+                fresh = caches.enter_context(cached(fresh.join(earlier, "request_id", "left_anti")))
             run_together(batch.sparkSession, lambda: store(fresh), lambda: self._remember(fresh, batch_no))
 
-    def _unseen(self, requests: DataFrame, batch_no: int) -> DataFrame:
+    def _earlier_ids(self, requests: DataFrame, batch_no: int) -> DataFrame | None:
+        """The ids that earlier batches brought for the days of these requests, if any of those days is known."""
         stored = set(Folder(self._spark, self._path).names())
         days = requests.selectExpr(_DAY).distinct().selectExpr("'day=' || string(day)").collect() if stored else []
         paths = [f"{self._path}/{name}" for (name,) in days if name in stored]
         if not paths:
-            return requests
+            return None
         reader = requests.sparkSession.read.schema("request_id BIGINT, day STRING, batch_no BIGINT")
-        earlier = reader.option("basePath", self._path).parquet(*paths).where(f"batch_no < {batch_no}")
-        return requests.join(earlier, "request_id", "left_anti")
+        return reader.option("basePath", self._path).parquet(*paths).where(f"batch_no < {batch_no}")
 
     def _remember(self, requests: DataFrame, batch_no: int) -> None:
         """A repeated batch adds its ids twice, which does no harm. Rebalancing splits a busy day among tasks."""

@@ -14,6 +14,9 @@ from cohorta.runtime import small_table, union_all, write_table
 from cohorta.sources.stored_tables import KeyedTable
 from cohorta.streaming.copies import SeenRequests
 
+# Totals have a row per period and segment or channel, so their table doesn't grow with the cluster or the traffic.
+_TOTALS_BUCKETS = 4
+
 
 def model_folder(folder: str, model: SegmentModel) -> str:
     """Where a job that depends on one model keeps its progress and output.
@@ -90,7 +93,7 @@ class RunningTotals:
     """Sums per ``key`` over all micro-batches. Each row knows its last batch, so a repeated batch adds nothing."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str, key: Sequence[str]) -> None:
-        self._table = KeyedTable(spark, path, f"{columns}, batch_no BIGINT", key, ["batch_no"])
+        self._table = KeyedTable(spark, path, f"{columns}, batch_no BIGINT", key, ["batch_no"], _TOTALS_BUCKETS)
         self._key = key
 
     def add(self, amounts: DataFrame, batch_no: int) -> None:
