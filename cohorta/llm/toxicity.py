@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from cohorta.functions.draws import uniform
 from cohorta.llm.batches import Batches, portions, utf8
 from cohorta.llm.corpus import settle, texts
 from cohorta.llm.joins import broadcast_if_small
@@ -41,6 +42,8 @@ _PASSAGES = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32(), "log_od
 class ToxicitySettings:
     """How the lexicon is learnt and which passages are reported."""
 
+    max_examples: int = 500_000
+    """Of more labelled documents, a random sample of about this many is learnt from, so no text needs shuffling."""
     prior_weight: float = 1.0
     """Pseudo-occurrences of each word, shared between the classes as all tokens are."""
     min_log_odds: float = 3.0
@@ -97,7 +100,7 @@ class ToxicityModel:
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
-    """Learn from every document that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
+    """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1, up to ``max_examples``.
 
     Null labels and labels of absent documents are ignored, and a document labelled both ways is toxic. A toxic word
     counts once per pair of neighbours, so the copies of one toxic text don't incriminate its harmless words. Without
@@ -105,6 +108,7 @@ def fit_toxicity(
     """
     verdicts = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
     verdicts = settle(verdicts.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")), "labels")
+    verdicts = verdicts.where(f"{uniform('doc_id')} * {verdicts.count()} < {settings.max_examples}")
     # Folds go by content, so that a text never calibrates a lexicon that its copy helped to build.
     examples = (
         texts(documents)

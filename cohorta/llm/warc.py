@@ -137,8 +137,8 @@ def _records(
         "Content-Type": "application/http; msgtype=response",
     }
     if refers_to is not None:
-        reference = {"WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": _record_id(refers_to)}
-        yield format_record({"WARC-Type": "revisit", **first, **reference}, _HTTP_HEAD)
+        pointer = {"WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": _record_id(refers_to)}
+        yield format_record({"WARC-Type": "revisit", **first, **pointer}, _HTTP_HEAD)
         return
 
     block, size = _HTTP_HEAD + encode_chunks(payload, settings.chunk_bytes), settings.segment_bytes

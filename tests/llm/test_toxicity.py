@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cohorta.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from cohorta.llm.toxicity import ToxicitySettings, fit_toxicity, maximal_segments, score_toxicity
 from cohorta.runtime import small_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, no_documents, odd_documents, prose
 
@@ -78,6 +78,13 @@ def test_a_line_that_is_repeated_counts_once_nearby_and_again_far_off(spark, mod
     assert [passage.log_odds for passage in found[2]] == pytest.approx([found[1][0].log_odds] * 2)
 
 
+def test_a_bounded_sample_of_the_labels_teaches_the_same_words_less_surely(spark, model):
+    texts = {at: rude(at) if at % 8 == 0 else prose(at, 100, vocabulary=300) for at in range(600)}
+    labels = small_table(spark, [(at, int(at % 8 == 0)) for at in texts], LABELS)
+    sampled = fit_toxicity(documents_of(spark, texts), labels, ToxicitySettings(max_examples=200))
+    assert 0 < sampled.lexicon.log_odds("blorg") < model.lexicon.log_odds("blorg") - 0.5
+
+
 def test_odd_and_empty_tables(spark, model):
     scores = by_id(score_toxicity(odd_documents(spark), model), "score", "passages")
     assert scores == dict.fromkeys(ODD_TEXTS, scores[1]) and 0 < scores[1][0] < 0.1
