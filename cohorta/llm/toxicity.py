@@ -109,16 +109,17 @@ def fit_toxicity(
     verdicts = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
     verdicts = settle(verdicts.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")), "labels")
     verdicts = verdicts.where(f"{uniform('doc_id')} * {verdicts.count()} < {settings.max_examples}")
-    # Folds go by content, so that a text never calibrates a lexicon that its copy helped to build.
+    # Folds go by content, so a text calibrates once, and never a lexicon that its copy helped to build.
     examples = (
         texts(documents)
         .join(broadcast_if_small(verdicts), "doc_id")
-        .withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0)
+        .selectExpr("text", "toxic", "xxhash64(text) AS content")
+        .selectExpr("*", f"pmod(content, {CALIBRATION_FOLDS}) = 0 AS calibrates")
     )
     counts = settle(_feature_counts(examples, settings), "feature-counts")
 
     trial = _lexicon(counts.selectExpr("feature", "trial_toxic AS toxic", "trial_clean AS clean"), settings)
-    unseen = settle(_segments(examples.where("calibrates").drop("calibrates"), trial), "calibration")
+    unseen = settle(_segments(examples.where("calibrates"), trial).distinct(), "calibration")
     law = _fit_law(unseen.where("NOT toxic"), trial, settings)
     intercept, slope = _fit_curve(_with_evidence(unseen, law, settings.significance))
     return ToxicityModel(_lexicon(counts, settings), law, intercept, slope, settings.significance)
