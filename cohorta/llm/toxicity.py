@@ -31,6 +31,7 @@ from cohorta.llm.joins import broadcast_if_small
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 CALIBRATION_FOLDS = 5
 ECHO_TOKENS = 500
+PRIOR_SEGMENTS = 10
 
 _TOKEN = re.compile(r"\w+")
 # Ends a whole word in the lexicon, to tell it from a stem with the same letters.
@@ -263,7 +264,7 @@ def _segments(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _fit_law(clean: DataFrame, lexicon: Lexicon, settings: ToxicitySettings) -> SegmentLaw:
-    """Fit the peaks over the lexicon's floor. One pseudo-segment holds the values that theory gives for log-odds."""
+    """Fit the peaks over the lexicon's floor. The priors are the rate and decay that theory gives for log-odds."""
     floor = settings.min_log_odds
     tokens, segments, excess = clean.selectExpr(
         "coalesce(sum(n_tokens), 0)",
@@ -271,7 +272,8 @@ def _fit_law(clean: DataFrame, lexicon: Lexicon, settings: ToxicitySettings) ->
         f"coalesce(sum(aggregate(passages, 0D, (total, passage) -> total + passage.log_odds - {floor}D)), 0D)",
     ).first()
     tokens_per_segment = math.exp(floor) / -lexicon.background
-    return SegmentLaw(floor, (segments + 1) / (tokens + tokens_per_segment), (segments + 1) / (round(excess, 6) + 1))
+    decay = (segments + PRIOR_SEGMENTS) / (round(excess, 6) + PRIOR_SEGMENTS)
+    return SegmentLaw(floor, (segments + 1) / (tokens + tokens_per_segment), decay)
 
 
 def _with_evidence(segmented: DataFrame, law: SegmentLaw, significance: float) -> DataFrame:
