@@ -31,13 +31,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str = "doc_id") -> DataFrame:
+    """Like ``join_salted``, for a lookup that is often small enough to be broadcast instead."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys))
+    return join_salted(rows, lookup, keys, spread_by)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str = "doc_id") -> DataFrame:
     """Inner join with a table that has one row per key, and in ``n_rows`` the number of ``rows`` with that key.
 
-    If the lookup is too large to broadcast, the rows of its most crowded keys are dealt out by ``spread_by``, and
-    each share meets its own copy of the lookup's row.
+    The rows of a crowded key are dealt out by ``spread_by``, and each share meets its own copy of the key's row.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys))
     salts = _salts(lookup, f"xxhash64({', '.join(keys)})")
     shares = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS salt")

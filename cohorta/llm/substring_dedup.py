@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from cohorta.llm.batches import Batches, map_rows, portions, utf8
 from cohorta.llm.corpus import WORD, settle, settle_result, texts
-from cohorta.llm.joins import attach, broadcast_if_small, join_lookup, only_ids
+from cohorta.llm.joins import attach, broadcast_if_small, join_salted, only_ids
 from cohorta.llm.winnowing import winnow
 
 BLOCK_WORDS = 256
@@ -96,7 +96,7 @@ def _with_first_occurrence(occurrences: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
     )
     shared = settle(firsts.where("source_id < last_id").drop("last_id"), "shared-anchors")
-    paired = join_lookup(occurrences, shared, ["anchor"]).drop("n_rows")
+    paired = join_salted(occurrences, shared, ["anchor"]).drop("n_rows")
     return paired.where("doc_id > source_id OR start != source_start")
 
 
@@ -125,7 +125,7 @@ def _extend(corpus: DataFrame, diagonals: DataFrame, min_words: int) -> DataFram
     def with_excerpt(rows: DataFrame, name: str, doc_id: str, block: str, stop: str) -> DataFrame:
         lookup = blocks.withColumnsRenamed({"doc_id": doc_id, "block": block})
         up_to_stop = f"substring_index(words, ' ', int({stop} - {block} * {BLOCK_WORDS} + {min_words}))"
-        joined = join_lookup(rows, lookup, [doc_id, block])
+        joined = join_salted(rows, lookup, [doc_id, block])
         return joined.selectExpr(*rows.columns, f"binary(substring_index({up_to_stop}, ' ', start - stop)) AS {name}")
 
     own = with_excerpt(diagonals, "excerpt", "doc_id", "block", "stop")
