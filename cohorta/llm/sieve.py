@@ -31,6 +31,10 @@ from cohorta.llm.winnowing import winnow
 
 BUCKET_ANCHORS = 2**18
 
+# Winnowing takes several 64-bit numbers per byte. For this many bytes they stay in the processor's cache.
+_PORTION_BYTES = 2**15
+_STRETCHES = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "text": pa.binary()})
+
 # The span of the consecutive windows that chose one anchor, and where it starts in its batch's joined texts.
 _ANCHORED = np.dtype([*SPAN.descr, ("anchor", "u8"), ("offset", "i8")])
 # The same in transit. Within a bucket half of the anchor will do: a collision only lets more text through.
@@ -44,7 +48,7 @@ def seed_length(window: int) -> int:
 
 def anchored_spans(batches: Batches, window: int) -> Iterator[tuple[np.ndarray, bytes]]:
     """Cut rows (``doc_id``, ``start``, ``text``) into one span per anchor. Yields spans and the bytes they lie in."""
-    for batch in portions(batches, "text", max_bytes=2**15):
+    for batch in portions(_short_rows(batches, overlap=window - 1), "text", _PORTION_BYTES):
         rows = utf8(batch["text"])
         data, ends = b"".join(rows), np.cumsum([len(row) for row in rows])
         begins = np.append(0, ends[:-1])
@@ -76,6 +80,17 @@ def shared_stretches(corpus: DataFrame, window: int) -> DataFrame:
     return only_ids(rows.drop("start"), spans).join(spans, "doc_id").mapInArrow(_cut_stretches, rows.schema)
 
 
+def _short_rows(batches: Batches, overlap: int) -> Batches:
+    """Cut long texts into stretches that overlap just enough for every window to lie in exactly one."""
+    for batch in portions(batches, "text"):
+        stretches = [
+            {**row, "start": row["start"] + at, "text": row["text"][at : at + _PORTION_BYTES + overlap]}
+            for row in batch.to_pylist()
+            for at in range(0, len(row["text"]) - overlap, _PORTION_BYTES)
+        ]
+        yield pa.RecordBatch.from_pylist(stretches, _STRETCHES)
+
+
 def _send_sightings(batches: Batches, window: int, buckets: int) -> Batches:
     """Send each anchor to its bucket once per load. Further sightings are known to be shared, and go anywhere."""
     for spans in loads(spans for spans, _ in anchored_spans(batches, window)):
@@ -102,11 +117,10 @@ def _repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut_stretches(batches: Batches) -> Batches:
-    schema = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "text": pa.binary()})
     for batch in portions(batches, "text"):
         stretches = [
             {"doc_id": row["doc_id"], "start": start, "text": row["text"][start : start + length]}
             for row in batch.to_pylist()
             for start, length in zip(row["starts"], row["lengths"])
         ]
-        yield pa.RecordBatch.from_pylist(stretches, schema)
+        yield pa.RecordBatch.from_pylist(stretches, _STRETCHES)

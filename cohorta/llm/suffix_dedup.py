@@ -5,8 +5,8 @@ match meet in one shard. Consecutive suffixes mostly share an anchor and travel
 takes its suffixes in order of document id, in batches: each batch gets a suffix array, is merge-scanned against the
 levels built so far, and becomes a level itself (see ``suffix_index``).
 
-Shards stay bounded whatever the corpus. Their number follows the text that passes the ``sieve``, equal pieces are
-combined before the shuffle, and the suffixes of a crowded anchor are dealt out one by one, by all their first bytes.
+Shards stay bounded whatever the corpus. Their number follows the text that passes the ``sieve``. The suffixes of a
+crowded anchor are dealt out one by one, by all their first bytes, after each task has combined its equal ones.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cohorta.llm.batches import Batches, map_rows
-from cohorta.llm.corpus import settle, texts
+from cohorta.llm.corpus import settle_result, texts
 from cohorta.llm.joins import attach
 from cohorta.llm.parcels import (
     PARCELS,
@@ -68,7 +68,7 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 50, layout: Ind
     and repeated ids apply.
     """
     corpus = texts(documents)
-    spans = settle(_repeated_spans(corpus, min_bytes, layout), "repeated-spans")
+    spans = settle_result(corpus.sparkSession, partial(_repeated_spans, corpus, min_bytes, layout), "repeated-spans")
     rows = attach(corpus, spans).selectExpr("doc_id", "binary(text) AS text", "starts", "lengths")
     return map_rows(rows, _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", sized_by="text")
 
@@ -76,20 +76,16 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 50, layout: Ind
 def _repeated_spans(corpus: DataFrame, min_bytes: int, layout: IndexLayout) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    stretches = settle(shared_stretches(corpus, min_bytes), "stretches")
+    stretches = settle_result(corpus.sparkSession, partial(shared_stretches, corpus, min_bytes), "stretches")
     suffixes = stretches.selectExpr(f"sum(octet_length(text) - {min_bytes - 1})").first()[0] or 0
     shards = bucket_count(suffixes, layout.shard)
     crowded = corpus.sparkSession.sparkContext.broadcast(_crowded_anchors(stretches, min_bytes, shards, layout))
 
-    def send(batches: Batches) -> Batches:
-        combined = map(_combine_copies, loads(_pieces(batches, min_bytes)))
-        for pieces in loads(part for load in combined for part in _split_crowded(load, crowded.value, min_bytes)):
-            yield _addressed(pieces, shards)
-
     def search(each_shard: Iterator[np.ndarray]) -> Batches:
         return pack_spans(map(partial(_search_shard, min_bytes=min_bytes, batch=layout.batch), each_shard), shards)
 
-    return spans_per_document(map_buckets(stretches.mapInArrow(send, PARCELS), _piece_type(min_bytes), search))
+    parcels = stretches.mapInArrow(lambda batches: send_pieces(batches, crowded.value, min_bytes, shards), PARCELS)
+    return spans_per_document(map_buckets(parcels, _piece_type(min_bytes), search))
 
 
 def _piece_type(min_bytes: int) -> np.dtype:
@@ -143,11 +139,9 @@ def _combine_copies(pieces: np.ndarray) -> np.ndarray:
     return pieces
 
 
-def _split_crowded(pieces: np.ndarray, crowded: np.ndarray, min_bytes: int) -> Iterator[np.ndarray]:
-    """Replace the pieces of crowded anchors by one piece per suffix, anchored by all its bytes."""
-    splits = np.isin(pieces["anchor"], crowded) & ~pieces["copy"]
-    yield pieces.compress(~splits)
-    for part in filter(len, np.array_split(pieces.compress(splits), min_bytes)):
+def _single_suffixes(pieces: np.ndarray, min_bytes: int) -> Iterator[np.ndarray]:
+    """A piece for each suffix, anchored by all its bytes. They come in parts that are no larger than ``pieces``."""
+    for part in filter(len, np.array_split(pieces, min_bytes)):
         number, offset = _suffixes(part, min_bytes)
         data = strings_at(part["data"].tobytes(), min_bytes)[number * part["data"].itemsize + offset]
         anchors = np.fromiter(map(xxh3_64_intdigest, data.tolist()), np.uint64)
@@ -155,11 +149,22 @@ def _split_crowded(pieces: np.ndarray, crowded: np.ndarray, min_bytes: int) -> I
         yield records_of(part.dtype, **places, length=min_bytes, anchor=anchors, data=data)
 
 
-def _addressed(pieces: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Parcels for the shards of the anchors, which need not travel themselves. A copy may pass through any shard."""
-    address = pieces["anchor"] + pieces["copy"] * np.arange(len(pieces), dtype=np.uint64)
-    pieces["anchor"] = 0
-    return pack(pieces, bucket_of(address, shards))
+def _thin_crowds(pieces: np.ndarray, crowded: np.ndarray, min_bytes: int) -> Iterator[np.ndarray]:
+    """Combine the equal pieces of crowded anchors, cut the rest of them into suffixes, and combine those too."""
+    is_crowded = np.isin(pieces["anchor"], crowded)
+    yield pieces.compress(~is_crowded)
+    crowd = _combine_copies(pieces.compress(is_crowded))
+    yield crowd.compress(crowd["copy"])
+    yield from map(_combine_copies, loads(_single_suffixes(crowd.compress(~crowd["copy"]), min_bytes)))
+
+
+def send_pieces(stretches: Batches, crowded: np.ndarray, min_bytes: int, shards: int) -> Batches:
+    """Parcels of pieces for the shards of their anchors, which need not travel. A copy may pass through any shard."""
+    thinned = (part for load in loads(_pieces(stretches, min_bytes)) for part in _thin_crowds(load, crowded, min_bytes))
+    for pieces in loads(thinned):
+        address = pieces["anchor"] + pieces["copy"] * np.arange(len(pieces), dtype=np.uint64)
+        pieces["anchor"] = 0
+        yield pack(pieces, bucket_of(address, shards))
 
 
 def _suffixes(pieces: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
