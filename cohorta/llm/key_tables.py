@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohorta.llm.batches import Batches, portions, utf8
 from cohorta.llm.corpus import settle
-from cohorta.llm.joins import join_lookup
+from cohorta.llm.joins import join_salted
 
 # From texts, the list of each text's keys. No list is empty.
 KeysOf = Callable[[list[bytes]], pa.LargeListArray | pa.ListArray]
@@ -70,7 +70,7 @@ def sum_per_document(
     partial_sums = settle(corpus.select("doc_id", "text").mapInArrow(look_up, ddl), "partial-sums")
     frequent.unpersist()
 
-    rare = join_lookup(partial_sums.selectExpr("doc_id", "explode(rare) AS key"), table.where(~is_frequent), ["key"])
+    rare = join_salted(partial_sums.selectExpr("doc_id", "explode(rare) AS key"), table.where(~is_frequent), ["key"])
     terms = partial_sums.drop("rare").unionByName(rare.selectExpr("doc_id", "0L AS n_keys", *values))
     return terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_keys", *values)))
 
