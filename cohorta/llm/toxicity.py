@@ -15,7 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -69,9 +69,16 @@ class Lexicon:
     def log_odds(self, token: str) -> float:
         """The score of a token: the highest that the word or one of its stems has."""
         word = token.lower()
+        if (word + _WHOLE)[: STEM_LENGTHS[0]] not in self._openings:
+            return self.background
         features = (word + _WHOLE, *(word[:length] for length in STEM_LENGTHS if length <= len(word)))
         return max(self.entries.get(feature, self.background) for feature in features)
 
+    @cached_property
+    def _openings(self) -> set[str]:
+        """How the entries begin. That rules most tokens out with one lookup."""
+        return {feature[: STEM_LENGTHS[0]] for feature in self.entries}
+
 
 @dataclass(frozen=True)
 class SegmentLaw:
@@ -245,7 +252,7 @@ def _segments(corpus: DataFrame, lexicon: Lexicon) -> DataFrame:
     background = lexicon.background
 
     def scan(batches: Batches) -> Batches:
-        log_odds = lru_cache(maxsize=2**18)(Lexicon(shared.value, background).log_odds)
+        log_odds = Lexicon(shared.value, background).log_odds
         for batch in portions(batches, "text"):
             lengths, passages = [], []
             for text in _decoded(batch["text"]):
