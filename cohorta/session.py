@@ -16,8 +16,12 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A fit's many short tasks reach their Python workers faster this way. A cluster's paths may be too long for it.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("cohorta").config(map={**_SETTINGS, **(settings or {})})
+    local = _LOCAL_SETTINGS if (master or "").startswith("local") else {}
+    builder = SparkSession.builder.appName("cohorta").config(map={**_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -38,10 +38,10 @@ class SeenRequests:
         paths = [f"{self._path}/{name}" for (name,) in days if name in stored]
         if not paths:
             return None
-        reader = requests.sparkSession.read.schema("request_id BIGINT, day STRING, batch_no BIGINT")
-        return reader.option("basePath", self._path).parquet(*paths).where(f"batch_no < {batch_no}")
+        reader = requests.sparkSession.read.schema("request_id BIGINT, batch_no BIGINT")
+        return reader.parquet(*paths).where(f"batch_no < {batch_no}")
 
     def _remember(self, requests: DataFrame, batch_no: int) -> None:
         """A repeated batch adds its ids twice, which does no harm. Rebalancing splits a busy day among tasks."""
         ids = requests.selectExpr("request_id", _DAY, f"{batch_no}L AS batch_no").hint("rebalance", "day")
-        ids.write.parquet(self._path, mode="append", partitionBy=["day", "batch_no"])
+        ids.write.parquet(self._path, mode="append", partitionBy="day")
