@@ -47,7 +47,10 @@ def code_lengths(
     The coded bytes are the text's words, with A-Z lower-cased and a space after each, and one end byte, which is all
     that a null or empty text has. The tree is built from the documents where ``learn_from`` is true, and doesn't adapt
     while it scores. Without such documents every byte takes eight bits. A task holds one subtree, of at most
-    ``256 ** (depth - 1)`` grams. The package's rules for missing and repeated ids apply.
+    ``256 ** (depth - 1)`` grams.
+
+    Rows without an id are left out, and of rows that share one the greatest text counts. Long texts are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from {SUBTREE_DEPTH} to {MAX_DEPTH}")

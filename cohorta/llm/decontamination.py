@@ -114,7 +114,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
 
     A word is hit if it lies in an exact occurrence of a window, and ``item_ids`` are the items of those windows.
     ``near_item_ids`` are the other items with a proximity match, which alone contaminates nothing. A null
-    text has no words, and an empty benchmark hits none. The package's rules for missing and repeated ids apply.
+    text has no words, and an empty benchmark hits none.
+
+    Rows without an id are left out, and of rows that share one the greatest text counts. Long texts are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     terms = item_terms(benchmark)
     index = build_index(documents, terms)

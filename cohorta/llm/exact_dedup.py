@@ -21,7 +21,10 @@ def exact_duplicates(documents: DataFrame, hash_bytes: int = 16) -> DataFrame:
     Of equal texts the one with the smallest id is kept. Null and empty texts are equal, and differ from a blank one.
     The content hash is the first ``hash_bytes`` bytes of the digest. Only texts that share it with another are read
     again and compared, so a collision costs time but never merges different texts. Copies are counted before each
-    shuffle, however many there are. The package's rules for missing and repeated ids apply.
+    shuffle, however many there are.
+
+    Rows without an id are left out, and of rows that share one the greatest text counts. Long texts are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     corpus = texts(documents)
     digests = settle(corpus.select("doc_id", F.unhex(F.sha2(normalised("text"), 256)).alias("digest")), "digests")

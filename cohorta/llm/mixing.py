@@ -35,7 +35,10 @@ def mix_sources(
 
     A source's copies miss its target by at most half of one of its documents. A null source is one like any other. A
     null or blank text has size 0 and gets no copy. The draws are hashed from ``seed`` and the ids, so reruns and
-    retried tasks agree. The package's rules for missing and repeated ids apply.
+    retried tasks agree.
+
+    Rows without an id are left out, and of rows that share one the greatest text counts. Long texts are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")

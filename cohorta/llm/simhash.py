@@ -44,8 +44,10 @@ def near_duplicates(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. No link is lost, whatever
     ``cell_rows``, the number of fingerprints that one search may hold. Equal fingerprints are searched once, so a
-    flood of copies is a single row. Texts without words share fingerprint zero and so one component. The package's
-    rules for missing and repeated ids apply.
+    flood of copies is a single row. Texts without words share fingerprint zero and so one component.
+
+    Rows without an id are left out, and of rows that share one the greatest text counts. Long texts are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     printed = settle(fingerprints(documents, shingle_words), "fingerprints")
     distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n_rows"))

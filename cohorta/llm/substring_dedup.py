@@ -42,7 +42,10 @@ def remove_repeats(documents: DataFrame, min_words: int = 50, seed_words: int =
     """Per document: ``n_words``, ``n_removed``, and as ``text`` the words outside all repeats, joined by one space.
 
     Repeats are judged on the input, not on what is left, so the document with the smallest id keeps a passage. A null
-    or blank text has no words. The package's rules for missing and repeated ids apply.
+    or blank text has no words.
+
+    Rows without an id are left out, and of rows that share one the greatest text counts. Long texts are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     corpus = texts(documents)
 

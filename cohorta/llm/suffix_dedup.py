@@ -64,8 +64,10 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 50, layout: Ind
     """Per document: ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes that are ``kept``.
 
     Matches never cross documents, may overlap, and are judged on the input; repeats inside one document don't count.
-    A match may end inside a character, so ``kept`` is binary. A null text is empty. The package's rules for missing
-    and repeated ids apply.
+    A match may end inside a character, so ``kept`` is binary. A null text is empty.
+
+    Rows without an id are left out, and of rows that share one the greatest text counts. Long texts are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     corpus = texts(documents)
     spans = settle_result(corpus.sparkSession, partial(_repeated_spans, corpus, min_bytes, layout), "repeated-spans")

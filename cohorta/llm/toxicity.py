@@ -137,8 +137,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per document: ``score``, the probability that it is toxic, ``n_tokens``, and the significant ``passages``.
 
     A passage has ``start`` and ``stop`` in code points, its ``log_odds`` and its ``p_value``. Only the text counts. A
-    null or empty one has no passage and gets the lowest score. Nothing is shuffled. The package's rules for missing
-    and repeated ids apply.
+    null or empty one has no passage and gets the lowest score. Nothing is shuffled.
+
+    Rows without an id are left out, and of rows that share one the greatest text counts. Long texts are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     weighed = _with_evidence(_segments(texts(documents), model.lexicon), model.law, model.significance)
     score = 1 / (1 + F.exp(-model.intercept - model.slope * F.col("evidence")))

@@ -14,7 +14,10 @@ def unigram_scores(documents: DataFrame, learn_from: Column, frequent_keys: int
 
     Tokens are the words, with A-Z lower-cased, and one end token, which is all that a null or empty text has. They are
     counted in the documents where ``learn_from`` is true. A token seen ``c`` times among ``N``, of ``V`` kinds, has
-    probability ``(c + 1) / (N + V + 1)``. The package's rules for missing and repeated ids apply.
+    probability ``(c + 1) / (N + V + 1)``.
+
+    Rows without an id are left out, and of rows that share one the greatest text counts. Long texts are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     corpus = texts(documents, learn=F.coalesce(learn_from, F.lit(False)))
     counts = settle(count_keys(corpus, _tokens, "binary"), "word-counts")
