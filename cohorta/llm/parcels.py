@@ -19,6 +19,7 @@ from cohorta.llm.winnowing import scramble
 
 PARCELS = "bucket long, parcel binary"
 LOAD_BYTES = 24 * 2**20
+BUCKETS_PER_TASK = 8
 
 # The bytes ``start`` to ``start + length - 1`` of a document.
 SPAN = np.dtype([("doc_id", "i8"), ("start", "i4"), ("length", "i4")])
@@ -73,17 +74,26 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
 
 
 def map_buckets(
-    parcels: DataFrame, dtype: np.dtype, function: Callable[[Iterator[np.ndarray]], Batches], ddl: str = PARCELS
+    parcels: DataFrame,
+    buckets: int,
+    dtype: np.dtype,
+    function: Callable[[Iterator[np.ndarray]], Batches],
+    ddl: str = PARCELS,
 ) -> DataFrame:
-    """Bring each bucket's parcels together. In every task, ``function`` gets the records of one bucket at a time."""
+    """Bring each bucket's parcels together. In every task, ``function`` gets the records of one bucket at a time.
 
-    def buckets(batches: Batches) -> Iterator[np.ndarray]:
+    The buckets are dealt out in turn, and the number of tasks follows theirs.
+    """
+
+    def each_bucket(batches: Batches) -> Iterator[np.ndarray]:
         rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["parcel"]))
         for _, own in groupby(rows, itemgetter(0)):
             yield np.concatenate([_unpack(parcel.as_py(), dtype) for _, parcel in own], dtype=dtype)
 
-    ordered = parcels.repartition("bucket").sortWithinPartitions("bucket")
-    return ordered.mapInArrow(lambda batches: function(buckets(batches)), ddl)
+    cores = parcels.sparkSession.sparkContext.defaultParallelism
+    tasks = min(buckets, max(cores, buckets // BUCKETS_PER_TASK))
+    ordered = parcels.repartitionById(tasks, parcels["bucket"].cast("int")).sortWithinPartitions("bucket")
+    return ordered.mapInArrow(lambda batches: function(each_bucket(batches)), ddl)
 
 
 def pack_spans(parts: Iterable[np.ndarray], buckets: int) -> Batches:
@@ -93,7 +103,7 @@ def pack_spans(parts: Iterable[np.ndarray], buckets: int) -> Batches:
         yield pack(spans, bucket_of(spans["doc_id"], buckets))
 
 
-def spans_per_document(parcels: DataFrame) -> DataFrame:
+def spans_per_document(parcels: DataFrame, buckets: int) -> DataFrame:
     """From the parcels of ``pack_spans``: per document, the ``starts`` and ``lengths`` of its merged spans."""
 
     def lists(buckets: Iterator[np.ndarray]) -> Batches:
@@ -103,7 +113,7 @@ def spans_per_document(parcels: DataFrame) -> DataFrame:
             starts, lengths = (pa.ListArray.from_arrays(offsets, spans[name].copy()) for name in ("start", "length"))
             yield pa.record_batch({"doc_id": spans["doc_id"][firsts], "starts": starts, "lengths": lengths})
 
-    return map_buckets(parcels, SPAN, lists, "doc_id long, starts array<int>, lengths array<int>")
+    return map_buckets(parcels, buckets, SPAN, lists, "doc_id long, starts array<int>, lengths array<int>")
 
 
 def merge_spans(spans: np.ndarray) -> np.ndarray:

@@ -77,8 +77,8 @@ def shared_stretches(corpus: DataFrame, window: int) -> DataFrame:
     # Where a sighting is sent depends on the others in its load, so a retried task must meet them in the same order.
     ordered = rows.sortWithinPartitions("doc_id")
     sightings = ordered.mapInArrow(partial(_send_sightings, window=window, buckets=buckets), PARCELS)
-    shared = map_buckets(sightings, _SIGHTING, lambda each: pack_spans(map(_shared_spans, each), buckets))
-    spans = settle(spans_per_document(shared), "shared-spans")
+    shared = map_buckets(sightings, buckets, _SIGHTING, lambda each: pack_spans(map(_shared_spans, each), buckets))
+    spans = settle(spans_per_document(shared, buckets), "shared-spans")
     return only_ids(rows.drop("start"), spans).join(spans, "doc_id").mapInArrow(_cut_stretches, rows.schema)
 
 

@@ -87,7 +87,7 @@ def _repeated_spans(corpus: DataFrame, min_bytes: int, layout: IndexLayout) -> D
         return pack_spans(map(partial(_search_shard, min_bytes=min_bytes, batch=layout.batch), each_shard), shards)
 
     parcels = stretches.mapInArrow(lambda batches: send_pieces(batches, crowded.value, min_bytes, shards), PARCELS)
-    return spans_per_document(map_buckets(parcels, _piece_type(min_bytes), search))
+    return spans_per_document(map_buckets(parcels, shards, _piece_type(min_bytes), search), shards)
 
 
 def _piece_type(min_bytes: int) -> np.dtype:
@@ -114,7 +114,7 @@ def _crowded_anchors(stretches: DataFrame, min_bytes: int, buckets: int, layout:
             totals = totals.compress(totals["suffixes"] > layout.crowded_anchor)
             yield pa.record_batch({name: totals[name].astype(np.int64) for name in _TALLY.names})
 
-    totals = map_buckets(stretches.mapInArrow(count, PARCELS), _TALLY, add_up, "anchor long, suffixes long")
+    totals = map_buckets(stretches.mapInArrow(count, PARCELS), buckets, _TALLY, add_up, "anchor long, suffixes long")
     largest = totals.orderBy(F.desc("suffixes"), "anchor").limit(MAX_CROWDED_ANCHORS).toArrow()
     return largest["anchor"].to_numpy().astype(np.uint64)
 
