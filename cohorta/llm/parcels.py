@@ -18,7 +18,7 @@ from cohorta.llm.batches import Batches, run_starts
 from cohorta.llm.winnowing import scramble
 
 PARCELS = "bucket long, parcel binary"
-LOAD_BYTES = 24 * 2**20
+LOAD_BYTES = 16 * 2**20
 BUCKETS_PER_TASK = 8
 
 # The bytes ``start`` to ``start + length - 1`` of a document.
