@@ -1,14 +1,13 @@
 """Dropping the redelivered copies from a stream of requests, without streaming state."""
 
 from collections.abc import Callable
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohorta.folders import Folder
 from cohorta.functions import periods
 from cohorta.operators.requests import without_copies
-from cohorta.runtime import cached, run_together
+from cohorta.runtime import run_together, scratch_tables, stage
 
 _DAY = f"{periods.day('requested_at')} AS day"
 
@@ -25,10 +24,10 @@ class SeenRequests:
 
     def admit(self, batch: DataFrame, batch_no: int, store: Callable[[DataFrame], None]) -> None:
         """Give ``store`` one row for each request that no earlier batch held. A repeated batch gives the same rows."""
-        with ExitStack() as caches:
-            fresh = caches.enter_context(cached(without_copies(batch)))
+        with scratch_tables():
+            fresh = stage(without_copies(batch), "batch")
             if (earlier := self._earlier_ids(fresh, batch_no)) is not None:
-                fresh = caches.enter_context(cached(fresh.join(earlier, "request_id", "left_anti")))
+                fresh = stage(fresh.join(earlier, "request_id", "left_anti"), "fresh-requests")
             run_together(batch.sparkSession, lambda: store(fresh), lambda: self._remember(fresh, batch_no))
 
     def _earlier_ids(self, requests: DataFrame, batch_no: int) -> DataFrame | None:
